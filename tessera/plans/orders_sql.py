@@ -177,3 +177,22 @@ FROM member_profile
 """
 
 PROFILE_WITH_RUN_DATE_SQL = "SELECT *, '2024-03-31' AS dt FROM member_profile"
+
+# The tag table after publishing 2024-03-31 from the member_tags definition.
+PUBLISHED_MEMBER_TAGS_SQL = f"""
+SELECT member_id, mobile_valid, login_3m, order_12m, dt FROM member_tags WHERE dt <> '2024-03-31'
+UNION ALL
+SELECT member_id::BIGINT, {_if_null("mobile")} AS mobile_valid, {_in_months("last_login_date", -3)} AS login_3m,
+       {_in_months_o("last_order_date", -12)} AS order_12m, '2024-03-31' AS dt
+FROM member_profile
+"""
+
+# The tag table after republishing 2024-03-30 as 2024-03-31.
+REPUBLISHED_DAY_SQL = """
+SELECT member_id, mobile_valid, login_3m, order_12m, dt FROM member_tags WHERE dt <> '2024-03-31'
+UNION ALL
+SELECT member_id, mobile_valid, login_3m, order_12m, '2024-03-31' AS dt FROM member_tags WHERE dt = '2024-03-30'
+"""
+
+# One stored day of the tag table.
+TAG_DAY_SQL = "SELECT member_id, mobile_valid, login_3m, order_12m, dt FROM member_tags WHERE dt = '2024-03-30'"

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.functions.dates import as_date
 from tessera.functions.tags import register_tag_functions
 from tessera.operators import tags as ops
-from tessera.sources.catalog import overwrite_partition
+from tessera.session import new_work_path
+from tessera.sources.catalog import create_partitioned_table, overwrite_partition, scan_partition
 from tessera.sources.tables import read_table, table_path
 
 TAG_AS_OF = dt.date(2024, 3, 31)
 
+# Folder of the tag definitions shipped with the package, one ``<tag>.sql`` each.
+TAG_SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "tag_sql")
+
 
 def _profile(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "member_profile", *columns)
@@ -90,3 +97,40 @@ def run_tag_job(
     target = table or tag
     overwrite_partition(spark, target, result, as_date(as_of).isoformat())
     return spark.table(target)
+
+
+def register_tag_table(spark: SparkSession, data_dir: str, tag: str = "member_tags") -> str:
+    """Register the stored days of a tag table as a catalog table partitioned by ``dt``.
+
+    The table lives in a database of its own under the checkpoint folder, so
+    publishing into it never touches the stored input. Returns its full name.
+    """
+    database = f"tessera_{uuid.uuid4().hex[:12]}"
+    location = new_work_path(spark, "catalog")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
+    name = f"{database}.{tag}"
+    create_partitioned_table(spark, name, read_table(spark, data_dir, tag), "dt")
+    return name
+
+
+def sql_tag_job(spark: SparkSession, data_dir: str, as_of: str | dt.date = TAG_AS_OF) -> DataFrame:
+    """Publish today's ``member_tags`` from its SQL definition; returns the whole table."""
+    table = register_tag_table(spark, data_dir, "member_tags")
+    _profile(spark, data_dir).createOrReplaceTempView("member_profile")
+    return run_tag_job(spark, TAG_SQL_DIR, "member_tags", as_of, table=table)
+
+
+def partition_overwrite(
+    spark: SparkSession, data_dir: str, source_day: str = "2024-03-30", target_day: str = "2024-03-31"
+) -> DataFrame:
+    """Republish one stored day of ``member_tags`` as another day; returns the whole table."""
+    table = register_tag_table(spark, data_dir, "member_tags")
+    rows = read_table(spark, data_dir, "member_tags").where(F.col("dt") == F.lit(source_day))
+    overwrite_partition(spark, table, rows, target_day)
+    return spark.table(table)
+
+
+def catalog_table_scan(spark: SparkSession, data_dir: str, day: str = "2024-03-30") -> DataFrame:
+    """One day of the ``member_tags`` catalog table, read by partition pruning."""
+    table = register_tag_table(spark, data_dir, "member_tags")
+    return scan_partition(spark, table, day)

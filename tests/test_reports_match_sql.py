@@ -47,6 +47,9 @@ CASES = [
     (tags.month_window_counts, orders_sql.ORDERS_IN_MONTH_WINDOWS_SQL),
     (tags.stamp_run_date, orders_sql.PROFILE_WITH_RUN_DATE_SQL),
     (tags.tag_sql_query, orders_sql.CONTACT_TAGS_SQL),
+    (tags.sql_tag_job, orders_sql.PUBLISHED_MEMBER_TAGS_SQL),
+    (tags.partition_overwrite, orders_sql.REPUBLISHED_DAY_SQL),
+    (tags.catalog_table_scan, orders_sql.TAG_DAY_SQL),
     (numeric.coordinate_matrix, numeric_sql.SUMMED_CELLS_SQL),
     (numeric.matrix_transpose, numeric_sql.TRANSPOSED_CELLS_SQL),
     (numeric.coo_to_rows, numeric_sql.SPARSE_ROWS_SQL),
