@@ -217,3 +217,14 @@ WHERE CAST(epoch_ms(ts_ms) AS DATE) IN (DATE '2024-03-31', DATE '2024-03-30')
 GROUP BY province
 """
 )
+
+# The log read as messages: one row per (partition, offset), line as stored.
+STORED_MESSAGES_SQL = (
+    "SELECT kafka_partition, kafka_offset, any_value(line) AS line FROM ad_log_lines "
+    "GROUP BY kafka_partition, kafka_offset"
+)
+
+# The ban table after appending every newly detected offender once.
+BAN_TABLE_AFTER_APPEND_SQL = (
+    _CLICK_STEPS + "SELECT user_id, clicks FROM black_users UNION ALL SELECT user_id, clicks FROM bans"
+)

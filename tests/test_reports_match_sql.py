@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import clicks, clicks_sql, numeric, numeric_sql, orders_sql, periods, tags, timeline
+from tessera.plans import clicks, clicks_sql, numeric, numeric_sql, orders_sql, periods, stream, tags, timeline
 
 from .helpers import assert_same_rows
 
@@ -25,6 +25,13 @@ CASES = [
     (clicks.heavy_users_by_arrival, clicks_sql.HEAVY_USERS_BY_ARRIVAL_SQL),
     (clicks.sliding_ad_clicks, clicks_sql.SLIDING_AD_CLICKS_SQL),
     (clicks.daily_province_clicks, clicks_sql.DAILY_PROVINCE_ACTIVITY_SQL),
+    (stream.blacklist_sink, clicks_sql.BAN_TABLE_AFTER_APPEND_SQL),
+    (stream.click_stream_source, clicks_sql.STORED_MESSAGES_SQL),
+    (stream.ad_click_stream_job, clicks_sql.DAILY_CITY_AD_CLICKS_SQL),
+    (stream.running_click_totals, clicks_sql.DAILY_CITY_AD_CLICKS_SQL),
+    (stream.streaming_top_ads, clicks_sql.TOP_ADS_PER_PROVINCE_SQL),
+    (stream.streaming_blacklist_gate, clicks_sql.ACCEPTED_CLICKS_SQL),
+    (stream.streaming_heavy_users, clicks_sql.HEAVY_USERS_SQL),
     (timeline.time_key_rollup, clicks_sql.SECOND_ROLLUP_SQL),
     (timeline.hourly_rollup, clicks_sql.HOURLY_PROVINCE_ROLLUP_SQL),
     (timeline.minute_rollup, clicks_sql.MINUTE_ROLLUP_SQL),
