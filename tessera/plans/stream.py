@@ -19,7 +19,8 @@ from tessera.operators import clicks as ops
 from tessera.session import new_work_path, use_utc
 from tessera.sources.clicklog import MESSAGE_KEY
 from tessera.sources.tables import read_table
-from tessera.streaming.clickjob import BAN_TABLE_SCHEMA, ClickJob, ClickJobSettings, append_new_bans
+from tessera.sources.bans import BAN_TABLE_SCHEMA, ParquetBanTable, append_new_bans
+from tessera.streaming.clickjob import ClickJob, ClickJobSettings
 
 LOG_TABLE = "ad_log_lines"
 BAN_TABLE = "black_users"
@@ -109,8 +110,8 @@ def blacklist_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_path(spark, "blacklist_sink")
     path = copy_ban_table(spark, data_dir, f"{work}/ban_table")
     log = read_table(spark, data_dir, LOG_TABLE, *MESSAGE_KEY, "line")
-    stored = spark.read.schema(BAN_TABLE_SCHEMA).parquet(path)
-    allowed = ops.blacklist_filter(ops.parse_click_log(log), stored)
-    append_new_bans(spark, ops.detect_offenders(allowed), path)
-    return spark.read.schema(BAN_TABLE_SCHEMA).parquet(path)
+    table = ParquetBanTable(spark, path)
+    allowed = ops.blacklist_filter(ops.parse_click_log(log), table.read())
+    append_new_bans(table, ops.detect_offenders(allowed))
+    return table.read()
 

@@ -40,6 +40,7 @@ double counts a click.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,7 @@ from tessera.operators import clicks as ops
 from tessera.operators.joins import MAX_BROADCAST_ROWS, drop_listed, sized_broadcast
 from tessera.operators.windows import MICROS, expand_panes, pane_counts, window_stamp
 from tessera.session import checkpoint_root, use_utc
+from tessera.sources.bans import BAN_TABLE_SCHEMA, BanTable, append_new_bans, as_ban_table
 from tessera.sources.clicklog import LOG_SCHEMA, MESSAGE_KEY
 from tessera.sources.store import BATCH_COLUMN, BatchStore, path_exists
 
@@ -104,18 +106,6 @@ WINDOW_SCHEMA = T.StructType(
     ]
 )
 NEWEST_SCHEMA = T.StructType([T.StructField("window_end", T.TimestampType())])
-BAN_TABLE_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("clicks", T.LongType())])
-
-
-def append_new_bans(spark: SparkSession, bans: DataFrame, ban_table: str) -> None:
-    """Append ``(user_id, clicks)`` of banned users not yet in the Parquet ban table.
-
-    The table is only ever appended to. A user already present is skipped, so
-    appending the same bans again (a replayed batch, a rerun) adds nothing.
-    """
-    stored = spark.read.schema(BAN_TABLE_SCHEMA).parquet(ban_table).select("user_id")
-    fresh = bans.select("user_id", "clicks").join(stored, "user_id", "left_anti")
-    fresh.write.mode("append").parquet(ban_table)
 
 
 @dataclass(frozen=True)
@@ -134,13 +124,31 @@ class ClickJobSettings:
     max_broadcast_rows: int = MAX_BROADCAST_ROWS
 
 
+def _ignore(rows: DataFrame, batch_id: int) -> None:
+    return None
+
+
+@dataclass(frozen=True)
+class ClickJobSinks:
+    """Extra destinations for the job's tables, each a ``(rows, batch_id)`` callable.
+
+    The job always keeps its own Parquet tables; these copy them elsewhere,
+    for example to database tables with ``sources.jdbc.snapshot_writer`` and
+    ``overwrite_writer``.
+    """
+
+    totals_snapshot: Callable[[DataFrame, int], None] = _ignore
+    top_ads: Callable[[DataFrame, int], None] = _ignore
+    latest_heavy_users: Callable[[DataFrame, int], None] = _ignore
+
+
 class ClickJob:
     """The streaming click job over one log folder, ban table and work folder.
 
     ``log_path`` is the folder the log files land in (``log_files`` narrows it
-    with a glob on file names). ``ban_table`` is a Parquet folder holding
-    ``user_id, clicks`` rows; the job reads it every micro-batch and appends
-    new bans to it. ``work_dir`` must be on storage every executor and a
+    with a glob on file names). ``ban_table`` is a Parquet folder path or a
+    ``sources.bans`` table holding ``user_id, clicks`` rows; the job reads it
+    every micro-batch and appends new bans to it. ``work_dir`` must be on storage every executor and a
     restarted driver can reach; it holds the checkpoints and the job's tables.
     """
 
@@ -148,17 +156,19 @@ class ClickJob:
         self,
         spark: SparkSession,
         log_path: str,
-        ban_table: str,
+        ban_table: str | BanTable,
         work_dir: str,
         log_files: str | None = None,
         settings: ClickJobSettings | None = None,
+        sinks: ClickJobSinks | None = None,
     ):
         use_utc(spark)
         checkpoint_root(spark)
         self.spark = spark
         self.log_path = log_path
         self.log_files = log_files
-        self.ban_table = ban_table.rstrip("/")
+        self.ban_table = as_ban_table(spark, ban_table)
+        self.sinks = sinks or ClickJobSinks()
         self.work_dir = work_dir.rstrip("/")
         self.settings = settings or ClickJobSettings()
         root = self.work_dir
@@ -187,7 +197,7 @@ class ClickJob:
     # ------------------------------------------------------------------- gate
 
     def _ban_table_users(self) -> DataFrame:
-        return self.spark.read.schema(BAN_TABLE_SCHEMA).parquet(self.ban_table).select("user_id")
+        return self.ban_table.read().select("user_id")
 
     def _window_counts(self, batch_panes: DataFrame, batch_id: int) -> DataFrame:
         """Counts of the ban windows that the batch's panes fall in, over all panes so far."""
@@ -270,7 +280,7 @@ class ClickJob:
             .persist()
         )
         self.ban_times.write(changed, batch_id)
-        append_new_bans(self.spark, changed.where("is_new"), self.ban_table)
+        append_new_bans(self.ban_table, changed.where("is_new"))
 
         current = (
             known.select("user_id", F.col("known_at").alias("banned_at"))
@@ -305,6 +315,8 @@ class ClickJob:
         province = ops.daily_province_ad_clicks(current)
         top = ops.top_ads_per_province(province, self.settings.top_k)
         top.write.mode("overwrite").parquet(self.top_ads_path)
+        self.sinks.totals_snapshot(current, batch_id)
+        self.sinks.top_ads(self.top_ads(), batch_id)
         current.unpersist()
 
     def start_totals(self, available_now: bool) -> StreamingQuery:
@@ -340,6 +352,7 @@ class ClickJob:
         else:
             heavy = heavy.limit(0)
         heavy.write.mode("overwrite").parquet(self.latest_heavy_path)
+        self.sinks.latest_heavy_users(self.latest_heavy_users(), batch_id)
         newest.unpersist()
         updates.unpersist()
 
@@ -423,7 +436,7 @@ class ClickJob:
 
     def bans(self) -> DataFrame:
         """The ban table: stored rows plus one appended row per newly banned user."""
-        return self.spark.read.schema(BAN_TABLE_SCHEMA).parquet(self.ban_table)
+        return self.ban_table.read()
 
     def current_bans(self) -> DataFrame:
         """Each banned user's current ban time and the count of the window that banned them."""

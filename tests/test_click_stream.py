@@ -24,7 +24,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tessera.operators import clicks as ops
-from tessera.streaming.clickjob import BAN_TABLE_SCHEMA, ClickJob, ClickJobSettings, append_new_bans
+from tessera.sources.bans import BAN_TABLE_SCHEMA, ParquetBanTable, append_new_bans
+from tessera.streaming.clickjob import ClickJob, ClickJobSettings
 
 from .helpers import canonical
 
@@ -161,7 +162,7 @@ def test_ban_append_is_idempotent(spark, tmp_path):
     table = str(tmp_path / f"bans-{uuid.uuid4().hex[:6]}")
     spark.createDataFrame([(5, None), (5, 3)], BAN_TABLE_SCHEMA).write.parquet(table)
     bans = spark.createDataFrame([(5, 200), (6, 101)], BAN_TABLE_SCHEMA)
-    append_new_bans(spark, bans, table)
-    append_new_bans(spark, bans, table)
+    append_new_bans(ParquetBanTable(spark, table), bans)
+    append_new_bans(ParquetBanTable(spark, table), bans)
     rows = spark.read.schema(BAN_TABLE_SCHEMA).parquet(table).collect()
     assert canonical(rows) == canonical([(5, None), (5, 3), (6, 101)])
