@@ -23,7 +23,7 @@ from tessera.functions.clicklog import (
     signed_long,
     utc_day_text,
 )
-from tessera.operators.joins import MAX_BROADCAST_ROWS, attach_lookup, drop_listed
+from tessera.operators.joins import attach_lookup, drop_listed
 from tessera.operators.windows import sliding_counts, window_stamp
 from tessera.sources.clicklog import MESSAGE_KEY
 
@@ -80,18 +80,21 @@ def parse_click_log(log: DataFrame, with_arrival: bool = False) -> DataFrame:
     extra = ["arrival_ts"] if with_arrival else []
     parsed = parse_messages(log.select(*MESSAGE_KEY, *extra, "line"))
     clicks = parsed.where(F.col("reason").isNull()).select(*CLICK_COLUMNS, *extra)
-    return clicks.dropDuplicates(MESSAGE_KEY)
+    # Copies of a message are identical rows, so distinct rows are distinct
+    # messages; a hash aggregate over the fixed-width fields combines copies
+    # map-side before the shuffle.
+    return clicks.distinct()
 
 
 def click_log_rejects(log: DataFrame) -> DataFrame:
     """The messages that are not clicks, with the stored line and the reason."""
     parsed = parse_messages(log.select(*MESSAGE_KEY, "line"))
     rejects = parsed.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "line", "reason")
-    return rejects.dropDuplicates(MESSAGE_KEY)
+    return rejects.distinct()
 
 
 def blacklist_filter(
-    clicks: DataFrame, stored_bans: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    clicks: DataFrame, stored_bans: DataFrame, max_broadcast_rows: int | None = None
 ) -> DataFrame:
     """Clicks of users not present in the stored ban table (presence only)."""
     return drop_listed(clicks, stored_bans, "user_id", max_broadcast_rows)
@@ -141,7 +144,7 @@ def detect_offenders(
 
 
 def apply_bans(
-    clicks: DataFrame, bans: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    clicks: DataFrame, bans: DataFrame, max_broadcast_rows: int | None = None
 ) -> DataFrame:
     """Clicks that happened strictly before their user's ban (all, if never banned)."""
     lookup = bans.select("user_id", "banned_at")
@@ -151,7 +154,7 @@ def apply_bans(
 
 
 def accepted_clicks(
-    clicks: DataFrame, stored_bans: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    clicks: DataFrame, stored_bans: DataFrame, max_broadcast_rows: int | None = None
 ) -> DataFrame:
     """Clicks that reach the reports: stored bans dropped, then new bans applied."""
     allowed = blacklist_filter(clicks, stored_bans, max_broadcast_rows)

@@ -1,9 +1,16 @@
-"""Joins against small lookup tables, with a size check before broadcasting.
-
-A lookup side (a ban list, a per-user ban time) is broadcast only after a
-bounded count proves it has at most ``max_rows`` rows; otherwise the join is a
-shuffle join, where adaptive execution splits a hot key's partition (skew join)
-so a single heavy user cannot stall one task.
+"""Joins against lookup tables (ban lists, per-user ban times).
+
+By default the join strategy is left to adaptive execution: a lookup side is
+broadcast only when its measured size, after its stage has run, is under
+``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise the join stays a
+shuffle join, where adaptive execution splits a hot key's partition (skew
+join) so a single heavy user cannot stall one task. Deciding at run time
+costs nothing extra, whereas counting a derived side up front would run its
+whole plan twice.
+
+Callers whose lookup is already materialized (a cached micro-batch table) can
+pass ``max_broadcast_rows``: the side is then broadcast after a bounded count
+proves it has at most that many rows.
 """
 
 from __future__ import annotations
@@ -26,20 +33,24 @@ def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
+def _sized(df: DataFrame, max_broadcast_rows: int | None) -> DataFrame:
+    return df if max_broadcast_rows is None else sized_broadcast(df, max_broadcast_rows)
+
+
 def drop_listed(
-    rows: DataFrame, listed: DataFrame, key: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame, listed: DataFrame, key: str, max_broadcast_rows: int | None = None
 ) -> DataFrame:
     """Rows whose ``key`` is absent from ``listed`` (a left anti join).
 
     Only presence matters: repeated or null-valued lookup rows change nothing.
     """
     keys = listed.select(key).where(F.col(key).isNotNull()).distinct()
-    kept = rows.join(sized_broadcast(keys, max_broadcast_rows), key, "left_anti")
+    kept = rows.join(_sized(keys, max_broadcast_rows), key, "left_anti")
     return kept.select(*rows.columns)
 
 
 def attach_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame, lookup: DataFrame, key: str, max_broadcast_rows: int | None = None
 ) -> DataFrame:
     """Left join ``lookup`` (one row per key) onto ``rows``."""
-    return rows.join(sized_broadcast(lookup, max_broadcast_rows), key, "left")
+    return rows.join(_sized(lookup, max_broadcast_rows), key, "left")

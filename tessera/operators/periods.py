@@ -49,7 +49,7 @@ def same_day_prior_periods(
     Always one row per period, with 0 when a day had no orders.
     """
     days = [d.isoformat() for d in prior_period_days(as_of, step_months, periods)]
-    matching = orders.where(F.col("order_date").isin(days)).dropDuplicates(["order_id"])
+    matching = orders.where(F.col("order_date").isin(days)).distinct()
     daily = matching.groupBy(F.col("order_date").cast("date").alias("period_date")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")
     )
@@ -66,7 +66,7 @@ def same_day_prior_periods(
 def daily_amounts(orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per (keys, day) with orders: ``order_date`` and the non-null amount sum."""
     day = strict_date(F.col("order_date"))
-    dated = orders.dropDuplicates(["order_id"]).where(day.isNotNull())
+    dated = orders.distinct().where(day.isNotNull())
     return dated.groupBy(*keys, day.alias("order_date")).agg(
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount")
     )
@@ -128,7 +128,7 @@ def month_aligned_comparison(orders: DataFrame, months: int = -1) -> DataFrame:
 
 def month_shift_dates(orders: DataFrame, months: int = 1) -> DataFrame:
     """Each distinct order with its order date shifted by ``months``, month ends kept."""
-    distinct = orders.dropDuplicates(["order_id"])
+    distinct = orders.distinct()
     return distinct.select(
         "order_id",
         "order_date",

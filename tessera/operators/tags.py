@@ -72,7 +72,7 @@ def month_window_counts(
     orders: DataFrame, as_of: str | dt.date, horizons: Sequence[int] = (3, 6, 12)
 ) -> DataFrame:
     """Per member: orders whose date falls within each past horizon (0/1 rule)."""
-    members = orders.where(F.col("member_id").isNotNull()).dropDuplicates(["order_id"])
+    members = orders.where(F.col("member_id").isNotNull()).distinct()
     return members.groupBy("member_id").agg(
         *[
             F.sum(if_in_months_o(F.col("order_date"), -h, as_of)).cast("bigint").alias(f"orders_{h}m")

@@ -83,8 +83,12 @@ def today_vs_yesterday(clicks: DataFrame, as_of: str | dt.date) -> DataFrame:
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
-    """One row per order id; repeated rows of an order are identical copies."""
-    return orders.dropDuplicates(["order_id"])
+    """One row per order id; repeated rows of an order are identical copies.
+
+    ``distinct`` runs as a hash aggregate that drops copies map-side, where a
+    keep-first de-duplication would sort every row twice.
+    """
+    return orders.distinct()
 
 
 def normalize_event_times(orders: DataFrame, column: str = "order_time") -> tuple[DataFrame, DataFrame]:

@@ -70,7 +70,9 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str)
 def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per message: copies sharing partition and offset collapse.
 
-    Copies are identical, so which one survives does not matter. The shuffle
-    is keyed by offset, which spreads evenly whatever the users or ads do.
+    Copies are identical rows, so ``distinct`` keeps one of each (as a hash
+    aggregate that combines copies before the shuffle). The shuffle is keyed
+    by the whole row, led by the offset, so it spreads evenly whatever the
+    users or ads do.
     """
-    return log.dropDuplicates(MESSAGE_KEY)
+    return log.distinct()
