@@ -257,12 +257,24 @@ def sliding_ad_clicks(
     ).select("ad_id", window_stamp(F.col("window_end")).alias("timestr"), "clicks", "users")
 
 
-def approx_daily_ad_reach(accepted: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Exact clicks and approximate distinct users (HyperLogLog++) per date and ad."""
+def approx_daily_ad_reach(accepted: DataFrame, relative_sd: float | None = None) -> DataFrame:
+    """Clicks and distinct users per UTC event date and ad.
+
+    By default the user count is exact, from two hash aggregations: clicks per
+    (date, ad, user), then per (date, ad). Both combine map-side, so a hot ad
+    or user adds no skew, and no per-group sketch buffer is held. With
+    ``relative_sd`` the count is a HyperLogLog++ estimate instead; note that
+    Spark's sketch has no exact small-count mode, so groups of a few users can
+    be off by one or two.
+    """
+    day = utc_day_text(F.col("ts_ms")).alias("date")
+    if relative_sd is None:
+        per_user = accepted.groupBy(day, "ad_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+        return per_user.groupBy("date", "ad_id").agg(
+            F.sum("n").cast("bigint").alias("clicks"), F.count(F.lit(1)).alias("users")
+        )
     users = F.approx_count_distinct("user_id", relative_sd)
-    reach = accepted.groupBy(utc_day_text(F.col("ts_ms")).alias("date"), "ad_id").agg(
-        F.count(F.lit(1)).alias("clicks"), users.alias("users")
-    )
+    reach = accepted.groupBy(day, "ad_id").agg(F.count(F.lit(1)).alias("clicks"), users.alias("users"))
     return reach.select(
         "date", "ad_id", "clicks", F.least(F.greatest(F.col("users"), F.lit(1)), F.col("clicks")).alias("users")
     )
