@@ -37,12 +37,14 @@ class BatchStore:
         self.schema = schema
         self.columns = [f.name for f in schema.fields]
         self.read_schema = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+        self._exists = False
 
     def ensure(self) -> "BatchStore":
         """Create the (empty) store folder so that streams can start on it."""
-        if not path_exists(self.spark, self.path):
+        if not self._exists and not path_exists(self.spark, self.path):
             empty = self.spark.createDataFrame([], self.read_schema)
             empty.write.partitionBy(BATCH_COLUMN).mode("append").parquet(self.path)
+        self._exists = True
         return self
 
     def partition(self, batch_id: int) -> str:
@@ -58,8 +60,9 @@ class BatchStore:
 
     def read(self, before: int | None = None, upto: int | None = None) -> DataFrame:
         """All rows with their ``batch_id``; optionally only batches ``< before`` or ``<= upto``."""
-        if not path_exists(self.spark, self.path):
+        if not self._exists and not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.read_schema)
+        self._exists = True
         rows = self.spark.read.schema(self.read_schema).parquet(self.path)
         if before is not None:
             rows = rows.where(F.col(BATCH_COLUMN) < F.lit(before))

@@ -50,7 +50,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.clicklog import utc_day_text
 from tessera.operators import clicks as ops
-from tessera.operators.joins import MAX_BROADCAST_ROWS, drop_listed, sized_broadcast
+from tessera.operators.joins import drop_listed
 from tessera.operators.windows import MICROS, expand_panes, pane_counts, window_stamp
 from tessera.session import checkpoint_root, use_utc
 from tessera.sources.bans import BAN_TABLE_SCHEMA, BanTable, append_new_bans, as_ban_table
@@ -121,7 +121,6 @@ class ClickJobSettings:
     top_k: int = ops.TOP_K
     trigger_seconds: int = 10
     max_files_per_trigger: int | None = None
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS
 
 
 def _ignore(rows: DataFrame, batch_id: int) -> None:
@@ -211,7 +210,7 @@ class ClickJob:
         bounds = touched.agg(F.min("window_start_us").alias("lo"), F.max("window_start_us").alias("hi")).first()
         if bounds["lo"] is None:
             return touched.withColumn("clicks", F.lit(0).cast("long")).limit(0)
-        users = sized_broadcast(batch_panes.select("user_id").distinct(), s.max_broadcast_rows)
+        users = batch_panes.select("user_id").distinct()
         history = (
             self.panes.read(upto=batch_id)
             .where(
@@ -249,7 +248,7 @@ class ClickJob:
             .join(job_banned, "user_id", "left_anti")
             .checkpoint(eager=True)
         )
-        allowed = drop_listed(clicks, listed, "user_id", s.max_broadcast_rows).persist()
+        allowed = drop_listed(clicks, listed, "user_id").persist()
 
         batch_panes = pane_counts(
             allowed, ["user_id"], ops.event_time(), s.ban_slide_seconds, "n"
@@ -288,8 +287,8 @@ class ClickJob:
             .groupBy("user_id")
             .agg(F.min("banned_at").alias("banned_at"))
         )
-        accepted = ops.apply_bans(allowed, current, s.max_broadcast_rows).withColumn("sign", F.lit(1))
-        moved = sized_broadcast(changed.select("user_id", "banned_at"), s.max_broadcast_rows)
+        accepted = ops.apply_bans(allowed, current).withColumn("sign", F.lit(1))
+        moved = changed.select("user_id", "banned_at")
         retracted = (
             self.changes.read(before=batch_id)
             .join(moved, "user_id")
@@ -303,8 +302,12 @@ class ClickJob:
         for cached in (changed, batch_panes, allowed, batch):
             cached.unpersist()
 
+    def _ensure_stores(self) -> None:
+        for store in (self.rejects, self.panes, self.ban_times, self.changes, self.totals, self.windows, self.newest):
+            store.ensure()
+
     def start_gate(self, available_now: bool) -> StreamingQuery:
-        self.changes.ensure()
+        self._ensure_stores()
         return self._start(self.messages().writeStream.foreachBatch(self._gate), "gate", available_now)
 
     # ---------------------------------------------------------------- reports
@@ -320,6 +323,7 @@ class ClickJob:
         current.unpersist()
 
     def start_totals(self, available_now: bool) -> StreamingQuery:
+        self._ensure_stores()
         changes = self.changes.stream()
         totals = changes.groupBy(
             utc_day_text(F.col("ts_ms")).alias("date"), "province", "city", "ad_id"
@@ -357,6 +361,7 @@ class ClickJob:
         updates.unpersist()
 
     def start_heavy_users(self, available_now: bool) -> StreamingQuery:
+        self._ensure_stores()
         s = self.settings
         changes = self.changes.stream()
         windows = changes.groupBy(
