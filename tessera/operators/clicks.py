@@ -295,3 +295,56 @@ def daily_province_clicks(clicks: DataFrame) -> DataFrame:
         F.countDistinct("ad_id").alias("ads"),
         F.count_if(arrival_day > click_day).alias("late"),
     )
+
+
+def filter_outcomes(clicks: DataFrame, stored_bans: DataFrame) -> DataFrame:
+    """Per UTC event date and province: clicks, and how many each filter removed.
+
+    ``stored_ban_clicks`` are clicks of users on the stored blacklist,
+    ``new_ban_clicks`` clicks at or after a new ban, and ``accepted_clicks`` the
+    rest; the three add up to ``clicks``. One aggregation over the parsed clicks
+    with two per-user lookups (the stored list and the new ban times).
+    """
+    listed = (
+        stored_bans.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+        .withColumn("_listed", F.lit(True))
+    )
+    flagged = clicks.join(listed, "user_id", "left")
+    allowed = flagged.where(F.col("_listed").isNull()).select(*clicks.columns)
+    bans = detect_offenders(allowed).select("user_id", "banned_at")
+    joined = flagged.join(bans, "user_id", "left")
+    is_listed = F.col("_listed").isNotNull()
+    is_banned = ~is_listed & F.col("banned_at").isNotNull() & (event_time() >= F.col("banned_at"))
+    return joined.groupBy(utc_day_text(F.col("ts_ms")).alias("date"), "province").agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.count_if(is_listed).alias("stored_ban_clicks"),
+        F.count_if(is_banned).alias("new_ban_clicks"),
+        F.count_if(~is_listed & ~is_banned).alias("accepted_clicks"),
+    )
+
+
+def arrival_delay_profile(accepted: DataFrame) -> DataFrame:
+    """Per UTC event date and province: accepted clicks by how late their message arrived.
+
+    ``accepted`` must carry ``arrival_ts``. The delay is arrival minus event
+    time in milliseconds, computed exactly (no 64-bit overflow on odd times):
+    ``early`` (arrived before the event time), ``within_1m``, ``within_1h``,
+    ``within_24h`` and ``later``; ``max_delay_ms`` is the largest delay. This is
+    the profile to read before choosing a streaming watermark.
+    """
+    wide = "decimal(21,0)"
+    delay = F.unix_millis(F.col("arrival_ts")).cast(wide) - F.col("ts_ms").cast(wide)
+    minute, hour, day = 60_000, 3_600_000, 86_400_000
+    return (
+        accepted.withColumn("_delay", delay)
+        .groupBy(utc_day_text(F.col("ts_ms")).alias("date"), "province")
+        .agg(
+            F.count(F.lit(1)).alias("clicks"),
+            F.count_if(F.col("_delay") < 0).alias("early"),
+            F.count_if(F.col("_delay").between(0, minute)).alias("within_1m"),
+            F.count_if((F.col("_delay") > minute) & (F.col("_delay") <= hour)).alias("within_1h"),
+            F.count_if((F.col("_delay") > hour) & (F.col("_delay") <= day)).alias("within_24h"),
+            F.count_if(F.col("_delay") > day).alias("later"),
+            F.max("_delay").try_cast("bigint").alias("max_delay_ms"),
+        )
+    )

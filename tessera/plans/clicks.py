@@ -145,3 +145,13 @@ def clicks_on_two_days(spark: SparkSession, data_dir: str, as_of: str | dt.date)
     return _clicks(spark, data_dir).where(
         (F.col("ts_ms") >= F.lit(start_ms - 86_400_000)) & (F.col("ts_ms") < F.lit(start_ms + 86_400_000))
     )
+
+
+def click_filter_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per date and province split into stored-ban, new-ban and accepted."""
+    return ops.filter_outcomes(_clicks(spark, data_dir), _stored_bans(spark, data_dir))
+
+
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted clicks per date and province by arrival delay bucket."""
+    return ops.arrival_delay_profile(_accepted(spark, data_dir, with_arrival=True))

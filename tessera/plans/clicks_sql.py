@@ -228,3 +228,36 @@ STORED_MESSAGES_SQL = (
 BAN_TABLE_AFTER_APPEND_SQL = (
     _CLICK_STEPS + "SELECT user_id, clicks FROM black_users UNION ALL SELECT user_id, clicks FROM bans"
 )
+
+# Parsed clicks per date and province, split by which filter removed them.
+CLICK_FILTER_OUTCOMES_SQL = (
+    _CLICK_STEPS
+    + """,
+listed AS (SELECT DISTINCT user_id, true AS is_listed FROM black_users WHERE user_id IS NOT NULL),
+flagged AS (
+  SELECT c.*, coalesce(l.is_listed, false) AS is_listed, b.banned_ms
+  FROM clicks c LEFT JOIN listed l USING (user_id) LEFT JOIN bans b USING (user_id)
+)
+SELECT strftime(epoch_ms(ts_ms), '%Y-%m-%d') AS date, province, count(*) AS clicks,
+       count_if(is_listed) AS stored_ban_clicks,
+       count_if(NOT is_listed AND banned_ms IS NOT NULL AND ts_ms >= banned_ms) AS new_ban_clicks,
+       count_if(NOT is_listed AND (banned_ms IS NULL OR ts_ms < banned_ms)) AS accepted_clicks
+FROM flagged GROUP BY ALL
+"""
+)
+
+# Accepted clicks per date and province by arrival delay (arrival minus event time).
+ARRIVAL_DELAY_PROFILE_SQL = (
+    _CLICK_STEPS
+    + """,
+delayed AS (SELECT *, arrival_ms::HUGEINT - ts_ms::HUGEINT AS delay FROM accepted)
+SELECT strftime(epoch_ms(ts_ms), '%Y-%m-%d') AS date, province, count(*) AS clicks,
+       count_if(delay < 0) AS early,
+       count_if(delay BETWEEN 0 AND 60000) AS within_1m,
+       count_if(delay > 60000 AND delay <= 3600000) AS within_1h,
+       count_if(delay > 3600000 AND delay <= 86400000) AS within_24h,
+       count_if(delay > 86400000) AS later,
+       TRY_CAST(max(delay) AS BIGINT) AS max_delay_ms
+FROM delayed GROUP BY ALL
+"""
+)
