@@ -27,7 +27,9 @@ Three streaming queries, joined by Parquet stores on shared storage:
 
 3. **Heavy users** -- a streaming aggregation of the changelog per user and
    10-minute window sliding by a minute, in update mode; each trigger
-   records the changed windows and replaces the newest-window table.
+   records the changed windows and replaces the newest-window table. The
+   newest window follows the latest accepted click, from a one-row-per-minute
+   table of net accepted clicks that the gate keeps beside its changelog.
 
 Every write is keyed by batch id, so a replayed micro-batch replaces its own
 output; the gate skips a batch whose changelog partition is complete, which
@@ -105,7 +107,7 @@ WINDOW_SCHEMA = T.StructType(
         T.StructField("clicks", T.LongType()),
     ]
 )
-NEWEST_SCHEMA = T.StructType([T.StructField("window_end", T.TimestampType())])
+SLIDE_SCHEMA = T.StructType([T.StructField("pane_start_ms", T.LongType()), T.StructField("n", T.LongType())])
 
 
 @dataclass(frozen=True)
@@ -177,7 +179,7 @@ class ClickJob:
         self.changes = BatchStore(spark, f"{root}/accepted_changes", CHANGE_SCHEMA)
         self.totals = BatchStore(spark, f"{root}/running_totals", TOTALS_SCHEMA)
         self.windows = BatchStore(spark, f"{root}/heavy_window_updates", WINDOW_SCHEMA)
-        self.newest = BatchStore(spark, f"{root}/newest_window", NEWEST_SCHEMA)
+        self.slides = BatchStore(spark, f"{root}/accepted_per_slide", SLIDE_SCHEMA)
         self.top_ads_path = f"{root}/top_ads"
         self.latest_heavy_path = f"{root}/latest_heavy_users"
 
@@ -298,12 +300,20 @@ class ClickJob:
             .where(F.col("net") > 0)
             .select(*ops.CLICK_COLUMNS, F.lit(-1).alias("sign"))
         )
-        self.changes.write(accepted.unionByName(retracted), batch_id)
+        published = accepted.unionByName(retracted).persist()
+        self.changes.write(published, batch_id)
+        # Net accepted clicks per heavy-user slide: a table with one row per slide,
+        # from which the newest window follows exactly, retractions included.
+        slide_ms = s.heavy_slide_seconds * 1000
+        pane = (F.floor(F.col("ts_ms") / F.lit(slide_ms)) * F.lit(slide_ms)).cast("long")
+        per_slide = published.groupBy(pane.alias("pane_start_ms")).agg(F.sum("sign").cast("long").alias("n"))
+        self.slides.write(per_slide, batch_id)
+        published.unpersist()
         for cached in (changed, batch_panes, allowed, batch):
             cached.unpersist()
 
     def _ensure_stores(self) -> None:
-        for store in (self.rejects, self.panes, self.ban_times, self.changes, self.totals, self.windows, self.newest):
+        for store in (self.rejects, self.panes, self.ban_times, self.changes, self.totals, self.windows, self.slides):
             store.ensure()
 
     def start_gate(self, available_now: bool) -> StreamingQuery:
@@ -335,29 +345,26 @@ class ClickJob:
         s = self.settings
         updates = windows.select("user_id", F.col("window.end").alias("window_end"), "clicks").persist()
         self.windows.write(updates, batch_id)
-        # The newest window ends at the first slide boundary after the latest click.
-        lead_us = (s.heavy_window_seconds - s.heavy_slide_seconds) * MICROS
-        candidate = updates.where(F.col("clicks") > 0).select(
-            F.timestamp_micros(F.unix_micros("window_end") - F.lit(lead_us)).alias("window_end")
-        )
-        newest = (
-            self.newest.read(before=batch_id)
-            .select("window_end")
-            .unionByName(candidate)
-            .agg(F.max("window_end").alias("window_end"))
-            .where(F.col("window_end").isNotNull())
-            .persist()
+        # The newest window ends at the first slide boundary after the latest
+        # accepted click: after the last slide whose net accepted count is positive.
+        slide_ms = s.heavy_slide_seconds * 1000
+        last = (
+            self.slides.read()
+            .groupBy("pane_start_ms")
+            .agg(F.sum("n").alias("n"))
+            .where(F.col("n") > 0)
+            .agg(F.max("pane_start_ms").alias("m"))
         )
-        self.newest.write(newest, batch_id)
-        end = newest.select(window_stamp(F.col("window_end")).alias("stamp")).first()
+        end = last.select(
+            window_stamp(F.timestamp_millis(F.col("m") + F.lit(slide_ms))).alias("stamp")
+        ).first()
         heavy = self.heavy_users(upto=batch_id)
-        if end is not None:
+        if end is not None and end["stamp"] is not None:
             heavy = heavy.where(F.col("timestr") == F.lit(end["stamp"]))
         else:
             heavy = heavy.limit(0)
         heavy.write.mode("overwrite").parquet(self.latest_heavy_path)
         self.sinks.latest_heavy_users(self.latest_heavy_users(), batch_id)
-        newest.unpersist()
         updates.unpersist()
 
     def start_heavy_users(self, available_now: bool) -> StreamingQuery:

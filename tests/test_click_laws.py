@@ -48,3 +48,14 @@ def test_arrival_buckets_add_up(spark, request, folder):
     profile = clicks.arrival_delay_profile(spark, data_dir)
     parts = F.col("early") + F.col("within_1m") + F.col("within_1h") + F.col("within_24h") + F.col("later")
     assert profile.where(F.col("clicks") != parts).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_latest_heavy_users_is_the_newest_window(spark, request, folder):
+    import datetime as dt
+
+    data_dir = request.getfixturevalue(folder)
+    latest_ms = clicks.blacklist_feedback(spark, data_dir).agg(F.max("ts_ms")).first()[0]
+    end = dt.datetime.fromtimestamp((latest_ms // 60_000 + 1) * 60, dt.timezone.utc).strftime("%Y%m%d%H%M%S")
+    wanted = sorted(tuple(r) for r in clicks.heavy_users_window(spark, data_dir).where(F.col("timestr") == end).collect())
+    assert sorted(tuple(r) for r in clicks.latest_heavy_users(spark, data_dir).collect()) == wanted

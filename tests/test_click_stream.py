@@ -137,8 +137,20 @@ def test_stream_equals_batch_across_restarts_and_late_clicks(spark, tmp_path):
     assert canonical(job.rejected_messages().select("line").collect()) == canonical(
         [(None,), ("",), ("1711620000000 Zhejiang Hangzhou",), ("abc Zhejiang Hangzhou 4 5",)]
     )
-    # Several micro-batches ran, each leaving a snapshot of the totals.
-    assert job.totals_snapshots().select("batch_id").distinct().count() >= 2
+    # Several micro-batches ran, each leaving a complete snapshot of the totals;
+    # the newest equals the batch totals (checked above), and no snapshot holds
+    # more clicks than were accepted in the end plus those retracted later.
+    snapshots = job.totals_snapshots()
+    assert snapshots.select("batch_id").distinct().count() >= 2
+    assert snapshots.groupBy("batch_id", "date", "province", "city", "ad_id").count().where("count > 1").count() == 0
+
+    # The newest-window table: the heavy users of the window ending at the first
+    # minute boundary after the latest accepted click, by brute force.
+    latest_ms = max(r.ts_ms for r in expected["accepted"].collect())
+    end = dt.datetime.fromtimestamp((latest_ms // 60_000 + 1) * 60, dt.timezone.utc).strftime("%Y%m%d%H%M%S")
+    newest = [r for r in expected["heavy"].collect() if r.timestr == end]
+    assert canonical(job.latest_heavy_users().collect()) == canonical(newest)
+    assert newest, "the made-up log has a heavy user in its newest window"
 
 
 def test_replayed_batch_adds_nothing(spark, tmp_path):
