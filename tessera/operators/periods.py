@@ -72,34 +72,38 @@ def daily_amounts(orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _match_shifted(
-    daily: DataFrame, keys: Sequence[str], shifted: Column, name: str
-) -> DataFrame:
-    """Attach the amount of the day ``shifted`` (same keys) as column ``name``."""
-    other = daily.select(
-        *[F.col(k).alias(f"_{k}") for k in keys],
-        F.col("order_date").alias("_day"),
-        F.col("amount").alias(name),
-    )
-    cond = shifted == other["_day"]
-    for k in keys:
-        cond = cond & daily[k].eqNullSafe(other[f"_{k}"])
-    return daily.join(other, cond, "left").drop("_day", *[f"_{k}" for k in keys])
-
-
 def compare_with_shifted(
     daily: DataFrame, keys: Sequence[str], offsets: dict[str, int]
 ) -> DataFrame:
     """For each named month offset, the amount of the same day that many months away.
 
-    Each offset is an equi-join of the daily table with itself on
-    ``add_months(order_date, offset)``; the daily table is small (one row per
-    day and key), so adaptive execution broadcasts it.
+    One equi-join for all offsets: each (keys, day) row asks for its shifted
+    days, one exploded row per offset (``add_months`` clamps to the month's
+    end), the daily table answers through a left join on (keys, shifted day),
+    and one aggregation folds the answers back into a column per offset. The
+    daily table is small (one row per day and key), so adaptive execution
+    broadcasts it; both references to it share one exchange.
     """
-    result = daily
-    for name, months in offsets.items():
-        result = _match_shifted(result, keys, F.add_months(F.col("order_date"), months), name)
-    return result
+    asks = F.array(
+        *[F.struct(F.lit(name).alias("name"), F.add_months(F.col("order_date"), months).alias("day"))
+          for name, months in offsets.items()]
+    )
+    wanted = daily.select(*keys, "order_date", "amount", F.explode(asks).alias("_ask")).select(
+        *keys, "order_date", "amount", F.col("_ask.name").alias("_name"), F.col("_ask.day").alias("_day")
+    )
+    other = daily.select(
+        *[F.col(k).alias(f"_{k}") for k in keys],
+        F.col("order_date").alias("_other_day"),
+        F.col("amount").alias("_other_amount"),
+    )
+    cond = wanted["_day"] == other["_other_day"]
+    for k in keys:
+        cond = cond & wanted[k].eqNullSafe(other[f"_{k}"])
+    joined = wanted.join(other, cond, "left")
+    return joined.groupBy(*keys, "order_date").agg(
+        F.max("amount").alias("amount"),
+        *[F.max(F.when(F.col("_name") == F.lit(name), F.col("_other_amount"))).alias(name) for name in offsets],
+    )
 
 
 def three_year_comparison(orders: DataFrame) -> DataFrame:
