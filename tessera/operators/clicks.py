@@ -94,7 +94,10 @@ def parse_click_log(log: DataFrame, with_arrival: bool = False) -> DataFrame:
     """
     extra = ["arrival_ts"] if with_arrival else []
     messages = _distinct_messages(log.select(*MESSAGE_KEY, *extra, "line"), [*CLICK_COLUMNS, *extra])
-    return messages.where(F.col("_valid")).drop("_valid")
+    # A valid click always has a user. Saying so here gives every plan over the
+    # clicks the same predicate, whichever joins follow, so a report that reads
+    # the clicks twice (ban detection and the report itself) shares one scan.
+    return messages.where(F.col("_valid") & F.col("user_id").isNotNull()).drop("_valid")
 
 
 def click_log_rejects(log: DataFrame) -> DataFrame:

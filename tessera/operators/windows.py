@@ -41,11 +41,14 @@ def expand_panes(panes: DataFrame, length_seconds: int, slide_seconds: int) -> D
     starts = F.transform(
         F.sequence(F.lit(0), F.lit(copies - 1)), lambda k: last_start - k.cast("bigint") * F.lit(slide_us)
     )
-    return (
-        panes.withColumn("window_start_us", F.explode(starts))
-        .where(F.col("window_start_us") > F.col("pane_start_us") - F.lit(length_us))
-        .drop("pane_start_us")
-    )
+    spread = panes.withColumn("window_start_us", F.explode(starts))
+    if length_seconds % slide_seconds:
+        # Only when the length is not a whole number of slides can the oldest
+        # copy fall outside its window. Leaving the always-true filter out
+        # otherwise keeps Catalyst from inferring a predicate that would be
+        # pushed into the scan and stop plans from sharing the parsed input.
+        spread = spread.where(F.col("window_start_us") > F.col("pane_start_us") - F.lit(length_us))
+    return spread.drop("pane_start_us")
 
 
 def sliding_counts(
