@@ -290,17 +290,22 @@ class ClickJob:
             .agg(F.min("banned_at").alias("banned_at"))
         )
         accepted = ops.apply_bans(allowed, current).withColumn("sign", F.lit(1))
-        moved = changed.select("user_id", "banned_at")
-        retracted = (
-            self.changes.read(before=batch_id)
-            .join(moved, "user_id")
-            .where(ops.event_time() >= F.col("banned_at"))
-            .groupBy(*ops.CLICK_COLUMNS)
-            .agg(F.sum("sign").alias("net"))
-            .where(F.col("net") > 0)
-            .select(*ops.CLICK_COLUMNS, F.lit(-1).alias("sign"))
-        )
-        published = accepted.unionByName(retracted).persist()
+        published = accepted
+        if not changed.isEmpty():
+            # Only a new or earlier ban can withdraw clicks published before; the
+            # changelog is read for those users alone, and not at all otherwise.
+            moved = changed.select("user_id", "banned_at")
+            retracted = (
+                self.changes.read(before=batch_id)
+                .join(moved, "user_id")
+                .where(ops.event_time() >= F.col("banned_at"))
+                .groupBy(*ops.CLICK_COLUMNS)
+                .agg(F.sum("sign").alias("net"))
+                .where(F.col("net") > 0)
+                .select(*ops.CLICK_COLUMNS, F.lit(-1).alias("sign"))
+            )
+            published = accepted.unionByName(retracted)
+        published = published.persist()
         self.changes.write(published, batch_id)
         # Net accepted clicks per heavy-user slide: a table with one row per slide,
         # from which the newest window follows exactly, retractions included.
