@@ -147,7 +147,8 @@ class ClickJob:
     """The streaming click job over one log folder, ban table and work folder.
 
     ``log_path`` is the folder the log files land in (``log_files`` narrows it
-    with a glob on file names). ``ban_table`` is a Parquet folder path or a
+    with a glob on file names); ``log_stream``, a streaming DataFrame with the
+    log schema such as the Kafka topic, replaces it when given. ``ban_table`` is a Parquet folder path or a
     ``sources.bans`` table holding ``user_id, clicks`` rows; the job reads it
     every micro-batch and appends new bans to it. ``work_dir`` must be on storage every executor and a
     restarted driver can reach; it holds the checkpoints and the job's tables.
@@ -162,12 +163,14 @@ class ClickJob:
         log_files: str | None = None,
         settings: ClickJobSettings | None = None,
         sinks: ClickJobSinks | None = None,
+        log_stream: DataFrame | None = None,
     ):
         use_utc(spark)
         checkpoint_root(spark)
         self.spark = spark
         self.log_path = log_path
         self.log_files = log_files
+        self.log_stream = log_stream
         self.ban_table = as_ban_table(spark, ban_table)
         self.sinks = sinks or ClickJobSinks()
         self.work_dir = work_dir.rstrip("/")
@@ -186,7 +189,13 @@ class ClickJob:
     # ------------------------------------------------------------------ input
 
     def messages(self) -> DataFrame:
-        """The click log as a stream of distinct messages, from the earliest file."""
+        """The click log as a stream of distinct messages, from the earliest offset.
+
+        The source is ``log_stream`` when one was given (for example
+        ``sources.clicklog.kafka_stream``), else the log folder as a file stream.
+        """
+        if self.log_stream is not None:
+            return self.log_stream.select(*MESSAGE_KEY, "line").dropDuplicates(MESSAGE_KEY)
         reader = self.spark.readStream.schema(LOG_SCHEMA)
         if self.log_files:
             reader = reader.option("pathGlobFilter", self.log_files)

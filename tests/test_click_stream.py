@@ -178,3 +178,20 @@ def test_ban_append_is_idempotent(spark, tmp_path):
     append_new_bans(ParquetBanTable(spark, table), bans)
     rows = spark.read.schema(BAN_TABLE_SCHEMA).parquet(table).collect()
     assert canonical(rows) == canonical([(5, None), (5, 3), (6, 101)])
+
+
+def test_job_reads_a_supplied_log_stream(spark, tmp_path):
+    from tessera.sources.clicklog import LOG_SCHEMA
+
+    log_folder = str(tmp_path / "topic")
+    os.makedirs(log_folder)
+    writer = LogWriter(log_folder)
+    writer.write([writer.line(T0 + k * 100, 1) for k in range(101)] + [writer.line(T0 + 40_000, 1), "junk"])
+    ban_table = str(tmp_path / "bans")
+    spark.createDataFrame([], BAN_TABLE_SCHEMA).write.parquet(ban_table)
+    stream = spark.readStream.schema(LOG_SCHEMA).parquet(log_folder)
+    job = ClickJob(spark, "unused", ban_table, str(tmp_path / "work"), log_stream=stream)
+    job.run_available()
+    expected = _batch_expectations(spark, log_folder, spark.createDataFrame([], BAN_TABLE_SCHEMA))
+    assert canonical(job.accepted_clicks().collect()) == canonical(expected["accepted"].collect())
+    assert job.rejected_messages().count() == 1
