@@ -60,6 +60,7 @@ def test_tag_job_runs_sql_file_with_tag_functions(spark, tmp_path):
     (sql_dir / "mobile.sql").write_text(
         "SELECT member_id, if_null(mobile) AS mobile_valid FROM profile_for_tags"
     )
+    # Contact values made up for the test, one per validity case.
     spark.createDataFrame(
         [(5, None), (6, ""), (7, "null"), (8, "NULL"), (9, " "), (10, "138")], "member_id bigint, mobile string"
     ).createOrReplaceTempView("profile_for_tags")
