@@ -19,6 +19,10 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Shuffles after pre-aggregation are small in bytes but heavy in work per
+    # byte (window expansion, ranking); a lower floor for coalesced partitions
+    # keeps them spread over the cores. Large shuffles are unaffected.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
