@@ -210,33 +210,34 @@ class ClickJob:
         return self.ban_table.read().select("user_id")
 
     def _window_counts(self, batch_panes: DataFrame, batch_id: int) -> DataFrame:
-        """Counts of the ban windows that the batch's panes fall in, over all panes so far."""
+        """Counts of the ban windows that the batch's panes fall in, over all panes so far.
+
+        History is limited to the batch's users and to panes that can share a
+        window with the batch's panes. A window is touched when one of its panes
+        comes from this batch, which a ``max`` of that flag finds inside the
+        same aggregation that counts it, with no join against the touched set.
+        """
         s = self.settings
         length_us = s.ban_window_seconds * MICROS
-        touched = (
-            expand_panes(batch_panes.select("user_id", "pane_start_us"), s.ban_window_seconds, s.ban_slide_seconds)
-            .select("user_id", "window_start_us")
-            .distinct()
-        )
-        bounds = touched.agg(F.min("window_start_us").alias("lo"), F.max("window_start_us").alias("hi")).first()
+        bounds = batch_panes.agg(F.min("pane_start_us").alias("lo"), F.max("pane_start_us").alias("hi")).first()
         if bounds["lo"] is None:
-            return touched.withColumn("clicks", F.lit(0).cast("long")).limit(0)
+            return self.spark.createDataFrame([], "user_id bigint, window_start_us bigint, clicks bigint")
         users = batch_panes.select("user_id").distinct()
         history = (
             self.panes.read(upto=batch_id)
             .where(
-                (F.col("pane_start_us") >= F.lit(bounds["lo"]))
+                (F.col("pane_start_us") > F.lit(bounds["lo"] - length_us))
                 & (F.col("pane_start_us") < F.lit(bounds["hi"] + length_us))
             )
             .join(users, "user_id", "left_semi")
-            .groupBy("user_id", "pane_start_us")
-            .agg(F.sum("n").alias("n"))
+            .select("user_id", "pane_start_us", "n", (F.col(BATCH_COLUMN) == F.lit(batch_id)).alias("_new"))
         )
         spread = expand_panes(history, s.ban_window_seconds, s.ban_slide_seconds)
         return (
-            spread.join(touched, ["user_id", "window_start_us"], "left_semi")
-            .groupBy("user_id", "window_start_us")
-            .agg(F.sum("n").alias("clicks"))
+            spread.groupBy("user_id", "window_start_us")
+            .agg(F.sum("n").alias("clicks"), F.max("_new").alias("_touched"))
+            .where(F.col("_touched"))
+            .drop("_touched")
         )
 
     def _gate(self, batch: DataFrame, batch_id: int) -> None:
