@@ -244,8 +244,7 @@ class ClickJob:
         if self.changes.is_written(batch_id):
             return
         s = self.settings
-        batch = batch.persist()
-        parsed = ops.parse_messages(batch)
+        parsed = ops.parse_messages(batch).persist()
         self.rejects.write(parsed.where(F.col("reason").isNotNull()), batch_id)
         clicks = parsed.where(F.col("reason").isNull()).select(*ops.CLICK_COLUMNS)
 
@@ -324,7 +323,7 @@ class ClickJob:
         per_slide = published.groupBy(pane.alias("pane_start_ms")).agg(F.sum("sign").cast("long").alias("n"))
         self.slides.write(per_slide, batch_id)
         published.unpersist()
-        for cached in (changed, batch_panes, allowed, batch):
+        for cached in (changed, batch_panes, allowed, parsed):
             cached.unpersist()
 
     def _ensure_stores(self) -> None:
