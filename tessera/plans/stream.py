@@ -57,16 +57,7 @@ def click_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     work = new_work_path(spark, "click_stream_source")
     job = ClickJob(spark, data_dir, f"{work}/unused_bans", work, log_files=f"{LOG_TABLE}*.parquet")
-    query = (
-        job.messages()
-        .select(*MESSAGE_KEY, "line")
-        .writeStream.format("parquet")
-        .option("path", f"{work}/messages")
-        .option("checkpointLocation", f"{work}/checkpoints/source")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    job.copy_messages(f"{work}/messages")
     return spark.read.parquet(f"{work}/messages")
 
 

@@ -204,6 +204,23 @@ class ClickJob:
         log = reader.parquet(self.log_path)
         return log.select(*MESSAGE_KEY, "line").dropDuplicates(MESSAGE_KEY)
 
+    def copy_messages(self, sink_path: str, available_now: bool = True) -> StreamingQuery:
+        """Write the distinct messages (partition, offset, line as stored) to a Parquet file sink.
+
+        The file sink and the checkpoint under the work folder make the copy
+        exactly-once: a restarted run resumes after the last committed file,
+        and a re-read message is dropped by the de-duplication state.
+        """
+        writer = (
+            self.messages()
+            .writeStream.format("parquet")
+            .option("path", sink_path)
+        )
+        query = self._start(writer, "messages", available_now)
+        if available_now:
+            query.awaitTermination()
+        return query
+
     # ------------------------------------------------------------------- gate
 
     def _ban_table_users(self) -> DataFrame:

@@ -195,3 +195,20 @@ def test_job_reads_a_supplied_log_stream(spark, tmp_path):
     expected = _batch_expectations(spark, log_folder, spark.createDataFrame([], BAN_TABLE_SCHEMA))
     assert canonical(job.accepted_clicks().collect()) == canonical(expected["accepted"].collect())
     assert job.rejected_messages().count() == 1
+
+
+def test_message_copy_resumes_after_a_stop(spark, tmp_path):
+    log_folder = str(tmp_path / "log")
+    os.makedirs(log_folder)
+    writer = LogWriter(log_folder)
+    # Raw lines made up for the test, including an empty one and a long non-ASCII one.
+    first = writer.write([writer.line(T0, 1), "", "x" * 3000 + " 浙江"])
+    sink = str(tmp_path / "messages")
+    work = str(tmp_path / "work")
+    ClickJob(spark, log_folder, "unused", work, "ad_log_lines-*.parquet").copy_messages(sink)
+    writer.write([writer.line(T0 + 1, 2)], repeat=[first[0], first[2]])
+    ClickJob(spark, log_folder, "unused", work, "ad_log_lines-*.parquet").copy_messages(sink)
+    rows = spark.read.parquet(sink).collect()
+    assert canonical(rows) == canonical(
+        [(0, 0, writer.line(T0, 1)), (0, 1, ""), (0, 2, "x" * 3000 + " 浙江"), (0, 3, writer.line(T0 + 1, 2))]
+    )
