@@ -374,8 +374,7 @@ class ClickJob:
 
     def _publish_windows(self, windows: DataFrame, batch_id: int) -> None:
         s = self.settings
-        updates = windows.select("user_id", F.col("window.end").alias("window_end"), "clicks").persist()
-        self.windows.write(updates, batch_id)
+        self.windows.write(windows.select("user_id", F.col("window.end").alias("window_end"), "clicks"), batch_id)
         # The newest window ends at the first slide boundary after the latest
         # accepted click: after the last slide whose net accepted count is positive.
         slide_ms = s.heavy_slide_seconds * 1000
@@ -386,17 +385,15 @@ class ClickJob:
             .where(F.col("n") > 0)
             .agg(F.max("pane_start_ms").alias("m"))
         )
-        end = last.select(
-            window_stamp(F.timestamp_millis(F.col("m") + F.lit(slide_ms))).alias("stamp")
-        ).first()
-        heavy = self.heavy_users(upto=batch_id)
-        if end is not None and end["stamp"] is not None:
-            heavy = heavy.where(F.col("timestr") == F.lit(end["stamp"]))
+        last_pane = last.first()["m"]
+        if last_pane is None:
+            heavy = self.heavy_users(upto=batch_id).limit(0)
         else:
-            heavy = heavy.limit(0)
+            # Only the newest window's rows are read: the filter on window_end
+            # reaches the Parquet scan, so the growing update history is skipped.
+            heavy = self.heavy_users(upto=batch_id, window_end_ms=last_pane + slide_ms)
         heavy.write.mode("overwrite").parquet(self.latest_heavy_path)
         self.sinks.latest_heavy_users(self.latest_heavy_users(), batch_id)
-        updates.unpersist()
 
     def start_heavy_users(self, available_now: bool) -> StreamingQuery:
         self._ensure_stores()
@@ -460,13 +457,15 @@ class ClickJob:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(self.top_ads_path)
 
-    def heavy_users(self, upto: int | None = None) -> DataFrame:
-        """Every heavy-user row emitted so far, each (user, window) at its latest count."""
-        latest = (
-            self.windows.read(upto=upto)
-            .groupBy("user_id", "window_end")
-            .agg(F.max_by("clicks", BATCH_COLUMN).alias("clicks"))
-        )
+    def heavy_users(self, upto: int | None = None, window_end_ms: int | None = None) -> DataFrame:
+        """Every heavy-user row emitted so far, each (user, window) at its latest count.
+
+        ``window_end_ms`` restricts the result to the window ending then.
+        """
+        updates = self.windows.read(upto=upto)
+        if window_end_ms is not None:
+            updates = updates.where(F.col("window_end") == F.timestamp_millis(F.lit(window_end_ms)))
+        latest = updates.groupBy("user_id", "window_end").agg(F.max_by("clicks", BATCH_COLUMN).alias("clicks"))
         return latest.where(F.col("clicks") > F.lit(self.settings.heavy_threshold)).select(
             "user_id", window_stamp(F.col("window_end")).alias("timestr"), "clicks"
         )
