@@ -321,8 +321,13 @@ class ClickJob:
             # Only a new or earlier ban can withdraw clicks published before; the
             # changelog is read for those users alone, and not at all otherwise.
             moved = changed.select("user_id", "banned_at")
+            # No click before the earliest changed ban can be withdrawn; as a
+            # literal bound this filter reaches the Parquet scan, whose row-group
+            # statistics skip the older part of the changelog.
+            earliest_ms = changed.agg(F.min(F.unix_millis("banned_at")).alias("m")).first()["m"]
             retracted = (
                 self.changes.read(before=batch_id)
+                .where(F.col("ts_ms") >= F.lit(earliest_ms))
                 .join(moved, "user_id")
                 .where(ops.event_time() >= F.col("banned_at"))
                 .groupBy(*ops.CLICK_COLUMNS)
