@@ -72,38 +72,30 @@ def parse_messages(log: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_messages(log: DataFrame, columns: list[str]) -> DataFrame:
-    """Parsed messages, one per ``(kafka_partition, kafka_offset)``, with a ``_valid`` flag.
-
-    The raw lines are shuffled by message key first; de-duplication needs that
-    shuffle anyway, and doing it before the parse spreads the parsing over
-    every task whatever the layout of the stored files. The validity flag is
-    carried through the de-duplicating aggregate, so the filter on it stays
-    after the shuffle instead of being pushed into the scan task. Copies of a
-    message are identical rows, so grouping by all columns keeps one of each.
-    """
-    parsed = parse_messages(log.repartition(*MESSAGE_KEY))
-    flagged = parsed.withColumn("_valid", F.col("reason").isNull())
-    return flagged.groupBy(*columns).agg(F.max("_valid").alias("_valid"))
-
-
 def parse_click_log(log: DataFrame, with_arrival: bool = False) -> DataFrame:
     """Typed clicks, one per message; unparseable messages are left out.
 
     With ``with_arrival`` the message's ``arrival_ts`` is kept as well.
     """
     extra = ["arrival_ts"] if with_arrival else []
-    messages = _distinct_messages(log.select(*MESSAGE_KEY, *extra, "line"), [*CLICK_COLUMNS, *extra])
+    parsed = parse_messages(log.select(*MESSAGE_KEY, *extra, "line"))
     # A valid click always has a user. Saying so here gives every plan over the
     # clicks the same predicate, whichever joins follow, so a report that reads
     # the clicks twice (ban detection and the report itself) shares one scan.
-    return messages.where(F.col("_valid") & F.col("user_id").isNotNull()).drop("_valid")
+    valid = F.col("reason").isNull() & F.col("user_id").isNotNull()
+    clicks = parsed.where(valid).select(*CLICK_COLUMNS, *extra)
+    # Copies of a message are identical rows, so distinct rows are distinct
+    # messages. The hash aggregate collapses copies inside each map task before
+    # the shuffle, so even a message copied a great many times sends at most
+    # one row per task to the reducer.
+    return clicks.distinct()
 
 
 def click_log_rejects(log: DataFrame) -> DataFrame:
     """The messages that are not clicks, with the stored line and the reason."""
-    messages = _distinct_messages(log.select(*MESSAGE_KEY, "line"), [*MESSAGE_KEY, "line", "reason"])
-    return messages.where(~F.col("_valid")).drop("_valid")
+    parsed = parse_messages(log.select(*MESSAGE_KEY, "line"))
+    rejects = parsed.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "line", "reason")
+    return rejects.distinct()
 
 
 def blacklist_filter(
