@@ -17,6 +17,10 @@ SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # Number of fields a click needs.
 CLICK_FIELDS = 5
 
+# The shape of a click line: a signed integer, two space-free text fields (may
+# be empty), two signed integers, then a space (the rest ignored) or the end.
+CLICK_SHAPE = r"^[+-]?[0-9]+ [^ ]* [^ ]* [+-]?[0-9]+ [+-]?[0-9]+(?: |\z)"
+
 
 def line_fields(line: Column) -> Column:
     """Split at every single space, keeping at most the five fields plus the rest.
@@ -32,6 +36,15 @@ def field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
+def has_click_shape(line: Column) -> Column:
+    """True when the line has the click shape; NULL for a NULL line.
+
+    One regular expression over the raw line, so the common case needs no
+    split; only the 64-bit range of the three numbers is left to check.
+    """
+    return line.rlike(CLICK_SHAPE)
+
+
 def signed_long(text: Column) -> Column:
     """The text as BIGINT when it is a sign plus ASCII digits inside 64-bit range."""
     return F.when(text.rlike(SIGNED_DIGITS), text.try_cast("bigint"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.clicklog import (
     field,
+    has_click_shape,
     line_fields,
     reject_reason,
     signed_long,
@@ -75,15 +76,28 @@ def parse_messages(log: DataFrame) -> DataFrame:
 def parse_click_log(log: DataFrame, with_arrival: bool = False) -> DataFrame:
     """Typed clicks, one per message; unparseable messages are left out.
 
-    With ``with_arrival`` the message's ``arrival_ts`` is kept as well.
+    The same rule as ``parse_messages``, in its cheapest form: one regular
+    expression keeps the lines of click shape (fields 1, 4 and 5 ASCII
+    integers), and a cast then leaves out numbers outside 64-bit range. With
+    ``with_arrival`` the message's ``arrival_ts`` is kept as well.
     """
     extra = ["arrival_ts"] if with_arrival else []
-    parsed = parse_messages(log.select(*MESSAGE_KEY, *extra, "line"))
-    # A valid click always has a user. Saying so here gives every plan over the
-    # clicks the same predicate, whichever joins follow, so a report that reads
-    # the clicks twice (ban detection and the report itself) shares one scan.
-    valid = F.col("reason").isNull() & F.col("user_id").isNotNull()
-    clicks = parsed.where(valid).select(*CLICK_COLUMNS, *extra)
+    fields = line_fields(F.col("line"))
+    shaped = log.select(*MESSAGE_KEY, *extra, "line").where(has_click_shape(F.col("line")))
+    typed = shaped.select(
+        *MESSAGE_KEY,
+        *extra,
+        field(fields, 0).try_cast("bigint").alias("ts_ms"),
+        field(fields, 1).alias("province"),
+        field(fields, 2).alias("city"),
+        field(fields, 3).try_cast("bigint").alias("user_id"),
+        field(fields, 4).try_cast("bigint").alias("ad_id"),
+    )
+    # Every click has a user; saying so gives every plan over the clicks the
+    # same predicate, whichever joins follow, so a report that reads the clicks
+    # twice (ban detection and the report itself) shares one scan.
+    valid = F.col("ts_ms").isNotNull() & F.col("user_id").isNotNull() & F.col("ad_id").isNotNull()
+    clicks = typed.where(valid).select(*CLICK_COLUMNS, *extra)
     # Copies of a message are identical rows, so distinct rows are distinct
     # messages. The hash aggregate collapses copies inside each map task before
     # the shuffle, so even a message copied a great many times sends at most
