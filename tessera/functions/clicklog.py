@@ -10,10 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A signed integer written with ASCII digits only. ``\z`` (not ``$``) so that a
-# trailing carriage return or newline never passes.
-SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
-
 # Number of fields a click needs.
 CLICK_FIELDS = 5
 
@@ -39,23 +35,23 @@ def field(fields: Column, i: int) -> Column:
 def has_click_shape(line: Column) -> Column:
     """True when the line has the click shape; NULL for a NULL line.
 
-    One regular expression over the raw line, so the common case needs no
-    split; only the 64-bit range of the three numbers is left to check.
+    One regular expression over the raw line replaces a check per field;
+    only the 64-bit range of the three numbers is left to check.
     """
     return line.rlike(CLICK_SHAPE)
 
 
-def signed_long(text: Column) -> Column:
-    """The text as BIGINT when it is a sign plus ASCII digits inside 64-bit range."""
-    return F.when(text.rlike(SIGNED_DIGITS), text.try_cast("bigint"))
-
+def reject_reason(line: Column, fields: Column, valid: Column) -> Column:
+    """Why a message is not a click: 'null', 'too_short', 'bad_number' or NULL.
 
-def reject_reason(line: Column, fields: Column, ts: Column, user: Column, ad: Column) -> Column:
-    """Why a message is not a click: 'null', 'too_short', 'bad_number' or NULL."""
+    ``valid`` is the full click rule; the split is only looked at again for
+    the few lines that fail it.
+    """
     return (
         F.when(line.isNull(), F.lit("null"))
+        .when(valid, F.lit(None).cast("string"))
         .when(F.size(fields) < CLICK_FIELDS, F.lit("too_short"))
-        .when(ts.isNull() | user.isNull() | ad.isNull(), F.lit("bad_number"))
+        .otherwise(F.lit("bad_number"))
     )
 
 

@@ -21,7 +21,6 @@ from tessera.functions.clicklog import (
     has_click_shape,
     line_fields,
     reject_reason,
-    signed_long,
     utc_day_text,
 )
 from tessera.operators.joins import attach_lookup, drop_listed
@@ -54,22 +53,25 @@ TOP_K = 5
 def parse_messages(log: DataFrame) -> DataFrame:
     """Add the parsed click fields and a ``reason`` (NULL for a valid click).
 
-    Works on batch and streaming DataFrames alike; keeps every input column.
+    A line is a click when it has the click shape (one regular expression)
+    and its three numbers fit in 64 bits. Works on batch and streaming
+    DataFrames alike; keeps every input column.
     """
-    parts = line_fields(F.col("line"))
-    with_parts = log.withColumn("_fields", parts)
-    f = F.col("_fields")
-    ts = signed_long(field(f, 0))
-    user = signed_long(field(f, 3))
-    ad = signed_long(field(f, 4))
-    return with_parts.select(
+    line = F.col("line")
+    parts = line_fields(line)
+    shaped = F.coalesce(has_click_shape(line), F.lit(False))
+    ts = F.when(shaped, field(parts, 0).try_cast("bigint"))
+    user = F.when(shaped, field(parts, 3).try_cast("bigint"))
+    ad = F.when(shaped, field(parts, 4).try_cast("bigint"))
+    valid = shaped & ts.isNotNull() & user.isNotNull() & ad.isNotNull()
+    return log.select(
         *log.columns,
         ts.alias("ts_ms"),
-        field(f, 1).alias("province"),
-        field(f, 2).alias("city"),
+        field(parts, 1).alias("province"),
+        field(parts, 2).alias("city"),
         user.alias("user_id"),
         ad.alias("ad_id"),
-        reject_reason(F.col("line"), f, ts, user, ad).alias("reason"),
+        reject_reason(line, parts, valid).alias("reason"),
     )
 
 
