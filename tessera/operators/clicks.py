@@ -369,3 +369,22 @@ def arrival_delay_profile(accepted: DataFrame) -> DataFrame:
             F.max("_delay").try_cast("bigint").alias("max_delay_ms"),
         )
     )
+
+
+def ban_impact(allowed: DataFrame, bans: DataFrame) -> DataFrame:
+    """Per newly banned user: what the ban kept and what it removed.
+
+    ``allowed`` are the clicks left after the stored blacklist and ``bans`` the
+    output of ``detect_offenders``. Returns ``user_id, banned_at,
+    window_clicks`` (the count of the window that banned the user),
+    ``kept_clicks`` (before the ban), ``removed_clicks`` (at or after it) and
+    ``removed_ads`` (distinct ads among the removed clicks). A hot user's clicks
+    are combined map-side before the per-user shuffle.
+    """
+    joined = allowed.join(bans.withColumnRenamed("clicks", "window_clicks"), "user_id")
+    removed = event_time() >= F.col("banned_at")
+    return joined.groupBy("user_id", "banned_at", "window_clicks").agg(
+        F.count_if(~removed).alias("kept_clicks"),
+        F.count_if(removed).alias("removed_clicks"),
+        F.countDistinct(F.when(removed, F.col("ad_id"))).alias("removed_ads"),
+    )

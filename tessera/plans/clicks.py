@@ -155,3 +155,9 @@ def click_filter_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted clicks per date and province by arrival delay bucket."""
     return ops.arrival_delay_profile(_accepted(spark, data_dir, with_arrival=True))
+
+
+def ban_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per newly banned user: ban time, clicks kept before it, clicks and ads removed after it."""
+    allowed = _allowed(spark, data_dir)
+    return ops.ban_impact(allowed, ops.detect_offenders(allowed))

@@ -261,3 +261,16 @@ SELECT strftime(epoch_ms(ts_ms), '%Y-%m-%d') AS date, province, count(*) AS clic
 FROM delayed GROUP BY ALL
 """
 )
+
+# Per newly banned user: the ban, and the clicks it kept and removed.
+BAN_IMPACT_SQL = (
+    _CLICK_STEPS
+    + """
+SELECT a.user_id, epoch_ms(b.banned_ms) AS banned_at, b.clicks AS window_clicks,
+       count_if(a.ts_ms < b.banned_ms) AS kept_clicks,
+       count_if(a.ts_ms >= b.banned_ms) AS removed_clicks,
+       count(DISTINCT CASE WHEN a.ts_ms >= b.banned_ms THEN a.ad_id END) AS removed_ads
+FROM allowed a JOIN bans b USING (user_id)
+GROUP BY a.user_id, b.banned_ms, b.clicks
+"""
+)

@@ -59,3 +59,14 @@ def test_latest_heavy_users_is_the_newest_window(spark, request, folder):
     end = dt.datetime.fromtimestamp((latest_ms // 60_000 + 1) * 60, dt.timezone.utc).strftime("%Y%m%d%H%M%S")
     wanted = sorted(tuple(r) for r in clicks.heavy_users_window(spark, data_dir).where(F.col("timestr") == end).collect())
     assert sorted(tuple(r) for r in clicks.latest_heavy_users(spark, data_dir).collect()) == wanted
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_ban_impact_agrees_with_accepted_clicks_and_outcomes(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    impact = clicks.ban_impact(spark, data_dir)
+    banned = impact.select("user_id")
+    accepted_of_banned = clicks.blacklist_feedback(spark, data_dir).join(banned, "user_id", "left_semi").count()
+    assert _total(impact, "kept_clicks") == accepted_of_banned
+    assert _total(impact, "removed_clicks") == _total(clicks.click_filter_outcomes(spark, data_dir), "new_ban_clicks")
+    assert impact.where(F.col("kept_clicks") < F.col("window_clicks")).count() == 0

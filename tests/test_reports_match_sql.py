@@ -27,6 +27,7 @@ CASES = [
     (clicks.daily_province_clicks, clicks_sql.DAILY_PROVINCE_ACTIVITY_SQL),
     (clicks.click_filter_outcomes, clicks_sql.CLICK_FILTER_OUTCOMES_SQL),
     (clicks.arrival_delay_profile, clicks_sql.ARRIVAL_DELAY_PROFILE_SQL),
+    (clicks.ban_impact, clicks_sql.BAN_IMPACT_SQL),
     (stream.blacklist_sink, clicks_sql.BAN_TABLE_AFTER_APPEND_SQL),
     (stream.click_stream_source, clicks_sql.STORED_MESSAGES_SQL),
     (stream.ad_click_stream_job, clicks_sql.DAILY_CITY_AD_CLICKS_SQL),
