@@ -212,3 +212,34 @@ def test_message_copy_resumes_after_a_stop(spark, tmp_path):
     assert canonical(rows) == canonical(
         [(0, 0, writer.line(T0, 1)), (0, 1, ""), (0, 2, "x" * 3000 + " 浙江"), (0, 3, writer.line(T0 + 1, 2))]
     )
+
+
+def test_sinks_receive_each_trigger_tables(spark, tmp_path):
+    from tessera.streaming.clickjob import ClickJobSinks
+
+    log_folder = str(tmp_path / "log")
+    os.makedirs(log_folder)
+    writer = LogWriter(log_folder)
+    writer.write([writer.line(T0 + k * 1_000, 4, ad=5) for k in range(35)] + [writer.line(T0, 6, ad=2)])
+    writer.write([writer.line(T0 + 40_000, 6, ad=2)])
+    ban_table = str(tmp_path / "bans")
+    spark.createDataFrame([], BAN_TABLE_SCHEMA).write.parquet(ban_table)
+    seen = {"totals": [], "top": [], "heavy": []}
+
+    def record(name):
+        def write(rows, batch_id):
+            seen[name].append((batch_id, canonical(rows.collect())))
+
+        return write
+
+    sinks = ClickJobSinks(totals_snapshot=record("totals"), top_ads=record("top"), latest_heavy_users=record("heavy"))
+    settings = ClickJobSettings(max_files_per_trigger=1)
+    job = ClickJob(spark, log_folder, ban_table, str(tmp_path / "work"), "ad_log_lines-*.parquet", settings, sinks)
+    job.run_available()
+    # Every trigger hands over the complete tables, tagged with its batch id.
+    assert [b for b, _ in seen["totals"]] == sorted(b for b, _ in seen["totals"])
+    assert seen["totals"][-1][1] == canonical(job.running_totals().collect())
+    assert seen["top"][-1][1] == canonical(job.top_ads().collect())
+    assert seen["heavy"][-1][1] == canonical(job.latest_heavy_users().collect())
+    final_clicks = sum(r[4] for r in seen["totals"][-1][1])
+    assert final_clicks == 37
