@@ -243,3 +243,47 @@ def test_sinks_receive_each_trigger_tables(spark, tmp_path):
     assert seen["heavy"][-1][1] == canonical(job.latest_heavy_users().collect())
     final_clicks = sum(r[4] for r in seen["totals"][-1][1])
     assert final_clicks == 37
+
+
+def test_random_arrival_orders_match_the_batch_rules(spark, tmp_path):
+    import random
+
+    rng = random.Random(20240328)
+    # Clicks made up for the test: five users, some with bursts above the ban
+    # limit at random times, some clicking at a steady pace, a few re-sent copies.
+    clicks = []
+    for user in range(1, 6):
+        for _ in range(rng.randint(0, 2)):
+            start = T0 + rng.randrange(0, 3_600_000)
+            clicks += [(start + k * rng.randint(50, 400), user) for k in range(rng.randint(60, 160))]
+        clicks += [(T0 + rng.randrange(0, 7_200_000), user) for _ in range(rng.randint(5, 40))]
+    rng.shuffle(clicks)
+    log_folder = str(tmp_path / "log")
+    os.makedirs(log_folder)
+    writer = LogWriter(log_folder)
+    chunks = [clicks[k::4] for k in range(4)]
+    written = []
+    for chunk in chunks[:3]:
+        repeat = rng.sample(written, min(3, len(written)))
+        written += writer.write([writer.line(ts, user, ad=ts % 7) for ts, user in chunk], repeat=repeat)
+    ban_table = str(tmp_path / "bans")
+    spark.createDataFrame([(5, None)], BAN_TABLE_SCHEMA).write.parquet(ban_table)
+    settings = ClickJobSettings(max_files_per_trigger=1)
+    work = str(tmp_path / "work")
+    ClickJob(spark, log_folder, ban_table, work, "ad_log_lines-*.parquet", settings).run_available()
+    writer.write([writer.line(ts, user, ad=ts % 7) for ts, user in chunks[3]], repeat=written[:2])
+    job = ClickJob(spark, log_folder, ban_table, work, "ad_log_lines-*.parquet", settings)
+    job.run_available()
+
+    expected = _batch_expectations(spark, log_folder, spark.createDataFrame([(5, None)], BAN_TABLE_SCHEMA))
+    assert canonical(job.accepted_clicks().collect()) == canonical(expected["accepted"].collect())
+    assert canonical(job.running_totals().collect()) == canonical(expected["totals"].collect())
+    assert canonical(job.heavy_users().collect()) == canonical(expected["heavy"].collect())
+    assert canonical(job.current_bans().select("user_id", "banned_at").collect()) == canonical(
+        expected["bans"].select("user_id", "banned_at").collect()
+    )
+    banned = {r.user_id for r in expected["bans"].collect()}
+    assert banned, "the made-up clicks include at least one ban"
+    assert job.changes.read().where("sign = -1").count() > 0, "the arrival order forces retractions"
+    table_users = [r.user_id for r in job.bans().collect()]
+    assert sorted(table_users) == sorted([5] + list(banned))
