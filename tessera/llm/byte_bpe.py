@@ -131,8 +131,12 @@ def _encoder(ranks_file: str) -> WordIds:
 
 
 @lru_cache(maxsize=2)
-def _token_bytes(ranks_file: str) -> dict[int, bytes]:
-    return {rank: token for token, rank in read_ranks(ranks_file).items()}
+def _token_bytes(ranks_file: str) -> list[bytes | None]:
+    ranks = read_ranks(ranks_file)
+    tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
 
 
 def encode(text: str | Column, ranks_file: str) -> Column:
@@ -154,8 +158,10 @@ def decode(ids: str | Column, ranks_file: str) -> Column:
     @F.arrow_udf("binary")
     def text_bytes(lists: pa.Array) -> pa.Array:
         token = _token_bytes(ranks_file).__getitem__
+        ids, starts = lists.values.to_numpy(), lists.offsets.to_pylist()
+        rows = zip(starts, starts[1:], lists.is_valid().to_pylist(), strict=False)
         return pa.array(
-            [None if ids is None else b"".join(map(token, ids)) for ids in lists.to_pylist()],
+            [b"".join(map(token, ids[start:end].tolist())) if valid else None for start, end, valid in rows],
             type=pa.binary(),
         )
 
