@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components, settled
-from tessera.llm.vectors import block_rows, bounded_sample, field, usable_vectors
+from tessera.llm.vectors import block_rows, bounded_sample, field, matrix, unit_rows, usable_vectors
 
 AXES = 6
 BLOCK = 1024  # vectors per block
@@ -36,14 +36,13 @@ def principal_axes(sample: np.ndarray, axes: int) -> np.ndarray:
 
 
 def grid_sorted(vectors: DataFrame, epsilon: float, sampled: int) -> DataFrame:
-    """Add ``along`` (coordinates on the principal axes) and ``block``, numbered in grid order."""
+    """Add ``along`` (coordinates of the unit vector on the principal axes) and ``block``, numbered in grid order."""
     sample = bounded_sample(vectors, sampled)
-    axes = principal_axes(sample, AXES) if len(sample) else np.zeros((1, AXES))
+    axes = principal_axes(unit_rows(sample), AXES) if len(sample) else np.zeros((1, AXES))
 
     @F.arrow_udf("array<double>")
     def coordinates(column: pa.Array) -> pa.Array:
-        matrix = column.flatten().to_numpy().reshape(len(column), -1)
-        along = (matrix @ axes).ravel()
+        along = (unit_rows(matrix(column)) @ axes).ravel()
         return pa.ListArray.from_arrays(pa.array(np.arange(0, len(along) + 1, AXES, dtype="int32")), pa.array(along))
 
     cells = [F.floor(F.col("along")[axis] / epsilon) for axis in range(AXES)]
@@ -96,7 +95,7 @@ def link_blocks(left: pa.Scalar, right: pa.Scalar, same: bool, least: float) ->
     """Per vector with a link between two blocks: vec_id, links, and the least vec_id it reaches here."""
     ids = [field(rows, "vec_id") for rows in (left, right)]
     copies = [field(rows, "copies") for rows in (left, right)]
-    cosine = field(left, "vector") @ field(right, "vector").T
+    cosine = unit_rows(field(left, "vector")) @ unit_rows(field(right, "vector")).T
     if same:
         np.fill_diagonal(cosine, -1)
     at = np.nonzero(cosine >= least)
@@ -126,10 +125,7 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9, sampled: i
     """
     epsilon = float(np.sqrt(2 - 2 * least))
     usable = usable_vectors(embeddings)
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    unit = F.transform("vector", lambda x: x / F.col("norm"))
-    groups = usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    distinct = settled(groups.withColumn("original", F.col("vector")).withColumn("norm", norm).withColumn("vector", unit))
+    distinct = settled(usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
     blocks = settled(
         grid_sorted(distinct.select("vec_id", "copies", "vector"), epsilon, sampled)
         .groupBy("block")
@@ -160,13 +156,13 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9, sampled: i
         distinct.join(counts, "vec_id", "left")
         .join(components, F.col("vec_id") == F.col("node"), "left")
         .select(
-            F.col("original").alias("vector"),
+            "vector",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component", "vec_id").alias("component_id"),
         )
     )
     return (
-        embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+        embeddings.select("vec_id", F.col("embedding").alias("vector"))
         .join(named, "vector", "left")
         .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
         .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

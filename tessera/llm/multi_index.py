@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import settled
-from tessera.llm.vectors import block_rows, bounded_sample, field, usable_vectors
+from tessera.llm.vectors import block_rows, bounded_sample, field, matrix, usable_vectors
 
 CELL_ROWS = 2048  # larger cells are compared in blocks of about this many vectors
 QUERY_ROWS = 1024
@@ -128,8 +128,7 @@ def nearest_vectors(
 
     @F.arrow_udf("int")
     def cell_of(column: pa.Array) -> pa.Array:
-        matrix = column.flatten().to_numpy().reshape(len(column), -1)
-        return pa.array(index.cells(matrix), type=pa.int32())
+        return pa.array(index.cells(matrix(column)), type=pa.int32())
 
     place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     smallest = usable.withColumn("place", place).where(F.col("place") <= nearest + 1)
@@ -140,8 +139,7 @@ def nearest_vectors(
 
     @F.arrow_udf("array<int>")
     def cells_to_visit(column: pa.Array) -> pa.Array:
-        matrix = column.flatten().to_numpy().reshape(len(column), -1)
-        distances = zip(*index.distances(matrix), strict=True)
+        distances = zip(*index.distances(matrix(column)), strict=True)
         return pa.array([index.walk(first, second, sizes, wanted) for first, second in distances], pa.list_(pa.int32()))
 
     asking = usable.where(queries).select(F.col("vec_id").alias("query_id"), "vector")
@@ -169,7 +167,8 @@ def nearest_vectors(
                 found = nearest_in_block(*pair, nearest + 1)
                 yield pa.RecordBatch.from_arrays([pa.array(values) for values in found], ["asked", "found", "score"])
 
-    near = query_blocks.join(vector_blocks, "cell").select("queries", "vectors")
+    # Both sides hold vectors and grow with the table, so neither may be broadcast.
+    near = query_blocks.hint("merge").join(vector_blocks, "cell").select("queries", "vectors")
     near = near.mapInArrow(compared, "asked long, found long, score double")
     rank = F.row_number().over(Window.partitionBy("asked").orderBy("score", "found"))
     best = near.withColumn("rank", rank).where(F.col("rank") <= nearest + 1).drop("rank")

@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """vec_id and vector (array of double) of the rows that can be compared.
+    """vec_id and vector (the embedding as it is) of the rows that can be compared.
 
     Left out: vectors that are null or zero, hold a null or a number that is
     not finite, or are not as long as most of the table.
     """
-    vector = F.col("embedding").cast("array<double>")
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     nonzero = F.exists("vector", lambda x: x != 0)
-    usable = embeddings.select("vec_id", vector.alias("vector")).where(F.coalesce(sound & nonzero, F.lit(False)))
+    usable = embeddings.select("vec_id", F.col("embedding").alias("vector")).where(F.coalesce(sound & nonzero, F.lit(False)))
     lengths = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     return usable.where(F.size("vector") == (lengths.length if lengths else 0))
 
@@ -33,9 +32,16 @@ def block_rows(*columns: str | Column) -> Column:
     return F.collect_list(F.struct(*columns))
 
 
+def matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors of equal length as the rows of a matrix of doubles."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1).astype("float64")
+
+
+def unit_rows(points: np.ndarray) -> np.ndarray:
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
 def field(rows: pa.Scalar, name: str) -> np.ndarray:
-    """One field of a block's rows; lists of numbers become the rows of a matrix."""
+    """One field of a block's rows; vectors become a matrix."""
     values = rows.values.field(name)
-    if isinstance(values, pa.ListArray):
-        return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
-    return values.to_numpy(zero_copy_only=False)
+    return matrix(values) if isinstance(values, pa.ListArray) else values.to_numpy(zero_copy_only=False)
