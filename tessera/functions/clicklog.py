@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # Number of fields a click needs.
 CLICK_FIELDS = 5
 
+# A timestamp holds 2**63 microseconds each way; the margin leaves room for windows.
+LATEST_MS = 9_200_000_000_000_000
+
 # The shape of a click line: a signed integer, two space-free text fields (may
 # be empty), two signed integers, then a space (the rest ignored) or the end.
 CLICK_SHAPE = r"^[+-]?[0-9]+ [^ ]* [^ ]* [+-]?[0-9]+ [+-]?[0-9]+(?: |\z)"
@@ -55,9 +58,19 @@ def reject_reason(line: Column, fields: Column, valid: Column) -> Column:
     )
 
 
+def representable_ms(epoch_ms: Column) -> Column:
+    """Epoch milliseconds limited to what a timestamp can hold.
+
+    A log line may carry any 64-bit time, for instance nanoseconds written where
+    milliseconds belong. Such a click counts at the first or last time possible
+    (about 290,000 years from now) instead of ending the job.
+    """
+    return F.greatest(F.least(epoch_ms, F.lit(LATEST_MS)), F.lit(-LATEST_MS))
+
+
 def utc_day(epoch_ms: Column) -> Column:
     """UTC calendar date of an epoch-millisecond value, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(epoch_ms / F.lit(86_400_000)).cast("int"))
+    return F.date_from_unix_date(F.floor(representable_ms(epoch_ms) / F.lit(86_400_000)).cast("int"))
 
 
 def utc_day_text(epoch_ms: Column) -> Column:

@@ -8,7 +8,7 @@ The flow of the click reports is
 
 Every step is a DataFrame expression; the only shuffles are the message
 de-duplication (keyed by offset), the pane and window aggregations, and
-the joins to per-user lookups, which are size-checked before broadcast.
+the joins to per-user lookups.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ from tessera.functions.clicklog import (
     has_click_shape,
     line_fields,
     reject_reason,
+    representable_ms,
     utc_day_text,
 )
 from tessera.operators.joins import attach_lookup, drop_listed
-from tessera.operators.windows import sliding_counts, window_stamp
+from tessera.operators.windows import MICROS, pane_counts, sliding_counts, window_stamp
 from tessera.sources.clicklog import MESSAGE_KEY
 
 CLICK_COLUMNS = [
@@ -115,15 +116,15 @@ def click_log_rejects(log: DataFrame) -> DataFrame:
 
 
 def blacklist_filter(
-    clicks: DataFrame, stored_bans: DataFrame, max_broadcast_rows: int | None = None
+    clicks: DataFrame, stored_bans: DataFrame
 ) -> DataFrame:
     """Clicks of users not present in the stored ban table (presence only)."""
-    return drop_listed(clicks, stored_bans, "user_id", max_broadcast_rows)
+    return drop_listed(clicks, stored_bans, "user_id")
 
 
 def event_time(ts_ms: str = "ts_ms") -> Column:
     """The click's own time as a timestamp."""
-    return F.timestamp_millis(F.col(ts_ms))
+    return F.timestamp_millis(representable_ms(F.col(ts_ms)))
 
 
 def user_window_counts(
@@ -151,38 +152,39 @@ def detect_offenders(
     that window's count. A user's clicks before ``banned_at`` are never
     filtered, so the raw clicks decide the ban without any recursion.
     """
-    windows = user_window_counts(clicks, time, length_seconds, slide_seconds)
+    if length_seconds % slide_seconds:
+        raise ValueError("the ban window must be a whole number of slides")
+    panes = pane_counts(clicks, ["user_id"], event_time() if time is None else time, slide_seconds)
+    # The count of a window grows only where a pane enters it at its end, so the
+    # earliest window over the limit ends with one of the user's own panes.
+    window = (
+        Window.partitionBy("user_id")
+        .orderBy("pane_start_us")
+        .rangeBetween((slide_seconds - length_seconds) * MICROS, Window.currentRow)
+    )
     first = (
-        windows.where(F.col("clicks") > F.lit(threshold))
+        panes.withColumn("clicks", F.sum("n").over(window))
+        .where(F.col("clicks") > F.lit(threshold))
         .groupBy("user_id")
-        .agg(F.min(F.struct("window_end", "clicks")).alias("first"))
+        .agg(F.min(F.struct("pane_start_us", "clicks")).alias("first"))
     )
     return first.select(
         "user_id",
-        F.col("first.window_end").alias("banned_at"),
+        F.timestamp_micros(F.col("first.pane_start_us") + F.lit(slide_seconds * MICROS)).alias("banned_at"),
         F.col("first.clicks").alias("clicks"),
     )
 
 
 def apply_bans(
-    clicks: DataFrame, bans: DataFrame, max_broadcast_rows: int | None = None
+    clicks: DataFrame, bans: DataFrame
 ) -> DataFrame:
     """Clicks that happened strictly before their user's ban (all, if never banned)."""
     lookup = bans.select("user_id", "banned_at")
-    joined = attach_lookup(clicks, lookup, "user_id", max_broadcast_rows)
+    joined = attach_lookup(clicks, lookup, "user_id")
     kept = joined.where(F.col("banned_at").isNull() | (event_time() < F.col("banned_at")))
     return kept.select(*clicks.columns)
 
 
-def accepted_clicks(
-    clicks: DataFrame, stored_bans: DataFrame, max_broadcast_rows: int | None = None
-) -> DataFrame:
-    """Clicks that reach the reports: stored bans dropped, then new bans applied."""
-    allowed = blacklist_filter(clicks, stored_bans, max_broadcast_rows)
-    bans = detect_offenders(allowed)
-    return apply_bans(allowed, bans, max_broadcast_rows)
-
-
 def daily_city_ad_clicks(accepted: DataFrame) -> DataFrame:
     """Clicks per UTC event date, province, city and ad."""
     return accepted.groupBy(
@@ -243,7 +245,7 @@ def latest_window_heavy_users(
     """
     slide_ms = slide_seconds * 1000
     newest_end = accepted.agg(
-        ((F.floor(F.max("ts_ms") / F.lit(slide_ms)) + 1) * F.lit(slide_ms)).alias("end_ms")
+        ((F.floor(representable_ms(F.max("ts_ms")) / F.lit(slide_ms)) + 1) * F.lit(slide_ms)).alias("end_ms")
     )
     end_ms = newest_end.first()["end_ms"]
     if end_ms is None:

@@ -1,16 +1,10 @@
 """Joins against lookup tables (ban lists, per-user ban times).
 
-By default the join strategy is left to adaptive execution: a lookup side is
-broadcast only when its measured size, after its stage has run, is under
+The join strategy is left to adaptive execution: a lookup side is broadcast
+only when its measured size, after its stage has run, is under
 ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise the join stays a
 shuffle join, where adaptive execution splits a hot key's partition (skew
-join) so a single heavy user cannot stall one task. Deciding at run time
-costs nothing extra, whereas counting a derived side up front would run its
-whole plan twice.
-
-Callers whose lookup is already materialized (a cached micro-batch table) can
-pass ``max_broadcast_rows``: the side is then broadcast after a bounded count
-proves it has at most that many rows.
+join) so a single heavy user cannot stall one task.
 """
 
 from __future__ import annotations
@@ -18,39 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side broadcast to every task. Ten million 16-byte keys is
-# about 160 MB of hash table, comfortably below executor memory.
-MAX_BROADCAST_ROWS = 10_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its size is proven small, else unchanged."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def _sized(df: DataFrame, max_broadcast_rows: int | None) -> DataFrame:
-    return df if max_broadcast_rows is None else sized_broadcast(df, max_broadcast_rows)
-
 
-def drop_listed(
-    rows: DataFrame, listed: DataFrame, key: str, max_broadcast_rows: int | None = None
-) -> DataFrame:
+def drop_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """Rows whose ``key`` is absent from ``listed`` (a left anti join).
 
     Only presence matters: repeated or null-valued lookup rows change nothing.
     """
     keys = listed.select(key).where(F.col(key).isNotNull()).distinct()
-    kept = rows.join(_sized(keys, max_broadcast_rows), key, "left_anti")
-    return kept.select(*rows.columns)
+    return rows.join(keys, key, "left_anti").select(*rows.columns)
 
 
-def attach_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, max_broadcast_rows: int | None = None
-) -> DataFrame:
+def attach_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left join ``lookup`` (one row per key) onto ``rows``."""
-    return rows.join(_sized(lookup, max_broadcast_rows), key, "left")
+    return rows.join(lookup, key, "left")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.clicklog import utc_day
+from tessera.functions.clicklog import representable_ms, utc_day
 from tessera.functions.dates import as_date, strict_timestamp
 
 SECOND_KEY = "yyyy-MM-dd HH:mm:ss"
@@ -25,7 +25,7 @@ TIME_PARTS = ["year", "month", "day", "hour", "minute", "second", "millisecond"]
 
 def time_key(epoch_ms: str, pattern: str):
     """Epoch milliseconds written with a datetime pattern (UTC session)."""
-    return F.date_format(F.timestamp_millis(F.col(epoch_ms)), pattern)
+    return F.date_format(F.timestamp_millis(representable_ms(F.col(epoch_ms))), pattern)
 
 
 def time_key_rollup(clicks: DataFrame, pattern: str = SECOND_KEY, key_name: str = "time_key") -> DataFrame:
@@ -56,7 +56,7 @@ def time_part_profile(clicks: DataFrame) -> DataFrame:
     partial aggregate right after the unpivot collapses them map-side, so the
     shuffle carries at most a few hundred distinct keys per task.
     """
-    ts = F.timestamp_millis(F.col("ts_ms"))
+    ts = F.timestamp_millis(representable_ms(F.col("ts_ms")))
     parts = clicks.select(
         F.year(ts).alias("year"),
         F.month(ts).alias("month"),

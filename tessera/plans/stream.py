@@ -1,13 +1,10 @@
 """The streaming click job and its tables, run over a folder of tables.
 
-The log table's folder is read as a file stream (only the ``ad_log_lines``
-files), the job's ban table starts as a copy of the stored ``black_users``
+The log table is read as a file stream, the job's ban table starts as a copy of the stored ``black_users``
 table, and every side table lives in a fresh folder under the checkpoint
 folder. Each function runs the job until the log present now is consumed
-(``availableNow``) and returns one of its tables.
-
-A finished run is remembered per session and data folder, so asking for
-several of its tables runs the job once.
+(``availableNow``) and returns one of its tables. To get several tables from
+one run, call ``click_job`` and ask it for them.
 """
 
 from __future__ import annotations
@@ -25,7 +22,10 @@ from tessera.streaming.clickjob import ClickJob, ClickJobSettings
 LOG_TABLE = "ad_log_lines"
 BAN_TABLE = "black_users"
 
-_finished: dict[tuple[int, str], ClickJob] = {}
+
+def log_glob(data_dir: str) -> str:
+    """The log table as a glob, which a file stream can read as one file or a folder of them."""
+    return f"{data_dir}/{LOG_TABLE}.parque[t]"
 
 
 def copy_ban_table(spark: SparkSession, data_dir: str, path: str) -> str:
@@ -40,15 +40,10 @@ def copy_ban_table(spark: SparkSession, data_dir: str, path: str) -> str:
 def click_job(spark: SparkSession, data_dir: str, settings: ClickJobSettings | None = None) -> ClickJob:
     """The click job over ``data_dir``'s log, run until the present log is consumed."""
     use_utc(spark)
-    key = (id(spark), data_dir.rstrip("/"))
-    if settings is None and key in _finished:
-        return _finished[key]
     work = new_work_path(spark, "click_job")
     ban_table = copy_ban_table(spark, data_dir, f"{work}/ban_table")
-    job = ClickJob(spark, data_dir, ban_table, work, log_files=f"{LOG_TABLE}*.parquet", settings=settings)
+    job = ClickJob(spark, log_glob(data_dir), ban_table, work, settings=settings)
     job.run_available()
-    if settings is None:
-        _finished[key] = job
     return job
 
 
@@ -56,7 +51,7 @@ def click_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log read as a stream into a file sink: one row per message, line as stored."""
     use_utc(spark)
     work = new_work_path(spark, "click_stream_source")
-    job = ClickJob(spark, data_dir, f"{work}/unused_bans", work, log_files=f"{LOG_TABLE}*.parquet")
+    job = ClickJob(spark, log_glob(data_dir), f"{work}/unused_bans", work)
     job.copy_messages(f"{work}/messages")
     return spark.read.parquet(f"{work}/messages")
 

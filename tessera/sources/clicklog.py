@@ -32,18 +32,6 @@ def read_log(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "ad_log_lines", *columns)
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The click log as a stream of Parquet files, from the earliest file on.
-
-    The file source remembers which files it has consumed in the query's
-    checkpoint, so a restarted query resumes where it stopped.
-    """
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """The click topic read from Kafka, from the earliest offset when none is stored.
 
@@ -65,14 +53,3 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str)
         F.lit(None).cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("line"),
     )
-
-
-def distinct_messages(log: DataFrame) -> DataFrame:
-    """One row per message: copies sharing partition and offset collapse.
-
-    Copies are identical rows, so ``distinct`` keeps one of each (as a hash
-    aggregate that combines copies before the shuffle). The shuffle is keyed
-    by the whole row, led by the offset, so it spreads evenly whatever the
-    users or ads do.
-    """
-    return log.distinct()

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
+# A file stream skips files that are much older than the newest it has seen,
+# unless it is told that files of any age count.
+ANY_AGE = "36500d"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -80,4 +83,4 @@ class BatchStore:
 
     def stream(self) -> DataFrame:
         """The store as a file stream: each batch partition is read once, when it appears."""
-        return self.spark.readStream.schema(self.read_schema).parquet(self.path)
+        return self.spark.readStream.schema(self.read_schema).option("maxFileAge", ANY_AGE).parquet(self.path)

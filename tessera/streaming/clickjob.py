@@ -50,14 +50,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.functions.clicklog import utc_day_text
+from tessera.functions.clicklog import representable_ms, utc_day_text
 from tessera.operators import clicks as ops
 from tessera.operators.joins import drop_listed
 from tessera.operators.windows import MICROS, expand_panes, pane_counts, window_stamp
 from tessera.session import checkpoint_root, use_utc
 from tessera.sources.bans import BAN_TABLE_SCHEMA, BanTable, append_new_bans, as_ban_table
 from tessera.sources.clicklog import LOG_SCHEMA, MESSAGE_KEY
-from tessera.sources.store import BATCH_COLUMN, BatchStore, path_exists
+from tessera.sources.store import ANY_AGE, BATCH_COLUMN, BatchStore, path_exists
 
 CLICK_FIELDS = [
     T.StructField("kafka_partition", T.IntegerType()),
@@ -146,8 +146,8 @@ class ClickJobSinks:
 class ClickJob:
     """The streaming click job over one log folder, ban table and work folder.
 
-    ``log_path`` is the folder the log files land in (``log_files`` narrows it
-    with a glob on file names); ``log_stream``, a streaming DataFrame with the
+    ``log_path`` is the folder the log files land in, or a glob that names it
+    (``log_files`` narrows it with a glob on file names); ``log_stream``, a streaming DataFrame with the
     log schema such as the Kafka topic, replaces it when given. ``ban_table`` is a Parquet folder path or a
     ``sources.bans`` table holding ``user_id, clicks`` rows; the job reads it
     every micro-batch and appends new bans to it. ``work_dir`` must be on storage every executor and a
@@ -196,7 +196,7 @@ class ClickJob:
         """
         if self.log_stream is not None:
             return self.log_stream.select(*MESSAGE_KEY, "line").dropDuplicates(MESSAGE_KEY)
-        reader = self.spark.readStream.schema(LOG_SCHEMA)
+        reader = self.spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", ANY_AGE)
         if self.log_files:
             reader = reader.option("pathGlobFilter", self.log_files)
         if self.settings.max_files_per_trigger:
@@ -259,6 +259,10 @@ class ClickJob:
 
     def _gate(self, batch: DataFrame, batch_id: int) -> None:
         if self.changes.is_written(batch_id):
+            # Everything of this batch is written, but the stop came before the
+            # stream noted it. The batch must still be read to its end, or the
+            # de-duplication state of its messages would never be committed.
+            batch.write.format("noop").mode("overwrite").save()
             return
         s = self.settings
         parsed = ops.parse_messages(batch).persist()
@@ -337,13 +341,14 @@ class ClickJob:
             )
             published = accepted.unionByName(retracted)
         published = published.persist()
-        self.changes.write(published, batch_id)
         # Net accepted clicks per heavy-user slide: a table with one row per slide,
         # from which the newest window follows exactly, retractions included.
         slide_ms = s.heavy_slide_seconds * 1000
-        pane = (F.floor(F.col("ts_ms") / F.lit(slide_ms)) * F.lit(slide_ms)).cast("long")
+        pane = (F.floor(representable_ms(F.col("ts_ms")) / F.lit(slide_ms)) * F.lit(slide_ms)).cast("long")
         per_slide = published.groupBy(pane.alias("pane_start_ms")).agg(F.sum("sign").cast("long").alias("n"))
         self.slides.write(per_slide, batch_id)
+        # The changelog marks the batch as finished, so it comes last.
+        self.changes.write(published, batch_id)
         published.unpersist()
         for cached in (changed, batch_panes, allowed, parsed):
             cached.unpersist()

@@ -22,6 +22,8 @@ import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from tessera.operators import clicks as ops
 from tessera.sources.bans import BAN_TABLE_SCHEMA, ParquetBanTable, append_new_bans
@@ -287,3 +289,34 @@ def test_random_arrival_orders_match_the_batch_rules(spark, tmp_path):
     assert job.changes.read().where("sign = -1").count() > 0, "the arrival order forces retractions"
     table_users = [r.user_id for r in job.bans().collect()]
     assert sorted(table_users) == sorted([5] + list(banned))
+
+
+@pytest.mark.parametrize("store", ["panes", "slides", "changes"])
+def test_job_restarts_after_a_stop_behind_a_store_write(spark, tmp_path, store):
+    """The streaming query itself is stopped by an error right after the write, then started anew."""
+    log_folder = str(tmp_path / "log")
+    os.makedirs(log_folder)
+    writer = LogWriter(log_folder)
+    writer.write([writer.line(T0 + k * 100, 1) for k in range(101)] + [writer.line(T0 + 40_000, 1)])
+    ban_table = str(tmp_path / "bans")
+    stored = spark.createDataFrame([], BAN_TABLE_SCHEMA)
+    stored.write.parquet(ban_table)
+    stopped = ClickJob(spark, log_folder, ban_table, str(tmp_path / "work"))
+    write = getattr(stopped, store).write
+
+    def write_then_stop(rows, batch_id):
+        write(rows, batch_id)
+        raise RuntimeError("stopped for the test")
+
+    getattr(stopped, store).write = write_then_stop
+    with pytest.raises(StreamingQueryException):
+        stopped.run_available()
+    writer.write([writer.line(T1 + k, 4) for k in range(35)])
+    job = ClickJob(spark, log_folder, ban_table, str(tmp_path / "work"))
+    job.run_available()
+    expected = _batch_expectations(spark, log_folder, stored)
+    assert canonical(job.accepted_clicks().collect()) == canonical(expected["accepted"].collect())
+    assert canonical(job.running_totals().collect()) == canonical(expected["totals"].collect())
+    assert canonical(job.heavy_users().collect()) == canonical(expected["heavy"].collect())
+    assert len(job.latest_heavy_users().collect()) == 1
+    assert canonical(job.bans().collect()) == [(1, 101)]
