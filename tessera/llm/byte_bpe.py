@@ -149,7 +149,8 @@ def encode(text: str | Column, ranks_file: str) -> Column:
     def token_ids(texts: pa.Array) -> pa.Array:
         return id_lists(_encoder(ranks_file), texts)
 
-    return token_ids(text)
+    # Spark repeats deterministic functions wherever their result is used.
+    return token_ids.asNondeterministic()(text)
 
 
 def decode(ids: str | Column, ranks_file: str) -> Column:

@@ -206,4 +206,5 @@ def identify(text: str | Column, samples: tuple[tuple[str, str], ...]) -> Column
         settle(places, group)
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return best_language(text)
+    # Spark repeats deterministic functions wherever their result is used.
+    return best_language.asNondeterministic()(text)

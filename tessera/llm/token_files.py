@@ -63,7 +63,8 @@ def encode(text: str | Column, tokenizer_file: str, end_id: int) -> Column:
     def token_ids(texts: pa.Array) -> pa.Array:
         return id_lists(_encoder(tokenizer_file), texts, np.uint32(end_id).tobytes())
 
-    return token_ids(text)
+    # Spark repeats deterministic functions wherever their result is used.
+    return token_ids.asNondeterministic()(text)
 
 
 @F.arrow_udf(LongType())

@@ -33,7 +33,7 @@ class WordIds(dict):
     encoded anew each time at little cost.
     """
 
-    def __init__(self, encode: Callable[[str], Iterable[int]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[str], Iterable[int]], limit: int = 250_000):
         super().__init__()
         self.encode = encode
         self.limit = limit
