@@ -1,18 +1,18 @@
 """Byte-level BPE encoding with a rank queue, and decoding.
 
-The merges of one split-pattern match are found with a queue that files the
-position of every mergeable pair under the pair's merge rank. A two-level
-bitmap marks the ranks in use, so find-first-set gives the next merge. Each
-merge costs the same however long the match is, which keeps unbroken runs of
-many thousand characters (base64, DNA, text without spaces) linear.
+Merges are found with a queue that files the positions of all mergeable pairs
+under the pair's merge rank. A two-level bitmap marks the ranks in use, so
+find-first-set gives the next rank, and all its pairs are joined at once. Many
+words are merged side by side, and an unbroken run of a million characters
+(base64, DNA, text without spaces) costs no more per character than a word.
 """
 
 from __future__ import annotations
 
 import base64
 from functools import lru_cache
-from heapq import heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
@@ -20,94 +20,127 @@ from pyspark.sql import functions as F
 
 from tessera.llm.words import SPLIT_PATTERN, WordIds, id_lists
 
-BITS = [1 << place for place in range(256)]
+NONE = -1
 
 
 class RankQueue:
-    """Merges the pairs of a text piece in the order of their ranks.
+    """Merges the pairs of many text pieces in the order of their ranks.
 
-    Buckets hold the positions of the pairs of each merge rank: None, one
-    position, or a heap of them. ``blocks`` is a bitmap of the ranks in use, in
-    blocks of 256, and a second bitmap marks the blocks that hold any, so
-    find-first-set on the two gives the next merge. Both are empty again after
-    each piece.
+    ``buckets`` holds the positions of the pairs of each merge rank. ``blocks``
+    is a bitmap of the ranks in use, in blocks of 256, and ``used`` marks the
+    blocks that hold any. All are empty again after each call of ``merge``.
     """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks = ranks
-        self.buckets: list[int | list[int] | None] = [None] * (max(ranks.values()) + 1)
-        self.blocks = [0] * (len(self.buckets) // 256 + 1)
-
-    def merge(self, piece: bytes) -> list[int]:
-        """Ids of one split-pattern match: join the lowest-ranked pair until none is left.
-
-        A part is known by the position of its first byte, and ``pair_rank``
-        holds the rank of a part joined with the next one. A queue entry that
-        no longer agrees with it is stale and skipped. The steps of the queue
-        are written out in place, as calls would take most of the time.
+        size = max(ranks.values()) + 1
+        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], dtype="int32")
+        pairs = [
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        ]
+        self.pairs, pair_ranks = np.array(sorted(pairs), dtype="int64").reshape(-1, 2).T.copy()
+        self.pair_ranks = pair_ranks.astype("int32")
+        # The lowest rank that a pair with this token in it can have.
+        lowest = np.full(size, size)
+        np.minimum.at(lowest, self.pairs >> 32, self.pair_ranks)
+        np.minimum.at(lowest, self.pairs & 0xFFFFFFFF, self.pair_ranks)
+        self.settles = (lowest > np.arange(size)).tolist()
+        self.buckets: list[list[np.ndarray]] = [[] for _ in range(size)]
+        self.blocks = [0] * (size // 256 + 1)
+        self.used = 0
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Merge rank of each pair of tokens, or ``NONE``."""
+        wanted = left.astype("int64") << 32 | right
+        place = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[place] == wanted, self.pair_ranks[place], np.int32(NONE))
+
+    def _file(self, positions: np.ndarray, ranks: np.ndarray) -> None:
+        """Put positions into the buckets of their ranks."""
+        order = np.argsort(ranks, kind="stable")
+        positions, ranks = positions[order], ranks[order]
+        starts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(ranks)]
+        for at, rank in enumerate(ranks[starts[:-1]].tolist()):
+            self.buckets[rank].append(positions[starts[at] : starts[at + 1]])
+            self.blocks[rank >> 8] |= 1 << (rank & 255)
+            self.used |= 1 << (rank >> 8)
+
+    def _next(self) -> tuple[int, np.ndarray]:
+        """Take the lowest rank in use and its positions, in text order, out of the queue."""
+        block = (self.used & -self.used).bit_length() - 1
+        bitmap = self.blocks[block]
+        rank = (block << 8) + (bitmap & -bitmap).bit_length() - 1
+        self.blocks[block] = bitmap & (bitmap - 1)
+        if not self.blocks[block]:
+            self.used &= self.used - 1
+        filed, self.buckets[rank] = self.buckets[rank], []
+        return rank, filed[0] if len(filed) == 1 else np.sort(np.concatenate(filed))
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each piece, as little-endian unsigned 32-bit integers.
+
+        In each piece, the leftmost pair of the lowest rank is joined until no
+        pair has a rank. A token is known by the position of its first byte,
+        and ``pair_rank`` holds the rank of a token joined with the next one. A
+        queue entry that no longer agrees with it is stale and skipped.
         """
-        ranks, buckets, blocks = self.ranks, self.buckets, self.blocks
-        rank_of = ranks.get
-        whole = rank_of(piece)
-        if whole is not None:
-            return [whole]
-        size = len(piece)
-        following = list(range(1, size + 2))
-        preceding = list(range(-1, size))
-        pair_rank = [rank_of(piece[at : at + 2]) for at in range(size - 1)]
-        pair_rank.append(None)
-        added = [(rank, at) for at, rank in enumerate(pair_rank) if rank is not None]
-        used = 0
+        data = np.frombuffer(b"".join(pieces), dtype="uint8")
+        size = len(data)
+        if not size:
+            return [b""] * len(pieces)
+        # The place after the last byte belongs to no piece and ends both ways.
+        token = np.resize(self.byte_ids[data], size + 1)
+        piece = np.full(size + 1, NONE, dtype="int32")
+        piece[:size] = np.repeat(np.arange(len(pieces), dtype="int32"), [len(part) for part in pieces])
+        following = np.minimum(np.arange(1, size + 2, dtype="int32"), size)
+        preceding = np.arange(-1, size, dtype="int32")
+        pair_rank = np.full(size + 1, NONE, dtype="int32")
+        changed = np.arange(size, dtype="int32")
         while True:
-            for rank, at in added:
-                bucket = buckets[rank]
-                if bucket is None:
-                    buckets[rank] = at
-                    blocks[rank >> 8] |= BITS[rank & 255]
-                    used |= 1 << (rank >> 8)
-                elif type(bucket) is int:
-                    buckets[rank] = [bucket, at] if bucket < at else [at, bucket]
-                else:
-                    heappush(bucket, at)
-            if not used:
+            after = following[changed]
+            found = self._ranks_of(token[changed], token[after])
+            found[piece[changed] != piece[after]] = NONE
+            pair_rank[changed] = found
+            ranked = found != NONE
+            if ranked.any():
+                self._file(changed[ranked], found[ranked])
+            changed = changed[:0]
+            while self.used and not len(changed):
+                rank, at = self._next()
+                at = at[pair_rank[at] == rank]
+                if len(at) > 1:
+                    if self.settles[rank]:
+                        # No join here makes a lower rank, so all can be done but those that overlap the one before.
+                        overlaps = np.append(False, at[1:] == following[at[:-1]])
+                        if overlaps.any():
+                            places = np.arange(len(at))
+                            begun = np.maximum.accumulate(np.where(overlaps, 0, places))
+                            at = at[(places - begun) % 2 == 0]
+                    else:
+                        first = np.append(True, piece[at[1:]] != piece[at[:-1]])
+                        if not first.all():
+                            self._file(at[~first], np.full(len(at) - first.sum(), rank))
+                            at = at[first]
+                changed = at
+            if not len(changed):
                 break
-            block = (used & -used).bit_length() - 1
-            bitmap = blocks[block]
-            rank = (block << 8) + (bitmap & -bitmap).bit_length() - 1
-            at = buckets[rank]
-            if type(at) is not int:
-                bucket = at
-                at = heappop(bucket)
-                if not bucket:
-                    bucket = None
-            else:
-                bucket = None
-            if bucket is None:
-                buckets[rank] = None
-                blocks[block] = bitmap = bitmap & (bitmap - 1)
-                if not bitmap:
-                    used &= used - 1
-            added = []
-            if pair_rank[at] != rank:
-                continue
             joined = following[at]
-            pair_rank[joined] = None
-            end = following[at] = following[joined]
-            preceding[end] = at
-            rank = pair_rank[at] = rank_of(piece[at : following[end]]) if end < size else None
-            if rank is not None:
-                added.append((rank, at))
+            end = following[joined]
+            token[at], pair_rank[joined] = rank, NONE
+            token[joined] = NONE
+            following[at], preceding[end] = end, at
             left = preceding[at]
-            if left >= 0:
-                rank = pair_rank[left] = rank_of(piece[left:end])
-                if rank is not None:
-                    added.append((rank, left))
-        ids, at = [], 0
-        while at < size:
-            end = following[at]
-            ids.append(ranks[piece[at:end]])
-            at = end
-        return ids
+            # A neighbour that was joined just now is in ``at`` already.
+            apart = np.append(True, left[1:] != at[:-1])
+            apart[0] = left[0] >= 0
+            changed = np.concatenate([at, left[apart]])
+        token, piece = token[:size], piece[:size]
+        begins = token != NONE
+        ids = token[begins].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(piece[begins], minlength=len(pieces)))).tolist()
+        return [ids[start:end] for start, end in zip([0, *ends], ends, strict=False)]
 
 
 def read_ranks(ranks_file: str) -> dict[bytes, int]:
@@ -119,13 +152,20 @@ def read_ranks(ranks_file: str) -> dict[bytes, int]:
 @lru_cache(maxsize=2)
 def _encoder(ranks_file: str) -> WordIds:
     ranks, split = read_ranks(ranks_file), regex.compile(SPLIT_PATTERN).findall
-
-    merge = RankQueue(ranks).merge
-
-    def encode(text: str) -> list[int]:
-        if text[1:].isalpha() and text[0] == " ":  # one match of the split pattern
-            return merge(text.encode())
-        return [token for piece in split(text) for token in merge(piece.encode())]
+    queue = RankQueue(ranks)
+
+    def encode(texts: list[str]) -> list[bytes]:
+        cut = [split(text) for text in texts]
+        ids = {piece: b"" for pieces in cut for piece in pieces}
+        unranked = []
+        for piece in ids:
+            rank = ranks.get(piece.encode())
+            if rank is None:
+                unranked.append(piece)
+            else:
+                ids[piece] = rank.to_bytes(4, "little")
+        ids.update(zip(unranked, queue.merge([piece.encode() for piece in unranked]), strict=True))
+        return [b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
 
     return WordIds(encode)
 

@@ -9,6 +9,7 @@ looks for some documents skips almost everything else.
 from __future__ import annotations
 
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -46,11 +47,17 @@ def _encoder(tokenizer_file: str) -> WordIds:
     model = Tokenizer.from_file(tokenizer_file).model
     split, alphabet = regex.compile(SPLIT_PATTERN).findall, byte_alphabet()
 
-    def encode(text: str) -> list[int]:
+    def encode(texts: list[str]) -> list[bytes]:
         return [
-            token.id
-            for piece in split(text)
-            for token in model.tokenize(piece.encode().decode("latin-1").translate(alphabet))
+            array(
+                "I",
+                [
+                    token.id
+                    for piece in split(text)
+                    for token in model.tokenize(piece.encode().decode("latin-1").translate(alphabet))
+                ],
+            ).tobytes()
+            for text in texts
         ]
 
     return WordIds(encode)

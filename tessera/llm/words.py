@@ -23,38 +23,66 @@ SPLIT_PATTERN = (
 # space, so each cut made here is also a boundary there.
 BEFORE_WORD = re.compile(r" (?=\S)")
 LONGEST_KEPT = 40
+# Texts are encoded together until they hold this many characters, or this many in new words.
+CHARS_AT_ONCE = 1 << 23
+NEW_CHARS_AT_ONCE = 1 << 20
 
 
-class WordIds(dict):
-    """Maps a word to the ids of that word with a space before it.
+def words_of(text: str) -> list[str]:
+    """The words of a text, without the space before each.
 
-    Ids are little-endian unsigned 32-bit integers in one bytes object. At most
-    ``limit`` words are kept; as frequent words turn up early, later ones are
-    encoded anew each time at little cost.
+    The first one has none to lose and gets one, which tells it apart.
     """
+    words = BEFORE_WORD.split(text)
+    words[0] = " " + words[0]
+    return words
 
-    def __init__(self, encode: Callable[[str], Iterable[int]], limit: int = 250_000):
-        super().__init__()
+
+class WordIds:
+    """Encodes texts, keeping the ids of the words it has met.
+
+    ``encode`` takes many texts and returns the ids of each, as little-endian
+    unsigned 32-bit integers in one bytes object. At most ``limit`` words are
+    kept; as frequent words turn up early, later ones are encoded anew in each
+    group of texts at little cost.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 250_000):
         self.encode = encode
         self.limit = limit
+        self.ids: dict[str, bytes] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.packed(" " + word)
-        if len(self) < self.limit and len(word) <= LONGEST_KEPT:
-            self[word] = ids
-        return ids
-
-    def packed(self, text: str) -> bytes:
-        return np.asarray(self.encode(text), dtype="<u4").tobytes()
+    def of_texts(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The ids of each text; null counts as empty."""
+        packed: list[bytes] = []
+        group: list[str] = []
+        new: set[str] = set()
+        chars = new_chars = 0
+        for text in texts:
+            group.append(text or "")
+            met = set(words_of(group[-1])).difference(self.ids, new)
+            new |= met
+            chars += len(group[-1])
+            new_chars += sum(map(len, met))
+            if chars >= CHARS_AT_ONCE or new_chars >= NEW_CHARS_AT_ONCE:
+                packed += self._group(group, list(new))
+                group, new = [], set()
+                chars = new_chars = 0
+        return packed + self._group(group, list(new))
 
-    def of_text(self, text: str) -> bytes:
-        first, *rest = BEFORE_WORD.split(text)
-        return self.packed(first) + b"".join(map(self.__getitem__, rest))
+    def _group(self, texts: list[str], new: list[str]) -> list[bytes]:
+        spelled = [word[1:] if word[0] == " " else " " + word for word in new]
+        self.ids.update(zip(new, self.encode(spelled), strict=True))
+        packed = [b"".join(map(self.ids.__getitem__, words_of(text))) for text in texts]
+        for word in new:
+            if len(self.ids) > self.limit or len(word) > LONGEST_KEPT:
+                del self.ids[word]
+        return packed
 
 
 def id_lists(words: WordIds, texts: pa.Array, ending: bytes = b"") -> pa.ListArray:
     """The id list of each text, null counting as empty, each followed by ``ending``."""
-    packed = [(words.of_text(text) if text else b"") + ending for text in texts.to_pylist()]
+    packed = [ids + ending for ids in words.of_texts(text.as_py() for text in texts)]
     starts = np.zeros(len(packed) + 1, dtype="int32")
     np.cumsum([len(ids) // 4 for ids in packed], out=starts[1:])
     values = np.frombuffer(b"".join(packed), dtype="<i4")
