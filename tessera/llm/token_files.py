@@ -29,6 +29,8 @@ ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
+# The library's model is called for words beyond these, which costs far more than their memory.
+WORDS_KEPT = 500_000
 # Written as they are by the byte-level alphabet; the other bytes follow from U+0100 on.
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -60,7 +62,7 @@ def _encoder(tokenizer_file: str) -> WordIds:
             for text in texts
         ]
 
-    return WordIds(encode)
+    return WordIds(encode, limit=WORDS_KEPT)
 
 
 def encode(text: str | Column, tokenizer_file: str, end_id: int) -> Column:
