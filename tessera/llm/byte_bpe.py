@@ -57,6 +57,12 @@ class RankQueue:
         place = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
         return np.where(self.pairs[place] == wanted, self.pair_ranks[place], np.int32(NONE))
 
+    def _lower(self, rank: int, beside: np.ndarray, same_piece: np.ndarray, left: bool) -> np.ndarray:
+        """Whether the token ``rank`` and the one beside it make a pair of a lower rank."""
+        joined = np.full(len(beside), rank, dtype="int32")
+        found = self._ranks_of(beside, joined) if left else self._ranks_of(joined, beside)
+        return same_piece & (found != NONE) & (found < rank)
+
     def _file(self, positions: np.ndarray, ranks: np.ndarray) -> None:
         """Put positions into the buckets of their ranks."""
         order = np.argsort(ranks, kind="stable")
@@ -78,6 +84,43 @@ class RankQueue:
         filed, self.buckets[rank] = self.buckets[rank], []
         return rank, filed[0] if len(filed) == 1 else np.sort(np.concatenate(filed))
 
+    def _joinable(
+        self,
+        rank: int,
+        at: np.ndarray,
+        token: np.ndarray,
+        piece: np.ndarray,
+        following: np.ndarray,
+        preceding: np.ndarray,
+    ) -> np.ndarray:
+        """Those pairs of one rank that can be joined at once, as if from left to right.
+
+        A pair that overlaps the one before is gone once that is joined. Where
+        a join makes a pair of a lower rank, that pair goes first, so later ones
+        of the same piece are filed again.
+        """
+        overlaps = np.append(False, at[1:] == following[at[:-1]])
+        places = np.arange(len(at))
+        begun = np.maximum.accumulate(np.where(overlaps, 0, places))
+        joins = (places - begun) % 2 == 0
+        if self.settles[rank]:
+            return at[joins]
+        chosen = at[joins]
+        before, after = preceding[chosen], following[following[chosen]]
+        beside = token[before]
+        beside[1:][after[:-1] == chosen[1:]] = rank
+        lower = self._lower(rank, beside, piece[before] == piece[chosen], left=True)
+        lower |= self._lower(rank, token[after], piece[after] == piece[chosen], left=False)
+        if not lower.any():
+            return chosen
+        stops = chosen[lower]
+        held, first = np.unique(piece[stops], return_index=True)
+        place = np.minimum(np.searchsorted(held, piece[at]), len(held) - 1)
+        late = (held[place] == piece[at]) & (at > stops[first][place])
+        if late.any():
+            self._file(at[late], np.full(late.sum(), rank))
+        return at[joins & ~late]
+
     def merge(self, pieces: list[bytes]) -> list[bytes]:
         """Ids of each piece, as little-endian unsigned 32-bit integers.
 
@@ -111,18 +154,7 @@ class RankQueue:
                 rank, at = self._next()
                 at = at[pair_rank[at] == rank]
                 if len(at) > 1:
-                    if self.settles[rank]:
-                        # No join here makes a lower rank, so all can be done but those that overlap the one before.
-                        overlaps = np.append(False, at[1:] == following[at[:-1]])
-                        if overlaps.any():
-                            places = np.arange(len(at))
-                            begun = np.maximum.accumulate(np.where(overlaps, 0, places))
-                            at = at[(places - begun) % 2 == 0]
-                    else:
-                        first = np.append(True, piece[at[1:]] != piece[at[:-1]])
-                        if not first.all():
-                            self._file(at[~first], np.full(len(at) - first.sum(), rank))
-                            at = at[first]
+                    at = self._joinable(rank, at, token, piece, following, preceding)
                 changed = at
             if not len(changed):
                 break

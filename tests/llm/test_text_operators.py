@@ -67,6 +67,20 @@ def test_own_encoding_equals_tiktoken_and_decodes_back(odd_docs):
         assert bytes(row.back).decode() == (row.text or "")
 
 
+def test_merges_in_long_and_awkward_runs_equal_tiktoken():
+    """Runs of syllables whose merges compete, alone and thousands of characters long."""
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    reference = tiktoken.Encoding("reference", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(4)
+    syllables = ["st", "il", "ab", "an", "e", "t", "ing", "th", "o", "a"]
+    pieces = ["".join(rng.choices(syllables, k=rng.randrange(2, 40))) for _ in range(3000)]
+    pieces += ["ab" * 5000, "a" * 9999, "".join(rng.choices("ACGT", k=20_000))]
+    merged = byte_bpe.RankQueue(ranks).merge([piece.encode() for piece in pieces])
+    for piece, ids in zip(pieces, merged, strict=True):
+        if piece.encode() not in ranks:
+            assert list(memoryview(ids).cast("I")) == reference.encode_ordinary(piece)
+
+
 def test_token_files_hold_the_library_s_ids_in_order(spark, odd_docs):
     tokenizer_path = tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(tokenizer_path)
