@@ -6,6 +6,10 @@ smallest hashes and keeps them in text order, so two documents share it when
 they hold the same passages in the same order, which is what a small edit
 distance means. Unlike a plain MinHash, it does not take a reshuffled text for
 a copy.
+
+Sketches find most pairs, and quickly. The pairs they leave are found by a prefix
+join: of two similar documents, the few rarest shingles of one are bound to
+occur among the rarest of the other.
 """
 
 from __future__ import annotations
@@ -16,11 +20,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from tessera.llm.components import connected_components, settled
+from tessera.session import new_work_path
 
 WORD = re.compile(r"\w+")
 SHINGLE_WORDS = 5
@@ -32,6 +37,12 @@ SIMILARITY = 0.8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.random.default_rng(5).integers(1, 2**63, SKETCHES, dtype="uint64") * np.uint64(2) + np.uint64(1)
 HASHES_AT_ONCE = 1 << 20
+# Shingles are ranked by how often one text in COUNTED holds them. Any ranking finds the same
+# pairs; a good one keeps widely shared passages out of the comparison.
+COUNTED = 16
+RANKED = 1 << 18
+# Keeps rounding from dropping a pair that lies exactly at the threshold.
+ROUNDING = 1e-6
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -61,9 +72,8 @@ def labelled(runs: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def order_sketches(text: str | None) -> np.ndarray:
+def order_sketches(hashes: np.ndarray) -> np.ndarray:
     """One hash per sketch: the smallest labelled shingles in text order; none without words."""
-    hashes = labelled(shingles(text))
     if not len(hashes):
         return np.empty(0, dtype="int64")
     sampled = min(SAMPLED, len(hashes))
@@ -81,6 +91,21 @@ def order_sketches(text: str | None) -> np.ndarray:
     return sketch.view("int64")
 
 
+def rarest(hashes: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The labelled shingles, rarest first, of which a similar text of any length has at least one.
+
+    ``frequent`` are shingles known to be shared, sorted, with their ``counts``.
+    """
+    if not len(hashes):
+        return hashes.view("int64")
+    often = np.zeros(len(hashes), dtype="int64")
+    if len(frequent):
+        places = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
+        often = np.where(frequent[places] == hashes, counts[places], 0)
+    order = np.lexsort((hashes, often))
+    return hashes[order[: int(len(hashes) * (1 - SIMILARITY) + ROUNDING) + 1]].view("int64")
+
+
 def aligned_similarity(left: np.ndarray, right: np.ndarray, least: float = SIMILARITY) -> float:
     """Shingles that two documents share in the same order, as a share of all they hold.
 
@@ -117,14 +142,47 @@ def aligned_similarity(left: np.ndarray, right: np.ndarray, least: float = SIMIL
 
 
 @F.arrow_udf(ArrayType(LongType()))
-def _sketches(texts: pa.Array) -> pa.Array:
-    return pa.array([order_sketches(text) for text in texts.to_pylist()], type=pa.list_(pa.int64()))
+def _labelled(texts: pa.Array) -> pa.Array:
+    return pa.array([labelled(shingles(text)).view("int64") for text in texts.to_pylist()], type=pa.list_(pa.int64()))
+
+
+def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Labelled shingles that several texts share, sorted, and their counts in a part of the texts."""
+    part = texts.where(F.pmod(F.xxhash64("text"), F.lit(COUNTED)) == 0)
+    counted = part.select(F.explode(_labelled("text")).alias("shingle")).groupBy("shingle").agg(F.count("*").alias("texts"))
+    found = counted.where("texts > 2").orderBy(F.desc("texts"), "shingle").limit(RANKED).toArrow()
+    shared = found["shingle"].to_numpy().view("uint64")
+    order = np.argsort(shared)
+    return shared[order], found["texts"].to_numpy()[order]
+
+
+def _sketched(text: str, frequent: np.ndarray, counts: np.ndarray) -> Column:
+    """struct(sketches, rarest, size) of a text column; ``size`` is its number of shingles."""
+    hashes = pa.list_(pa.int64())
+    kind = StructType(
+        [StructField("sketches", ArrayType(LongType())), StructField("rarest", ArrayType(LongType())), StructField("size", LongType())]
+    )
+
+    @F.arrow_udf(kind)
+    def sketch(texts: pa.Array) -> pa.Array:
+        sketches, rare, sizes = [], [], []
+        for text in texts:
+            runs = labelled(shingles(text.as_py()))
+            sketches.append(order_sketches(runs))
+            rare.append(rarest(runs, frequent, counts))
+            sizes.append(len(runs))
+        columns = [pa.array(sketches, hashes), pa.array(rare, hashes), pa.array(sizes, pa.int64())]
+        return pa.StructArray.from_arrays(columns, kind.names)
+
+    # Spark repeats deterministic functions wherever their result is used.
+    return sketch.asNondeterministic()(text)
 
 
 @F.arrow_udf(DoubleType())
 def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
+    known = lru_cache(maxsize=64)(shingles)
     pairs = zip(left.to_pylist(), right.to_pylist(), strict=True)
-    return pa.array([aligned_similarity(shingles(a), shingles(b)) for a, b in pairs], type=pa.float64())
+    return pa.array([aligned_similarity(known(a), known(b)) for a, b in pairs], type=pa.float64())
 
 
 def candidate_pairs(sketched: DataFrame, leaders: int = 3) -> DataFrame:
@@ -154,6 +212,58 @@ def candidate_pairs(sketched: DataFrame, leaders: int = 3) -> DataFrame:
     )
 
 
+def _stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` as a Parquet table, whose true size lets Spark broadcast it when it is small."""
+    path = new_work_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def remaining_pairs(texts: DataFrame) -> DataFrame:
+    """All pairs (a, b), a < b, that may be similar and are in different components.
+
+    ``texts`` has doc_id, component, rarest and size. Similar texts share at
+    least SIMILARITY / (1 + SIMILARITY) of the shingles both hold together. So
+    the first one they share, in the order of ``rarest``, leaves that many
+    behind it in both, which in the shorter text is true of only a ninth.
+    Pairs found so must also share enough of ``rarest``: what they share beyond
+    it is at most the rest of one of them.
+    """
+    ranked = texts.select("doc_id", "component", "size", F.posexplode("rarest").alias("place", "shingle"))
+    ends = ranked.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    meeting = _stored(ends.where("low < high").select("shingle"), "meeting-shingles")
+    met = _stored(ranked.join(meeting, "shingle"), "meeting-texts")
+    share = SIMILARITY / (1 + SIMILARITY)
+    left = F.col("size") - F.col("place")
+    short = met.where(left + ROUNDING >= 2 * share * F.col("size")).select(
+        "shingle", F.col("doc_id").alias("a"), F.col("component").alias("of_a"), F.col("size").alias("size_a"), left.alias("left_a")
+    )
+    long = met.select(
+        "shingle", F.col("doc_id").alias("b"), F.col("component").alias("of_b"), F.col("size").alias("size_b"), left.alias("left_b")
+    )
+    pairs = (
+        short.join(long, "shingle")
+        .where("of_a != of_b and size_a <= size_b")
+        .where(F.least("left_a", "left_b") + ROUNDING >= share * (F.col("size_a") + F.col("size_b")))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+    rest = F.col("size") - F.floor(F.col("size") * (1 - SIMILARITY) + ROUNDING) - 1
+    held = met.groupBy("doc_id", "size").agg(F.collect_set("shingle").alias("met")).withColumn("rest", rest)
+    of_a = held.select(F.col("doc_id").alias("a"), *(F.col(name).alias(f"{name}_a") for name in ("met", "size", "rest")))
+    of_b = held.select(F.col("doc_id").alias("b"), *(F.col(name).alias(f"{name}_b") for name in ("met", "size", "rest")))
+    most = F.size(F.array_intersect("met_a", "met_b")) + F.greatest("rest_a", "rest_b")
+    enough = most + ROUNDING >= share * (F.col("size_a") + F.col("size_b"))
+    return pairs.join(of_a, "a").join(of_b, "b").where(enough).select("a", "b")
+
+
+def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose texts, from (doc_id, text), reach ``SIMILARITY``."""
+    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
+    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
+    return pairs.join(left, "a").join(right, "b").where(_similarity("left", "right") >= SIMILARITY).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, class_id, kept, from doc_id and text.
 
@@ -161,27 +271,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     are linked; linked documents form a class, named by its smallest doc_id,
     which is the one to keep. Texts without words are in a class of their own.
     Equal texts are collapsed first, so copies cost one comparison for all.
+    Pairs that share a sketch are compared first; what these leave apart is
+    compared wherever it can be similar at all, so no link is missed.
     """
     texts = docs.select("doc_id", "text")
-    sketched = settled(texts.select("doc_id", F.md5("text").alias("print"), _sketches("text").alias("sketches")))
-    worded = sketched.where(F.size("sketches") > 0)
-    first = F.min(F.struct("doc_id", "sketches")).alias("first")
+    found = texts.select("doc_id", F.md5("text").alias("print"), _sketched("text", *frequent_shingles(texts)).alias("found"))
+    sketched = settled(found.select("doc_id", "print", "found.*"))
+    worded = sketched.where("size > 0")
+    first = F.min(F.struct("doc_id", "sketches", "rarest", "size")).alias("first")
     distinct = settled(worded.groupBy("print").agg(first).select("print", "first.*"))
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
-    links = (
-        candidate_pairs(distinct.select("doc_id", "sketches"))
-        .join(left, "a")
-        .join(right, "b")
-        .where(_similarity("left", "right") >= SIMILARITY)
-        .select("a", "b")
-    )
-    classes = connected_components(links)
-    named = distinct.join(classes, F.col("doc_id") == F.col("node"), "left").select(
-        F.col("print"), F.coalesce("component", "doc_id").alias("class_id")
-    )
+    links = settled(similar(candidate_pairs(distinct.select("doc_id", "sketches")), texts))
+
+    def classed(links: DataFrame) -> DataFrame:
+        joined = distinct.join(connected_components(links), F.col("doc_id") == F.col("node"), "left")
+        return joined.withColumn("component", F.coalesce("component", "doc_id")).drop("node")
+
+    left_out = similar(_stored(remaining_pairs(classed(links)), "remaining-pairs"), texts)
+    named = classed(links.union(left_out)).select("print", F.col("component").alias("class_id"))
     return (
-        sketched.select("doc_id", F.when(F.size("sketches") > 0, F.col("print")).alias("print"))
+        sketched.select("doc_id", F.when(F.col("size") > 0, F.col("print")).alias("print"))
         .join(named, "print", "left")
         .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))

@@ -176,6 +176,19 @@ def test_every_member_of_a_large_family_is_found(spark):
     assert [row.doc_id for row in rows if row.kept] == [701]
 
 
+def test_near_copies_among_pages_of_one_template_are_found(spark):
+    # Made-up pages: most of each is the template, and every second one is a copy of the page before with some changes.
+    template, rng, docs = letters(11, 340).split(), random.Random(12), []
+    for n in range(0, 800, 2):
+        page = template + letters(1000 + n, 60).split()
+        copy = list(page)
+        for place in (*rng.sample(range(0, 330, 8), 4), 370, 385):
+            copy[place] = f"w{rng.random()}"
+        docs += [(n, " ".join(page)), (n + 1, " ".join(copy))]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    assert {row.doc_id: row.class_id for row in near_duplicates(frame).collect()} == {n: n - n % 2 for n, _ in docs}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(3)
     rows = [(n, rng.choice(["a", "a", "a", "b", "é", "z", None]), rng.choice([0, 1, 30, 200, 900])) for n in range(4000)]
