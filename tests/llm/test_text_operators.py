@@ -189,6 +189,15 @@ def test_near_copies_among_pages_of_one_template_are_found(spark):
     assert {row.doc_id: row.class_id for row in near_duplicates(frame).collect()} == {n: n - n % 2 for n, _ in docs}
 
 
+def test_short_texts_meet_those_one_word_longer(spark):
+    docs = []
+    for n in range(0, 60, 2):
+        words = letters(3000 + n, 9 + n % 4 // 2).split()
+        docs += [(n, " ".join(words[:-1])), (n + 1, " ".join(words))]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {row.doc_id: row.class_id for row in near_duplicates(frame).collect()} == {n: n - n % 2 for n, _ in docs}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(3)
     rows = [(n, rng.choice(["a", "a", "a", "b", "é", "z", None]), rng.choice([0, 1, 30, 200, 900])) for n in range(4000)]
