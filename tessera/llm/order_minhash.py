@@ -278,8 +278,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = texts.select("doc_id", F.md5("text").alias("print"), _sketched("text", *frequent_shingles(texts)).alias("found"))
     sketched = settled(found.select("doc_id", "print", "found.*"))
     worded = sketched.where("size > 0")
-    first = F.min(F.struct("doc_id", "sketches", "rarest", "size")).alias("first")
-    distinct = settled(worded.groupBy("print").agg(first).select("print", "first.*"))
+    nameless = F.col("doc_id").isNull().alias("nameless")
+    first = F.min(F.struct(nameless, "doc_id", "sketches", "rarest", "size")).alias("first")
+    distinct = settled(worded.groupBy("print").agg(first).select("print", "first.*").drop("nameless"))
     links = settled(similar(candidate_pairs(distinct.select("doc_id", "sketches")), texts))
 
     def classed(links: DataFrame) -> DataFrame:

@@ -198,6 +198,13 @@ def test_short_texts_meet_those_one_word_longer(spark):
     assert {row.doc_id: row.class_id for row in near_duplicates(frame).collect()} == {n: n - n % 2 for n, _ in docs}
 
 
+def test_a_copy_without_id_does_not_stand_for_the_others(spark):
+    text = letters(21, 50)
+    frame = spark.createDataFrame([(None, text), (7, text), (5, text)], "doc_id long, text string")
+    rows = {(row.doc_id, row.class_id, row.kept) for row in near_duplicates(frame).collect()}
+    assert rows == {(None, 5, False), (7, 5, False), (5, 5, True)}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(3)
     rows = [(n, rng.choice(["a", "a", "a", "b", "é", "z", None]), rng.choice([0, 1, 30, 200, 900])) for n in range(4000)]
