@@ -13,6 +13,7 @@ from tessera.llm.language import identify, training_samples
 from tessera.llm.line_runs import drop_common_lines
 from tessera.llm.multi_index import nearest_vectors
 from tessera.llm.order_minhash import near_duplicates
+from tessera.llm.secret_ledger import ACCESS_KEY, ASSIGNED, LONG_HEX, secrets_found
 from tessera.llm.source_mix import mix, word_count
 from tessera.llm.url_rules import ALLOW, BLOCK, COMMON_PATTERNS, SiteRule, judge_urls
 from tessera.llm.warc import archived_pages
@@ -108,3 +109,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be read, and the site rule that says so."""
     pages = read(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, SITE_RULES + COMMON_PATTERNS).select("page_id", "host", "path", "rule", "verdict")
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many secrets of each basic kind every document holds, and where all of them are."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = secrets_found(docs, new_work_path(spark, "secret-ledger"))
+    basic = [rule.kind for rule in (ASSIGNED, ACCESS_KEY, LONG_HEX)]
+
+    def spans(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("findings", lambda one: one["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in basic],
+        F.sha2(spans(of_kind(*basic)).cast("binary"), 256).alias("base_sha256"),
+        spans(F.col("findings")).alias("spans"),
+    )
