@@ -115,10 +115,9 @@ def update_ledger(versions: DataFrame, ledger: str, rules: tuple[SecretRule, ...
     unseen = settled(blobs.join(known, "blob", "left").select("blob", missing).where(F.size("missing") > 0))
     texts = versions.select(blob_of("text").alias("blob"), F.coalesce("text", F.lit("")).alias("text"))
     if unseen.count() <= FEW_BLOBS:
-        new = texts.join(F.broadcast(unseen), "blob").distinct()
-    else:
-        # Equal texts meet before the join, so that one with many copies is no burden to it.
-        new = texts.distinct().join(unseen, "blob")
+        texts = texts.join(F.broadcast(unseen.select("blob")), "blob", "left_semi")
+    # Equal texts meet in each task before they are shuffled, so one with many copies is no burden.
+    new = texts.groupBy("blob").agg(F.any_value("text").alias("text")).join(unseen, "blob")
     found = new.select("blob", F.col("missing").alias("rules"), scanned("text", "missing", rules).alias("findings"))
     found.write.mode("append").parquet(ledger)
 
