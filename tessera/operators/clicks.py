@@ -21,11 +21,18 @@ from tessera.functions.clicklog import (
     has_click_shape,
     line_fields,
     reject_reason,
-    representable_ms,
     utc_day_text,
 )
 from tessera.operators.joins import attach_lookup, drop_listed
-from tessera.operators.windows import MICROS, pane_counts, sliding_counts, window_stamp
+from tessera.operators.windows import (
+    pane_counts,
+    pane_number,
+    pane_time,
+    sliding_counts,
+    window_counts,
+    window_stamp,
+    windows_above,
+)
 from tessera.sources.clicklog import MESSAGE_KEY
 
 CLICK_COLUMNS = [
@@ -122,74 +129,88 @@ def blacklist_filter(
     return drop_listed(clicks, stored_bans, "user_id")
 
 
-def event_time(ts_ms: str = "ts_ms") -> Column:
-    """The click's own time as a timestamp."""
-    return F.timestamp_millis(representable_ms(F.col(ts_ms)))
-
-
 def user_window_counts(
     clicks: DataFrame,
-    time: Column | None = None,
+    ms: Column | None = None,
     length_seconds: int = BAN_WINDOW_SECONDS,
     slide_seconds: int = BAN_SLIDE_SECONDS,
 ) -> DataFrame:
     """Clicks per user and sliding window: user_id, window_start, window_end, clicks."""
-    return sliding_counts(
-        clicks, ["user_id"], event_time() if time is None else time, length_seconds, slide_seconds
-    )
+    return sliding_counts(clicks, ["user_id"], F.col("ts_ms") if ms is None else ms, length_seconds, slide_seconds)
 
 
-def detect_offenders(
-    clicks: DataFrame,
-    time: Column | None = None,
-    threshold: int = BAN_THRESHOLD,
-    length_seconds: int = BAN_WINDOW_SECONDS,
-    slide_seconds: int = BAN_SLIDE_SECONDS,
-) -> DataFrame:
-    """One row per user with a window over ``threshold`` clicks.
+def slides_per_window(length_seconds: int, slide_seconds: int) -> int:
+    """A window's length in slides, which both user rules need to be whole."""
+    if length_seconds % slide_seconds:
+        raise ValueError("a window must be a whole number of slides")
+    return length_seconds // slide_seconds
 
-    ``banned_at`` is the end of the user's earliest such window and ``clicks``
-    that window's count. A user's clicks before ``banned_at`` are never
-    filtered, so the raw clicks decide the ban without any recursion.
+
+def first_windows_above(panes: DataFrame, threshold: int, length: int) -> DataFrame:
+    """Per user the earliest window of ``length`` panes with more than ``threshold`` clicks.
+
+    Returns user_id, last_pane (of that window) and clicks. The count of a
+    window grows only where a pane enters it at its end, so the earliest window
+    over the limit ends with one of the user's own panes.
     """
-    if length_seconds % slide_seconds:
-        raise ValueError("the ban window must be a whole number of slides")
-    panes = pane_counts(clicks, ["user_id"], event_time() if time is None else time, slide_seconds)
-    # The count of a window grows only where a pane enters it at its end, so the
-    # earliest window over the limit ends with one of the user's own panes.
-    window = (
-        Window.partitionBy("user_id")
-        .orderBy("pane_start_us")
-        .rangeBetween((slide_seconds - length_seconds) * MICROS, Window.currentRow)
-    )
+    window = Window.partitionBy("user_id").orderBy("pane").rangeBetween(1 - length, Window.currentRow)
     first = (
         panes.withColumn("clicks", F.sum("n").over(window))
         .where(F.col("clicks") > F.lit(threshold))
         .groupBy("user_id")
-        .agg(F.min(F.struct("pane_start_us", "clicks")).alias("first"))
-    )
-    return first.select(
-        "user_id",
-        F.timestamp_micros(F.col("first.pane_start_us") + F.lit(slide_seconds * MICROS)).alias("banned_at"),
-        F.col("first.clicks").alias("clicks"),
+        .agg(F.min(F.struct("pane", "clicks")).alias("first"))
     )
+    return first.select("user_id", F.col("first.pane").alias("last_pane"), F.col("first.clicks").alias("clicks"))
 
 
-def apply_bans(
-    clicks: DataFrame, bans: DataFrame
+def ban_panes(
+    clicks: DataFrame,
+    ms: Column | None = None,
+    threshold: int = BAN_THRESHOLD,
+    length_seconds: int = BAN_WINDOW_SECONDS,
+    slide_seconds: int = BAN_SLIDE_SECONDS,
 ) -> DataFrame:
-    """Clicks that happened strictly before their user's ban (all, if never banned)."""
-    lookup = bans.select("user_id", "banned_at")
-    joined = attach_lookup(clicks, lookup, "user_id")
-    kept = joined.where(F.col("banned_at").isNull() | (event_time() < F.col("banned_at")))
-    return kept.select(*clicks.columns)
+    """One row per user with a window over ``threshold`` clicks: user_id, last_pane, clicks.
 
+    A ban begins with the end of the user's earliest such window, that is after
+    ``last_pane``. A user's clicks before it are never filtered, so the raw
+    clicks decide the ban without any recursion.
+    """
+    length = slides_per_window(length_seconds, slide_seconds)
+    panes = pane_counts(clicks, ["user_id"], F.col("ts_ms") if ms is None else ms, slide_seconds)
+    return first_windows_above(panes, threshold, length)
+
+
+def ban_time(slide_seconds: int = BAN_SLIDE_SECONDS) -> Column:
+    """When a ban begins, as a timestamp."""
+    return pane_time(F.col("last_pane") + 1, slide_seconds).alias("banned_at")
+
+
+def detect_offenders(clicks: DataFrame, ms: Column | None = None) -> DataFrame:
+    """The users to ban: user_id, banned_at and the clicks of the window that bans them."""
+    return ban_panes(clicks, ms).select("user_id", ban_time(), "clicks")
+
+
+def is_banned(slide_seconds: int = BAN_SLIDE_SECONDS) -> Column:
+    """Whether a click comes at or after its user's ban; false for users without one."""
+    late = pane_number(F.col("ts_ms"), slide_seconds) > F.col("last_pane")
+    return F.coalesce(late, F.lit(False))
+
+
+def apply_bans(clicks: DataFrame, bans: DataFrame, slide_seconds: int = BAN_SLIDE_SECONDS) -> DataFrame:
+    """Clicks that happened strictly before their user's ban (all, if never banned).
 
-def daily_city_ad_clicks(accepted: DataFrame) -> DataFrame:
-    """Clicks per UTC event date, province, city and ad."""
+    ``bans`` has user_id and last_pane, as from ``ban_panes``.
+    """
+    joined = attach_lookup(clicks, bans.select("user_id", "last_pane"), "user_id")
+    return joined.where(~is_banned(slide_seconds)).select(*clicks.columns)
+
+
+def daily_city_ad_clicks(accepted: DataFrame, clicks: Column | None = None) -> DataFrame:
+    """Clicks per UTC event date, province, city and ad; ``clicks`` counts them another way than one per row."""
     return accepted.groupBy(
         utc_day_text(F.col("ts_ms")).alias("date"), "province", "city", "ad_id"
-    ).agg(F.count(F.lit(1)).alias("clicks"))
+    ).agg((F.count(F.lit(1)) if clicks is None else clicks).alias("clicks"))
 
 
 def daily_province_ad_clicks(city_totals: DataFrame) -> DataFrame:
@@ -220,16 +241,22 @@ def top_ads_per_province(province_totals: DataFrame, k: int = TOP_K) -> DataFram
 
 def heavy_users(
     accepted: DataFrame,
-    time: Column | None = None,
+    ms: Column | None = None,
     threshold: int = HEAVY_THRESHOLD,
     length_seconds: int = HEAVY_WINDOW_SECONDS,
     slide_seconds: int = HEAVY_SLIDE_SECONDS,
 ) -> DataFrame:
     """Users with more than ``threshold`` clicks per sliding window, stamped by window end."""
-    windows = user_window_counts(accepted, time, length_seconds, slide_seconds)
-    return windows.where(F.col("clicks") > F.lit(threshold)).select(
-        "user_id", window_stamp(F.col("window_end")).alias("timestr"), "clicks"
-    )
+    panes = pane_counts(accepted, ["user_id"], F.col("ts_ms") if ms is None else ms, slide_seconds)
+    return heavy_users_from_panes(panes, threshold, length_seconds, slide_seconds)
+
+
+def heavy_users_from_panes(panes: DataFrame, threshold: int, length_seconds: int, slide_seconds: int) -> DataFrame:
+    """The same from clicks per user and pane (user_id, pane, n)."""
+    length = slides_per_window(length_seconds, slide_seconds)
+    windows = windows_above(panes, "user_id", length, threshold)
+    end = pane_time(F.col("window") + F.lit(length), slide_seconds)
+    return windows.select("user_id", window_stamp(end).alias("timestr"), "clicks")
 
 
 def latest_window_heavy_users(
@@ -243,22 +270,16 @@ def latest_window_heavy_users(
     The newest window is the one ending at the first slide boundary after the
     latest click; its result may well be empty.
     """
-    slide_ms = slide_seconds * 1000
-    newest_end = accepted.agg(
-        ((F.floor(representable_ms(F.max("ts_ms")) / F.lit(slide_ms)) + 1) * F.lit(slide_ms)).alias("end_ms")
-    )
-    end_ms = newest_end.first()["end_ms"]
-    if end_ms is None:
+    length = slides_per_window(length_seconds, slide_seconds)
+    newest = accepted.agg(F.max("ts_ms").alias("ms")).select(pane_number(F.col("ms"), slide_seconds).alias("pane"))
+    last = newest.first()["pane"]
+    if last is None:
         return heavy_users(accepted.limit(0), None, threshold, length_seconds, slide_seconds)
-    start_ms = end_ms - length_seconds * 1000
-    window_clicks = accepted.where(
-        (F.col("ts_ms") >= F.lit(start_ms)) & (F.col("ts_ms") < F.lit(end_ms))
-    )
-    per_user = window_clicks.groupBy("user_id").agg(F.count(F.lit(1)).alias("clicks"))
-    stamp = window_stamp(F.timestamp_millis(F.lit(end_ms)))
-    return per_user.where(F.col("clicks") > F.lit(threshold)).select(
-        "user_id", stamp.alias("timestr"), "clicks"
-    )
+    # As a bound on the click's own time, the filter reaches the scan.
+    start_ms = max((last + 1 - length) * slide_seconds * 1000, -(2**63))
+    per_user = accepted.where(F.col("ts_ms") >= F.lit(start_ms)).groupBy("user_id").agg(F.count(F.lit(1)).alias("clicks"))
+    stamp = window_stamp(pane_time(F.lit(last + 1), slide_seconds))
+    return per_user.where(F.col("clicks") > F.lit(threshold)).select("user_id", stamp.alias("timestr"), "clicks")
 
 
 def sliding_ad_clicks(
@@ -271,13 +292,13 @@ def sliding_ad_clicks(
     Counting per (ad, user, window) first means the distinct-user count is a
     plain count of pre-aggregated rows.
     """
-    per_user = sliding_counts(
-        accepted, ["ad_id", "user_id"], event_time(), length_seconds, slide_seconds
+    length = slides_per_window(length_seconds, slide_seconds)
+    per_user = window_counts(accepted, ["ad_id", "user_id"], F.col("ts_ms"), length_seconds, slide_seconds)
+    per_ad = per_user.groupBy("ad_id", "window").agg(
+        F.sum("clicks").cast("bigint").alias("clicks"), F.count(F.lit(1)).alias("users")
     )
-    return per_user.groupBy("ad_id", "window_end").agg(
-        F.sum("clicks").cast("bigint").alias("clicks"),
-        F.count(F.lit(1)).alias("users"),
-    ).select("ad_id", window_stamp(F.col("window_end")).alias("timestr"), "clicks", "users")
+    end = pane_time(F.col("window") + F.lit(length), slide_seconds)
+    return per_ad.select("ad_id", window_stamp(end).alias("timestr"), "clicks", "users")
 
 
 def approx_daily_ad_reach(accepted: DataFrame, relative_sd: float | None = None) -> DataFrame:
@@ -334,15 +355,15 @@ def filter_outcomes(clicks: DataFrame, stored_bans: DataFrame) -> DataFrame:
     )
     flagged = clicks.join(listed, "user_id", "left")
     allowed = flagged.where(F.col("_listed").isNull()).select(*clicks.columns)
-    bans = detect_offenders(allowed).select("user_id", "banned_at")
+    bans = ban_panes(allowed).select("user_id", "last_pane")
     joined = flagged.join(bans, "user_id", "left")
     is_listed = F.col("_listed").isNotNull()
-    is_banned = ~is_listed & F.col("banned_at").isNotNull() & (event_time() >= F.col("banned_at"))
+    newly_banned = ~is_listed & is_banned()
     return joined.groupBy(utc_day_text(F.col("ts_ms")).alias("date"), "province").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.count_if(is_listed).alias("stored_ban_clicks"),
-        F.count_if(is_banned).alias("new_ban_clicks"),
-        F.count_if(~is_listed & ~is_banned).alias("accepted_clicks"),
+        F.count_if(newly_banned).alias("new_ban_clicks"),
+        F.count_if(~is_listed & ~newly_banned).alias("accepted_clicks"),
     )
 
 
@@ -377,14 +398,15 @@ def ban_impact(allowed: DataFrame, bans: DataFrame) -> DataFrame:
     """Per newly banned user: what the ban kept and what it removed.
 
     ``allowed`` are the clicks left after the stored blacklist and ``bans`` the
-    output of ``detect_offenders``. Returns ``user_id, banned_at,
+    output of ``ban_panes``. Returns ``user_id, banned_at,
     window_clicks`` (the count of the window that banned the user),
     ``kept_clicks`` (before the ban), ``removed_clicks`` (at or after it) and
     ``removed_ads`` (distinct ads among the removed clicks). A hot user's clicks
     are combined map-side before the per-user shuffle.
     """
-    joined = allowed.join(bans.withColumnRenamed("clicks", "window_clicks"), "user_id")
-    removed = event_time() >= F.col("banned_at")
+    dated = bans.select("user_id", "last_pane", ban_time(), F.col("clicks").alias("window_clicks"))
+    joined = allowed.join(dated, "user_id")
+    removed = is_banned()
     return joined.groupBy("user_id", "banned_at", "window_clicks").agg(
         F.count_if(~removed).alias("kept_clicks"),
         F.count_if(removed).alias("removed_clicks"),

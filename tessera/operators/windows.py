@@ -1,4 +1,4 @@
-"""Sliding event-time windows computed from panes.
+"""Sliding time windows computed from panes.
 
 A window of ``length`` sliding every ``slide`` is a union of panes of
 ``gcd(length, slide)``. Counting per key and pane first collapses the input
@@ -8,6 +8,10 @@ to. The naive form copies every input row into every window it falls in.
 
 Windows are half-open ``[start, start + length)`` with starts at every
 multiple of ``slide`` since the epoch, as in ``pyspark.sql.functions.window``.
+
+Times are epoch milliseconds and panes are numbered from the epoch. A log may
+hold any 64-bit time, for instance nanoseconds written where milliseconds
+belong; whole numbers keep such times apart, where timestamps could not.
 """
 
 from __future__ import annotations
@@ -15,69 +19,86 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MICROS = 1_000_000
+from tessera.functions.clicklog import LATEST_MS
 
 
-def pane_counts(
-    df: DataFrame, keys: Sequence[str], time: Column, pane_seconds: int, value_name: str = "n"
-) -> DataFrame:
-    """Rows per key and pane; ``pane_start_us`` is the pane's start in epoch microseconds."""
-    pane_us = pane_seconds * MICROS
-    start = F.floor(F.unix_micros(time) / F.lit(pane_us)) * F.lit(pane_us)
-    return df.groupBy(*keys, start.cast("bigint").alias("pane_start_us")).agg(
-        F.count(F.lit(1)).alias(value_name)
-    )
+def pane_number(ms: Column, pane_seconds: int) -> Column:
+    """The pane of a time, by whole-number arithmetic that no 64-bit time overflows."""
+    size = F.lit(pane_seconds * 1000)
+    before_epoch = F.when(ms % size < 0, F.lit(1)).otherwise(F.lit(0))
+    return (F.call_function("div", ms, size) - before_epoch).cast("bigint")
 
 
-def expand_panes(panes: DataFrame, length_seconds: int, slide_seconds: int) -> DataFrame:
-    """Give each pane row one copy per window containing it, as ``window_start_us``."""
-    length_us = length_seconds * MICROS
-    slide_us = slide_seconds * MICROS
-    copies = math.ceil(length_seconds / slide_seconds)
-    last_start = (F.floor(F.col("pane_start_us") / F.lit(slide_us)) * F.lit(slide_us)).cast("bigint")
-    starts = F.transform(
-        F.sequence(F.lit(0), F.lit(copies - 1)), lambda k: last_start - k.cast("bigint") * F.lit(slide_us)
-    )
-    spread = panes.withColumn("window_start_us", F.explode(starts))
-    if length_seconds % slide_seconds:
+def pane_time(pane: Column, pane_seconds: int) -> Column:
+    """When a pane starts, as a timestamp; beyond the range of timestamps, their first or last moment."""
+    size = pane_seconds * 1000
+    limit = LATEST_MS // size
+    return F.timestamp_millis(F.greatest(F.least(pane, F.lit(limit)), F.lit(-limit)) * F.lit(size))
+
+
+def pane_counts(df: DataFrame, keys: Sequence[str], ms: Column, pane_seconds: int) -> DataFrame:
+    """Rows per key and pane: ``keys..., pane, n``."""
+    return df.groupBy(*keys, pane_number(ms, pane_seconds).alias("pane")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def expand_panes(panes: DataFrame, length: int, slide: int = 1) -> DataFrame:
+    """Give each pane row one copy per window containing it; ``window`` is the window's first pane.
+
+    ``length`` and ``slide`` are numbers of panes.
+    """
+    last = F.col("pane") - F.pmod(F.col("pane"), F.lit(slide))
+    copies = F.sequence(F.lit(0), F.lit(math.ceil(length / slide) - 1))
+    starts = F.transform(copies, lambda k: last - k.cast("bigint") * F.lit(slide))
+    spread = panes.withColumn("window", F.explode(starts))
+    if length % slide:
         # Only when the length is not a whole number of slides can the oldest
         # copy fall outside its window. Leaving the always-true filter out
         # otherwise keeps Catalyst from inferring a predicate that would be
         # pushed into the scan and stop plans from sharing the parsed input.
-        spread = spread.where(F.col("window_start_us") > F.col("pane_start_us") - F.lit(length_us))
-    return spread.drop("pane_start_us")
+        spread = spread.where(F.col("window") > F.col("pane") - F.lit(length))
+    return spread.drop("pane")
 
 
-def sliding_counts(
-    df: DataFrame,
-    keys: Sequence[str],
-    time: Column,
-    length_seconds: int,
-    slide_seconds: int,
-    count_name: str = "clicks",
+def window_counts(
+    df: DataFrame, keys: Sequence[str], ms: Column, length_seconds: int, slide_seconds: int
 ) -> DataFrame:
-    """Rows per key and sliding window, for windows holding at least one row.
+    """Rows per key and window holding at least one: ``keys..., window, clicks``; windows in panes."""
+    pane = math.gcd(length_seconds, slide_seconds)
+    panes = pane_counts(df, keys, ms, pane)
+    windows = expand_panes(panes, length_seconds // pane, slide_seconds // pane)
+    return windows.groupBy(*keys, "window").agg(F.sum("n").alias("clicks"))
 
-    Returns ``keys..., window_start, window_end, <count_name>`` with window
-    bounds as timestamps.
-    """
+
+def sliding_counts(
+    df: DataFrame, keys: Sequence[str], ms: Column, length_seconds: int, slide_seconds: int
+) -> DataFrame:
+    """As ``window_counts``, with ``window_start`` and ``window_end`` as timestamps."""
     pane = math.gcd(length_seconds, slide_seconds)
-    panes = pane_counts(df, keys, time, pane, "n")
-    windows = expand_panes(panes, length_seconds, slide_seconds)
-    counted = windows.groupBy(*keys, "window_start_us").agg(F.sum("n").alias(count_name))
-    return counted.select(
+    return window_counts(df, keys, ms, length_seconds, slide_seconds).select(
         *keys,
-        F.timestamp_micros(F.col("window_start_us")).alias("window_start"),
-        F.timestamp_micros(F.col("window_start_us") + F.lit(length_seconds * MICROS)).alias(
-            "window_end"
-        ),
-        F.col(count_name),
+        pane_time(F.col("window"), pane).alias("window_start"),
+        pane_time(F.col("window") + F.lit(length_seconds // pane), pane).alias("window_end"),
+        "clicks",
     )
 
 
+def windows_above(panes: DataFrame, key: str, length: int, threshold: int) -> DataFrame:
+    """Windows of ``length`` panes, sliding by one, that hold more than ``threshold``: key, window, clicks.
+
+    ``panes`` has one row per key and pane, with its count ``n``. All windows
+    that hold a pane lie within ``length - 1`` panes of it. Where even that whole
+    stretch does not exceed the threshold, no window does, so a running sum
+    leaves out nearly all panes before any is copied into its windows.
+    """
+    around = Window.partitionBy(key).orderBy("pane").rangeBetween(1 - length, length - 1)
+    busy = panes.withColumn("around", F.sum("n").over(around)).where(F.col("around") > F.lit(threshold))
+    counted = expand_panes(busy.select(key, "pane", "n"), length).groupBy(key, "window")
+    return counted.agg(F.sum("n").alias("clicks")).where(F.col("clicks") > F.lit(threshold))
+
+
 def window_stamp(window_end: Column) -> Column:
     """A window end written ``yyyyMMddHHmmss`` (UTC session)."""
     return F.date_format(window_end, "yyyyMMddHHmmss")

@@ -37,8 +37,7 @@ def _allowed(spark: SparkSession, data_dir: str, with_arrival: bool = False) ->
 
 def _accepted(spark: SparkSession, data_dir: str, with_arrival: bool = False) -> DataFrame:
     allowed = _allowed(spark, data_dir, with_arrival)
-    bans = ops.detect_offenders(allowed)
-    return ops.apply_bans(allowed, bans)
+    return ops.apply_bans(allowed, ops.ban_panes(allowed))
 
 
 def parse_click_log(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
@@ -78,7 +77,7 @@ def detect_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_blacklist_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blacklist rule on consumption time instead of click time."""
     allowed = _allowed(spark, data_dir, with_arrival=True)
-    return ops.detect_offenders(allowed, time=F.col("arrival_ts"))
+    return ops.detect_offenders(allowed, F.unix_millis("arrival_ts"))
 
 
 def blacklist_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +114,7 @@ def heavy_users_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_users_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy users with accepted clicks timed by their message's arrival."""
     accepted = _accepted(spark, data_dir, with_arrival=True)
-    return ops.heavy_users(accepted, time=F.col("arrival_ts"))
+    return ops.heavy_users(accepted, F.unix_millis("arrival_ts"))
 
 
 def latest_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,4 +159,4 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def ban_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per newly banned user: ban time, clicks kept before it, clicks and ads removed after it."""
     allowed = _allowed(spark, data_dir)
-    return ops.ban_impact(allowed, ops.detect_offenders(allowed))
+    return ops.ban_impact(allowed, ops.ban_panes(allowed))

@@ -1,113 +1,121 @@
 """The real-time ad-click job on Structured Streaming.
 
-Three streaming queries, joined by Parquet stores on shared storage:
-
-1. **Gate** -- reads the click log as a file stream from the earliest file,
-   keeps one row per message ``(kafka_partition, kafka_offset)`` with a
-   streaming de-duplication, and in ``foreachBatch``:
-
-   * writes unparseable messages to the rejects store;
-   * re-reads the ban table and drops users listed there before the job began
-     (presence only);
-   * adds the batch's per-user 30-second pane counts to the pane store and
-     recounts only the 5-minute windows those panes touch; a user whose
-     earliest window over the limit is new, or earlier than known (a late
-     click), gets a ban time, and a new user is appended to the ban table once;
-   * publishes a signed changelog of accepted clicks: ``+1`` for each click
-     strictly before its user's ban time, and ``-1`` for a click published
-     earlier that a new or earlier ban now excludes.
-
-   Summing the changelog per message therefore gives exactly the accepted
-   clicks of the batch rule, whatever the arrival order.
-
-2. **Totals** -- a streaming aggregation of the changelog per event date,
-   province, city and ad (``sum(sign)``, state kept forever), in complete
-   mode; each trigger writes a snapshot tagged with its batch id and replaces
-   the top-5 table with a ranking over the full totals.
-
-3. **Heavy users** -- a streaming aggregation of the changelog per user and
-   10-minute window sliding by a minute, in update mode; each trigger
-   records the changed windows and replaces the newest-window table. The
-   newest window follows the latest accepted click, from a one-row-per-minute
-   table of net accepted clicks that the gate keeps beside its changelog.
-
-Every write is keyed by batch id, so a replayed micro-batch replaces its own
-output; the gate skips a batch whose changelog partition is complete, which
-makes its changelog, ban appends and rejects effectively exactly-once. All
-state (stream offsets, de-duplication and aggregation state) lives under
-checkpoint folders, so stopping and restarting the job neither loses nor
-double counts a click.
+One streaming query reads the click log from the earliest file or offset. It
+remembers which messages it has seen as ranges of offsets, a few per 65,536
+messages, so a message read again at any later time counts once and the state
+stays small. Each micro-batch then
+
+* writes unparseable messages to the rejects store;
+* re-reads the ban table and drops users listed there before the job began
+  (presence only);
+* adds the batch's clicks per user and 30-second pane to the pane store and
+  looks at the 5-minute windows around them; a user whose earliest window over
+  the limit is new, or earlier than known (a late click), gets a ban time, and a
+  new user is appended to the ban table once;
+* writes a signed changelog of accepted clicks: ``+1`` for each click strictly
+  before its user's ban, and ``-1`` for a click accepted earlier that a new or
+  earlier ban now excludes;
+* adds that changelog to the running totals and writes them as this batch's
+  snapshot, replaces the top-5 table with a ranking over all of them, and
+  replaces the heavy-user table with the newest 10-minute window.
+
+Summing the changelog per message gives exactly the accepted clicks of the batch
+rule, whatever the arrival order.
+
+A batch works only from what earlier batches left and overwrites its own output,
+so it can stop anywhere and start again. Nothing of it can be seen until all of it
+is written: the last write names the batch as finished, in one step, and all
+tables of the job are read up to the last finished batch.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tessera.functions.clicklog import representable_ms, utc_day_text
 from tessera.operators import clicks as ops
 from tessera.operators.joins import drop_listed
-from tessera.operators.windows import MICROS, expand_panes, pane_counts, window_stamp
+from tessera.operators.windows import pane_counts, pane_number, pane_time, window_stamp
 from tessera.session import checkpoint_root, use_utc
-from tessera.sources.bans import BAN_TABLE_SCHEMA, BanTable, append_new_bans, as_ban_table
+from tessera.sources.bans import BanTable, append_new_bans, as_ban_table
 from tessera.sources.clicklog import LOG_SCHEMA, MESSAGE_KEY
-from tessera.sources.store import ANY_AGE, BATCH_COLUMN, BatchStore, path_exists
-
-CLICK_FIELDS = [
-    T.StructField("kafka_partition", T.IntegerType()),
-    T.StructField("kafka_offset", T.LongType()),
-    T.StructField("ts_ms", T.LongType()),
-    T.StructField("province", T.StringType()),
-    T.StructField("city", T.StringType()),
-    T.StructField("user_id", T.LongType()),
-    T.StructField("ad_id", T.LongType()),
-]
-CHANGE_SCHEMA = T.StructType([*CLICK_FIELDS, T.StructField("sign", T.IntegerType())])
-REJECT_SCHEMA = T.StructType(
-    [
-        T.StructField("kafka_partition", T.IntegerType()),
-        T.StructField("kafka_offset", T.LongType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-PANE_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("pane_start_us", T.LongType()),
-        T.StructField("n", T.LongType()),
-    ]
-)
-BAN_TIME_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("banned_at", T.TimestampType()),
-        T.StructField("clicks", T.LongType()),
-    ]
-)
-TOTALS_SCHEMA = T.StructType(
-    [
-        T.StructField("date", T.StringType()),
-        T.StructField("province", T.StringType()),
-        T.StructField("city", T.StringType()),
-        T.StructField("ad_id", T.LongType()),
-        T.StructField("clicks", T.LongType()),
-    ]
-)
-WINDOW_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("clicks", T.LongType()),
-    ]
+from tessera.sources.store import ANY_AGE, BatchStore, FinishedBatches, MergedStore, path_exists
+
+
+def table_schema(**columns: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+
+
+LONG, TEXT, INT = T.LongType(), T.StringType(), T.IntegerType()
+MESSAGE_SCHEMA = table_schema(kafka_partition=INT, kafka_offset=LONG, line=TEXT)
+CHANGE_SCHEMA = table_schema(
+    kafka_partition=INT, kafka_offset=LONG, ts_ms=LONG, province=TEXT, city=TEXT, user_id=LONG, ad_id=LONG, sign=INT
 )
-SLIDE_SCHEMA = T.StructType([T.StructField("pane_start_ms", T.LongType()), T.StructField("n", T.LongType())])
+REJECT_SCHEMA = table_schema(kafka_partition=INT, kafka_offset=LONG, line=TEXT, reason=TEXT)
+PANE_SCHEMA = table_schema(user_id=LONG, pane=LONG, n=LONG)
+BAN_SCHEMA = table_schema(user_id=LONG, last_pane=LONG, clicks=LONG)
+TOTALS_SCHEMA = table_schema(date=TEXT, province=TEXT, city=TEXT, ad_id=LONG, clicks=LONG)
+SLIDE_SCHEMA = table_schema(pane=LONG, n=LONG)
+
+# Messages whose seen offsets are kept together. Smaller blocks spread over more tasks.
+OFFSET_BLOCK = 1 << 16
+SEEN_SCHEMA = "first array<long>, last array<long>"
+
+
+def joined_ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Disjoint ranges of whole numbers in ascending order, those that touch made one."""
+    order = np.argsort(first)
+    first, last = first[order], last[order]
+    begins = np.flatnonzero(np.r_[True, first[1:] > last[:-1] + 1])
+    return first[begins], last[np.r_[begins[1:] - 1, len(last) - 1]]
+
+
+def first_reads(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The messages of a block of offsets that were never read before, once each."""
+    first, last = (np.array(ends, dtype="int64") for ends in (state.get if state.exists else ((), ())))
+    for frame in frames:
+        frame = frame.drop_duplicates("kafka_offset")
+        offsets = frame["kafka_offset"].to_numpy()
+        if len(first):
+            at = np.searchsorted(first, offsets, side="right") - 1
+            new = (at < 0) | (offsets > last[at])
+            frame, offsets = frame[new], offsets[new]
+        if len(offsets):
+            first, last = joined_ranges(np.r_[first, offsets], np.r_[last, offsets])
+            yield frame[MESSAGE_SCHEMA.fieldNames()]
+    state.update((first.tolist(), last.tolist()))
+
+
+def summed(*keys: str, value: str = "n") -> Callable[[DataFrame], DataFrame]:
+    """Merges rows of several batches by adding up their values; those that cancel out go."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum(value).alias(value)).where(F.col(value) != 0)
+
+    return merge
+
+
+def net_changes(changes: DataFrame) -> DataFrame:
+    """What several batches of the changelog come to: at most one row per message."""
+    net = summed(*ops.CLICK_COLUMNS, value="sign")(changes)
+    return net.withColumn("sign", F.col("sign").cast("int"))
+
+
+def earliest_bans(bans: DataFrame) -> DataFrame:
+    """Each user's earliest ban: user_id, last_pane, clicks."""
+    earliest = bans.groupBy("user_id").agg(F.min(F.struct("last_pane", "clicks")).alias("ban"))
+    return earliest.select("user_id", "ban.last_pane", "ban.clicks")
 
 
 @dataclass(frozen=True)
@@ -135,7 +143,7 @@ class ClickJobSinks:
 
     The job always keeps its own Parquet tables; these copy them elsewhere,
     for example to database tables with ``sources.jdbc.snapshot_writer`` and
-    ``overwrite_writer``.
+    ``overwrite_writer``. After a stop, a batch may be handed over again.
     """
 
     totals_snapshot: Callable[[DataFrame, int], None] = _ignore
@@ -147,11 +155,12 @@ class ClickJob:
     """The streaming click job over one log folder, ban table and work folder.
 
     ``log_path`` is the folder the log files land in, or a glob that names it
-    (``log_files`` narrows it with a glob on file names); ``log_stream``, a streaming DataFrame with the
-    log schema such as the Kafka topic, replaces it when given. ``ban_table`` is a Parquet folder path or a
-    ``sources.bans`` table holding ``user_id, clicks`` rows; the job reads it
-    every micro-batch and appends new bans to it. ``work_dir`` must be on storage every executor and a
-    restarted driver can reach; it holds the checkpoints and the job's tables.
+    (``log_files`` narrows it with a glob on file names); ``log_stream``, a streaming
+    DataFrame with the log schema such as the Kafka topic, replaces it when given.
+    ``ban_table`` is a Parquet folder path or a ``sources.bans`` table holding
+    ``user_id, clicks`` rows; the job reads it every micro-batch and appends new bans
+    to it. ``work_dir`` must be on storage every executor and a restarted driver can
+    reach; it holds the checkpoints and the job's tables.
     """
 
     def __init__(
@@ -173,16 +182,16 @@ class ClickJob:
         self.log_stream = log_stream
         self.ban_table = as_ban_table(spark, ban_table)
         self.sinks = sinks or ClickJobSinks()
-        self.work_dir = work_dir.rstrip("/")
+        self.work_dir = root = work_dir.rstrip("/")
         self.settings = settings or ClickJobSettings()
-        root = self.work_dir
-        self.rejects = BatchStore(spark, f"{root}/rejects", REJECT_SCHEMA)
-        self.panes = BatchStore(spark, f"{root}/ban_panes", PANE_SCHEMA)
-        self.ban_times = BatchStore(spark, f"{root}/ban_times", BAN_TIME_SCHEMA)
-        self.changes = BatchStore(spark, f"{root}/accepted_changes", CHANGE_SCHEMA)
+        self.rejects = MergedStore(spark, f"{root}/rejects", REJECT_SCHEMA)
+        self.panes = MergedStore(spark, f"{root}/clicks_per_pane", PANE_SCHEMA, summed("user_id", "pane"))
+        self.ban_times = MergedStore(spark, f"{root}/ban_times", BAN_SCHEMA, earliest_bans)
+        self.changes = MergedStore(spark, f"{root}/accepted_changes", CHANGE_SCHEMA, net_changes)
+        self.accepted_panes = MergedStore(spark, f"{root}/accepted_per_pane", PANE_SCHEMA, summed("user_id", "pane"))
+        self.slides = MergedStore(spark, f"{root}/accepted_per_slide", SLIDE_SCHEMA, summed("pane"))
         self.totals = BatchStore(spark, f"{root}/running_totals", TOTALS_SCHEMA)
-        self.windows = BatchStore(spark, f"{root}/heavy_window_updates", WINDOW_SCHEMA)
-        self.slides = BatchStore(spark, f"{root}/accepted_per_slide", SLIDE_SCHEMA)
+        self.finished = FinishedBatches(spark, f"{root}/finished")
         self.top_ads_path = f"{root}/top_ads"
         self.latest_heavy_path = f"{root}/latest_heavy_users"
 
@@ -194,230 +203,156 @@ class ClickJob:
         The source is ``log_stream`` when one was given (for example
         ``sources.clicklog.kafka_stream``), else the log folder as a file stream.
         """
-        if self.log_stream is not None:
-            return self.log_stream.select(*MESSAGE_KEY, "line").dropDuplicates(MESSAGE_KEY)
-        reader = self.spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", ANY_AGE)
-        if self.log_files:
-            reader = reader.option("pathGlobFilter", self.log_files)
-        if self.settings.max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", self.settings.max_files_per_trigger)
-        log = reader.parquet(self.log_path)
-        return log.select(*MESSAGE_KEY, "line").dropDuplicates(MESSAGE_KEY)
+        log = self.log_stream
+        if log is None:
+            reader = self.spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", ANY_AGE)
+            if self.log_files:
+                reader = reader.option("pathGlobFilter", self.log_files)
+            if self.settings.max_files_per_trigger:
+                reader = reader.option("maxFilesPerTrigger", self.settings.max_files_per_trigger)
+            log = reader.parquet(self.log_path)
+        block = F.floor(F.col("kafka_offset") / F.lit(OFFSET_BLOCK)).alias("block")
+        return (
+            log.select(*MESSAGE_KEY, "line", block)
+            .groupBy("kafka_partition", "block")
+            .applyInPandasWithState(first_reads, MESSAGE_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        )
 
     def copy_messages(self, sink_path: str, available_now: bool = True) -> StreamingQuery:
         """Write the distinct messages (partition, offset, line as stored) to a Parquet file sink.
 
         The file sink and the checkpoint under the work folder make the copy
         exactly-once: a restarted run resumes after the last committed file,
-        and a re-read message is dropped by the de-duplication state.
+        and the ranges of seen offsets drop a re-read message.
         """
-        writer = (
-            self.messages()
-            .writeStream.format("parquet")
-            .option("path", sink_path)
-        )
+        writer = self.messages().writeStream.format("parquet").option("path", sink_path)
         query = self._start(writer, "messages", available_now)
         if available_now:
             query.awaitTermination()
         return query
 
-    # ------------------------------------------------------------------- gate
-
-    def _ban_table_users(self) -> DataFrame:
-        return self.ban_table.read().select("user_id")
-
-    def _window_counts(self, batch_panes: DataFrame, batch_id: int) -> DataFrame:
-        """Counts of the ban windows that the batch's panes fall in, over all panes so far.
-
-        History is limited to the batch's users and to panes that can share a
-        window with the batch's panes. A window is touched when one of its panes
-        comes from this batch, which a ``max`` of that flag finds inside the
-        same aggregation that counts it, with no join against the touched set.
-        """
-        s = self.settings
-        length_us = s.ban_window_seconds * MICROS
-        bounds = batch_panes.agg(F.min("pane_start_us").alias("lo"), F.max("pane_start_us").alias("hi")).first()
-        if bounds["lo"] is None:
-            return self.spark.createDataFrame([], "user_id bigint, window_start_us bigint, clicks bigint")
-        users = batch_panes.select("user_id").distinct()
-        history = (
-            self.panes.read(upto=batch_id)
-            .where(
-                (F.col("pane_start_us") > F.lit(bounds["lo"] - length_us))
-                & (F.col("pane_start_us") < F.lit(bounds["hi"] + length_us))
-            )
-            .join(users, "user_id", "left_semi")
-            .select("user_id", "pane_start_us", "n", (F.col(BATCH_COLUMN) == F.lit(batch_id)).alias("_new"))
-        )
-        spread = expand_panes(history, s.ban_window_seconds, s.ban_slide_seconds)
-        return (
-            spread.groupBy("user_id", "window_start_us")
-            .agg(F.sum("n").alias("clicks"), F.max("_new").alias("_touched"))
-            .where(F.col("_touched"))
-            .drop("_touched")
-        )
+    # ------------------------------------------------------------ micro-batch
 
     def _gate(self, batch: DataFrame, batch_id: int) -> None:
-        if self.changes.is_written(batch_id):
+        if self.finished.count() > batch_id:
             # Everything of this batch is written, but the stop came before the
             # stream noted it. The batch must still be read to its end, or the
-            # de-duplication state of its messages would never be committed.
+            # seen offsets of its messages would never be committed.
             batch.write.format("noop").mode("overwrite").save()
             return
-        s = self.settings
         parsed = ops.parse_messages(batch).persist()
         self.rejects.write(parsed.where(F.col("reason").isNotNull()), batch_id)
-        clicks = parsed.where(F.col("reason").isNull()).select(*ops.CLICK_COLUMNS)
-
-        # Users listed before the job began: in the ban table, never banned by the job.
-        # Fixed by a reliable checkpoint before this batch appends to the table, so
-        # a recomputed task (a lost executor) sees the same list.
-        job_banned = self.ban_times.read().select("user_id")
-        listed = (
-            self._ban_table_users()
-            .where(F.col("user_id").isNotNull())
-            .distinct()
-            .join(job_banned, "user_id", "left_anti")
-            .checkpoint(eager=True)
-        )
-        allowed = drop_listed(clicks, listed, "user_id").persist()
-
-        batch_panes = pane_counts(
-            allowed, ["user_id"], ops.event_time(), s.ban_slide_seconds, "n"
-        ).persist()
-        self.panes.write(batch_panes, batch_id)
-
-        known = (
-            self.ban_times.read(before=batch_id)
-            .groupBy("user_id")
-            .agg(F.min("banned_at").alias("known_at"))
-        )
-        length_us = s.ban_window_seconds * MICROS
-        first = (
-            self._window_counts(batch_panes, batch_id)
-            .where(F.col("clicks") > F.lit(s.ban_threshold))
-            .groupBy("user_id")
-            .agg(F.min(F.struct("window_start_us", "clicks")).alias("w"))
-            .select(
-                "user_id",
-                F.timestamp_micros(F.col("w.window_start_us") + F.lit(length_us)).alias("banned_at"),
-                F.col("w.clicks").alias("clicks"),
-            )
-        )
-        changed = (
-            first.join(known, "user_id", "left")
-            .where(F.col("known_at").isNull() | (F.col("banned_at") < F.col("known_at")))
-            .select("user_id", "banned_at", "clicks", F.col("known_at").isNull().alias("is_new"))
-            .persist()
-        )
+        allowed = self._allowed(parsed.where(F.col("reason").isNull()).select(*ops.CLICK_COLUMNS), batch_id).persist()
+        changed = self._changed_bans(allowed, batch_id).persist()
         self.ban_times.write(changed, batch_id)
         append_new_bans(self.ban_table, changed.where("is_new"))
-
-        current = (
-            known.select("user_id", F.col("known_at").alias("banned_at"))
-            .unionByName(changed.select("user_id", "banned_at"))
-            .groupBy("user_id")
-            .agg(F.min("banned_at").alias("banned_at"))
-        )
-        accepted = ops.apply_bans(allowed, current).withColumn("sign", F.lit(1))
-        published = accepted
-        if not changed.isEmpty():
-            # Only a new or earlier ban can withdraw clicks published before; the
-            # changelog is read for those users alone, and not at all otherwise.
-            moved = changed.select("user_id", "banned_at")
-            # No click before the earliest changed ban can be withdrawn; as a
-            # literal bound this filter reaches the Parquet scan, whose row-group
-            # statistics skip the older part of the changelog.
-            earliest_ms = changed.agg(F.min(F.unix_millis("banned_at")).alias("m")).first()["m"]
-            retracted = (
-                self.changes.read(before=batch_id)
-                .where(F.col("ts_ms") >= F.lit(earliest_ms))
-                .join(moved, "user_id")
-                .where(ops.event_time() >= F.col("banned_at"))
-                .groupBy(*ops.CLICK_COLUMNS)
-                .agg(F.sum("sign").alias("net"))
-                .where(F.col("net") > 0)
-                .select(*ops.CLICK_COLUMNS, F.lit(-1).alias("sign"))
-            )
-            published = accepted.unionByName(retracted)
-        published = published.persist()
-        # Net accepted clicks per heavy-user slide: a table with one row per slide,
-        # from which the newest window follows exactly, retractions included.
-        slide_ms = s.heavy_slide_seconds * 1000
-        pane = (F.floor(representable_ms(F.col("ts_ms")) / F.lit(slide_ms)) * F.lit(slide_ms)).cast("long")
-        per_slide = published.groupBy(pane.alias("pane_start_ms")).agg(F.sum("sign").cast("long").alias("n"))
-        self.slides.write(per_slide, batch_id)
-        # The changelog marks the batch as finished, so it comes last.
-        self.changes.write(published, batch_id)
-        published.unpersist()
-        for cached in (changed, batch_panes, allowed, parsed):
+        changes = self._changes(allowed, changed, batch_id).persist()
+        changes.count()
+        # The tables that follow from the changes do not need each other. Each is a
+        # row of small Spark jobs, so side by side they take less of the trigger.
+        steps = [self.changes.write, self._publish_totals, self._publish_heavy_users]
+        with ThreadPoolExecutor(len(steps)) as threads:
+            written = [threads.submit(inheritable_thread_target(self.spark)(step), changes, batch_id) for step in steps]
+        for step in written:
+            step.result()
+        self.finished.add(batch_id)
+        for cached in (changes, changed, allowed, parsed):
             cached.unpersist()
 
-    def _ensure_stores(self) -> None:
-        for store in (self.rejects, self.panes, self.ban_times, self.changes, self.totals, self.windows, self.slides):
-            store.ensure()
+    def _allowed(self, clicks: DataFrame, batch_id: int) -> DataFrame:
+        """The clicks of users who were not in the ban table before the job began.
 
-    def start_gate(self, available_now: bool) -> StreamingQuery:
-        self._ensure_stores()
-        return self._start(self.messages().writeStream.foreachBatch(self._gate), "gate", available_now)
+        The job's own bans are in the table too, but have a time. The batch's
+        listed users are fixed by a reliable checkpoint before the batch appends to
+        the table, so a recomputed task (a lost executor) sees the same list.
+        """
+        own = self.ban_times.read(batch_id).select("user_id")
+        if self.ban_times.has(batch_id):
+            # A batch that stopped after its bans were appended, and runs again.
+            own = own.union(self.ban_times.read_one(batch_id).select("user_id"))
+        users = clicks.select("user_id").distinct()
+        listed = users.join(self.ban_table.read(), "user_id", "left_semi").join(own, "user_id", "left_anti")
+        return drop_listed(clicks, listed.checkpoint(eager=True), "user_id")
+
+    def _changed_bans(self, allowed: DataFrame, batch_id: int) -> DataFrame:
+        """Bans that this batch begins or moves to an earlier time: user_id, last_pane, clicks, is_new.
+
+        Only windows around the batch's clicks can have come to exceed the limit,
+        so older panes are read for the batch's users, and near its panes.
+        """
+        s = self.settings
+        length = ops.slides_per_window(s.ban_window_seconds, s.ban_slide_seconds)
+        new = pane_counts(allowed, ["user_id"], F.col("ts_ms"), s.ban_slide_seconds).persist()
+        self.panes.write(new, batch_id)
+        bounds = new.agg(F.min("pane").alias("first"), F.max("pane").alias("last")).first()
+        earlier = self.panes.read(batch_id)
+        if bounds["first"] is not None:
+            near = F.col("pane").between(bounds["first"] - length, bounds["last"] + length)
+            earlier = earlier.where(near).join(new.select("user_id").distinct(), "user_id", "left_semi")
+        panes = summed("user_id", "pane")(earlier.unionByName(new))
+        known = earliest_bans(self.ban_times.read(batch_id)).select("user_id", F.col("last_pane").alias("known"))
+        return (
+            ops.first_windows_above(panes, s.ban_threshold, length)
+            .join(known, "user_id", "left")
+            .where(F.col("known").isNull() | (F.col("last_pane") < F.col("known")))
+            .select("user_id", "last_pane", "clicks", F.col("known").isNull().alias("is_new"))
+        )
+
+    def _changes(self, allowed: DataFrame, changed: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's accepted clicks, and those of earlier batches that its bans take back."""
+        slide = self.settings.ban_slide_seconds
+        bans = earliest_bans(self.ban_times.read(batch_id).unionByName(changed.drop("is_new")))
+        accepted = ops.apply_bans(allowed, bans, slide).withColumn("sign", F.lit(1))
+        first = changed.agg(F.min("last_pane")).first()[0]
+        if first is None:
+            return accepted
+        # No click before the earliest changed ban can be taken back; as a bound on
+        # the click's own time this filter reaches the Parquet scan, whose row-group
+        # statistics skip the older part of the changelog.
+        since = min(max((first + 1) * slide * 1000, -(2**63)), 2**63 - 1)
+        taken_back = (
+            net_changes(self.changes.read(batch_id).where(F.col("ts_ms") >= F.lit(since)))
+            .join(changed.select("user_id", "last_pane"), "user_id")
+            .where(ops.is_banned(slide))
+            .select(*ops.CLICK_COLUMNS, F.lit(-1).alias("sign"))
+        )
+        return accepted.unionByName(taken_back)
 
     # ---------------------------------------------------------------- reports
 
-    def _publish_totals(self, totals: DataFrame, batch_id: int) -> None:
-        current = totals.where(F.col("clicks") > 0).persist()
-        self.totals.write(current, batch_id)
-        province = ops.daily_province_ad_clicks(current)
-        top = ops.top_ads_per_province(province, self.settings.top_k)
+    def _publish_totals(self, changes: DataFrame, batch_id: int) -> None:
+        """This batch's snapshot: the one before plus the changes."""
+        new = ops.daily_city_ad_clicks(changes, F.sum("sign"))
+        totals = self.totals.one(batch_id - 1).unionByName(new)
+        self.totals.write(summed(*TOTALS_SCHEMA.fieldNames()[:-1], value="clicks")(totals), batch_id)
+        current = self.totals.one(batch_id)
+        top = ops.top_ads_per_province(ops.daily_province_ad_clicks(current), self.settings.top_k)
         top.write.mode("overwrite").parquet(self.top_ads_path)
         self.sinks.totals_snapshot(current, batch_id)
         self.sinks.top_ads(self.top_ads(), batch_id)
-        current.unpersist()
-
-    def start_totals(self, available_now: bool) -> StreamingQuery:
-        self._ensure_stores()
-        changes = self.changes.stream()
-        totals = changes.groupBy(
-            utc_day_text(F.col("ts_ms")).alias("date"), "province", "city", "ad_id"
-        ).agg(F.sum("sign").cast("long").alias("clicks"))
-        writer = totals.writeStream.outputMode("complete").foreachBatch(self._publish_totals)
-        return self._start(writer, "totals", available_now)
-
-    def _publish_windows(self, windows: DataFrame, batch_id: int) -> None:
+
+    def _publish_heavy_users(self, changes: DataFrame, batch_id: int) -> None:
+        """Replace the heavy-user table with the newest window.
+
+        It ends at the first slide boundary after the latest accepted click, which a
+        table of accepted clicks per slide tells, clicks taken back included.
+        """
         s = self.settings
-        self.windows.write(windows.select("user_id", F.col("window.end").alias("window_end"), "clicks"), batch_id)
-        # The newest window ends at the first slide boundary after the latest
-        # accepted click: after the last slide whose net accepted count is positive.
-        slide_ms = s.heavy_slide_seconds * 1000
-        last = (
-            self.slides.read()
-            .groupBy("pane_start_ms")
-            .agg(F.sum("n").alias("n"))
-            .where(F.col("n") > 0)
-            .agg(F.max("pane_start_ms").alias("m"))
-        )
-        last_pane = last.first()["m"]
-        if last_pane is None:
-            heavy = self.heavy_users(upto=batch_id).limit(0)
-        else:
-            # Only the newest window's rows are read: the filter on window_end
-            # reaches the Parquet scan, so the growing update history is skipped.
-            heavy = self.heavy_users(upto=batch_id, window_end_ms=last_pane + slide_ms)
+        pane = pane_number(F.col("ts_ms"), s.heavy_slide_seconds).alias("pane")
+        per_user = summed("user_id", "pane")(changes.select("user_id", pane, F.col("sign").cast("long").alias("n")))
+        self.accepted_panes.write(per_user, batch_id)
+        self.slides.write(summed("pane")(self.accepted_panes.read_one(batch_id)), batch_id)
+        filled = summed("pane")(self.slides.read(batch_id + 1))
+        last = filled.agg(F.max("pane")).first()[0] or 0
+        length = ops.slides_per_window(s.heavy_window_seconds, s.heavy_slide_seconds)
+        # The filter on the pane reaches the scan, so older clicks are skipped.
+        newest = self.accepted_panes.read(batch_id + 1).where(F.col("pane") > F.lit(last - length))
+        end = window_stamp(pane_time(F.lit(last + 1), s.heavy_slide_seconds)).alias("timestr")
+        clicks = newest.groupBy("user_id").agg(F.sum("n").alias("clicks"))
+        heavy = clicks.where(F.col("clicks") > F.lit(s.heavy_threshold)).select("user_id", end, "clicks")
         heavy.write.mode("overwrite").parquet(self.latest_heavy_path)
         self.sinks.latest_heavy_users(self.latest_heavy_users(), batch_id)
 
-    def start_heavy_users(self, available_now: bool) -> StreamingQuery:
-        self._ensure_stores()
-        s = self.settings
-        changes = self.changes.stream()
-        windows = changes.groupBy(
-            "user_id",
-            F.window(
-                ops.event_time(), f"{s.heavy_window_seconds} seconds", f"{s.heavy_slide_seconds} seconds"
-            ),
-        ).agg(F.sum("sign").cast("long").alias("clicks"))
-        writer = windows.writeStream.outputMode("update").foreachBatch(self._publish_windows)
-        return self._start(writer, "heavy_users", available_now)
-
     # -------------------------------------------------------------------- run
 
     def _start(self, writer, name: str, available_now: bool) -> StreamingQuery:
@@ -430,35 +365,27 @@ class ClickJob:
             writer = writer.trigger(processingTime=f"{self.settings.trigger_seconds} seconds")
         return writer.start()
 
-    def run_available(self) -> None:
-        """Consume every log file present now, then stop; resumes from the checkpoints."""
-        self.start_gate(True).awaitTermination()
-        self.start_totals(True).awaitTermination()
-        self.start_heavy_users(True).awaitTermination()
+    def start(self, available_now: bool = False) -> StreamingQuery:
+        """Start the job, continuously on its trigger interval or over what is there now."""
+        return self._start(self.messages().writeStream.foreachBatch(self._gate), "clicks", available_now)
 
-    def start(self) -> list[StreamingQuery]:
-        """Start the three queries continuously, on the job's trigger interval."""
-        return [self.start_gate(False), self.start_totals(False), self.start_heavy_users(False)]
+    def run_available(self) -> None:
+        """Consume every log file present now, then stop; resumes from the checkpoint."""
+        self.start(available_now=True).awaitTermination()
 
     # ----------------------------------------------------------------- tables
 
     def accepted_clicks(self) -> DataFrame:
-        """The clicks published so far, each message once (net of retractions)."""
-        return (
-            self.changes.read()
-            .groupBy(*ops.CLICK_COLUMNS)
-            .agg(F.sum("sign").alias("net"))
-            .where(F.col("net") > 0)
-            .select(*ops.CLICK_COLUMNS)
-        )
+        """The clicks accepted so far, each message once."""
+        return net_changes(self.changes.read(self.finished.count())).select(*ops.CLICK_COLUMNS)
 
     def running_totals(self) -> DataFrame:
         """The newest running-totals snapshot."""
-        return self.totals.latest()
+        return self.totals.one(self.finished.count() - 1)
 
     def totals_snapshots(self) -> DataFrame:
         """Every running-totals snapshot, tagged with the batch that wrote it."""
-        return self.totals.read()
+        return self.totals.read(self.finished.count())
 
     def top_ads(self) -> DataFrame:
         """The top-5 table as the last trigger left it."""
@@ -467,18 +394,11 @@ class ClickJob:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(self.top_ads_path)
 
-    def heavy_users(self, upto: int | None = None, window_end_ms: int | None = None) -> DataFrame:
-        """Every heavy-user row emitted so far, each (user, window) at its latest count.
-
-        ``window_end_ms`` restricts the result to the window ending then.
-        """
-        updates = self.windows.read(upto=upto)
-        if window_end_ms is not None:
-            updates = updates.where(F.col("window_end") == F.timestamp_millis(F.lit(window_end_ms)))
-        latest = updates.groupBy("user_id", "window_end").agg(F.max_by("clicks", BATCH_COLUMN).alias("clicks"))
-        return latest.where(F.col("clicks") > F.lit(self.settings.heavy_threshold)).select(
-            "user_id", window_stamp(F.col("window_end")).alias("timestr"), "clicks"
-        )
+    def heavy_users(self) -> DataFrame:
+        """Every user and window over the limit, by all clicks accepted so far."""
+        s = self.settings
+        panes = summed("user_id", "pane")(self.accepted_panes.read(self.finished.count()))
+        return ops.heavy_users_from_panes(panes, s.heavy_threshold, s.heavy_window_seconds, s.heavy_slide_seconds)
 
     def latest_heavy_users(self) -> DataFrame:
         """The heavy-user table of the newest window, as the last trigger left it."""
@@ -492,13 +412,9 @@ class ClickJob:
 
     def current_bans(self) -> DataFrame:
         """Each banned user's current ban time and the count of the window that banned them."""
-        return (
-            self.ban_times.read()
-            .groupBy("user_id")
-            .agg(F.min(F.struct("banned_at", "clicks")).alias("b"))
-            .select("user_id", "b.banned_at", "b.clicks")
-        )
+        bans = earliest_bans(self.ban_times.read(self.finished.count()))
+        return bans.select("user_id", ops.ban_time(self.settings.ban_slide_seconds), "clicks")
 
     def rejected_messages(self) -> DataFrame:
         """Every quarantined message with the reason."""
-        return self.rejects.read().drop(BATCH_COLUMN)
+        return self.rejects.read(self.finished.count())

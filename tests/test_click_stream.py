@@ -71,7 +71,7 @@ def _batch_expectations(spark, log_folder, stored):
     log = spark.read.parquet(log_folder)
     allowed = ops.blacklist_filter(ops.parse_click_log(log), stored)
     bans = ops.detect_offenders(allowed)
-    accepted = ops.apply_bans(allowed, bans)
+    accepted = ops.apply_bans(allowed, ops.ban_panes(allowed))
     totals = ops.daily_city_ad_clicks(accepted)
     return {
         "accepted": accepted,
@@ -286,12 +286,12 @@ def test_random_arrival_orders_match_the_batch_rules(spark, tmp_path):
     )
     banned = {r.user_id for r in expected["bans"].collect()}
     assert banned, "the made-up clicks include at least one ban"
-    assert job.changes.read().where("sign = -1").count() > 0, "the arrival order forces retractions"
+    assert job.changes.read(job.finished.count()).where("sign = -1").count() > 0, "the arrival order forces retractions"
     table_users = [r.user_id for r in job.bans().collect()]
     assert sorted(table_users) == sorted([5] + list(banned))
 
 
-@pytest.mark.parametrize("store", ["panes", "slides", "changes"])
+@pytest.mark.parametrize("store", ["panes", "slides", "changes", "totals", "ban_times"])
 def test_job_restarts_after_a_stop_behind_a_store_write(spark, tmp_path, store):
     """The streaming query itself is stopped by an error right after the write, then started anew."""
     log_folder = str(tmp_path / "log")
@@ -320,3 +320,39 @@ def test_job_restarts_after_a_stop_behind_a_store_write(spark, tmp_path, store):
     assert canonical(job.heavy_users().collect()) == canonical(expected["heavy"].collect())
     assert len(job.latest_heavy_users().collect()) == 1
     assert canonical(job.bans().collect()) == [(1, 101)]
+
+
+def test_a_stop_within_a_write_shows_and_counts_nothing_twice(spark, tmp_path):
+    """Half of a changelog batch is written when the job stops; its tables stay at the batch before."""
+    log_folder = str(tmp_path / "log")
+    os.makedirs(log_folder)
+    writer = LogWriter(log_folder)
+    writer.write([writer.line(T0 + k * 1_000, 4, ad=k % 3) for k in range(40)])
+    ban_table = str(tmp_path / "bans")
+    stored = spark.createDataFrame([], BAN_TABLE_SCHEMA)
+    stored.write.parquet(ban_table)
+    settings = ClickJobSettings(max_files_per_trigger=1)
+    job = ClickJob(spark, log_folder, ban_table, str(tmp_path / "work"), settings=settings)
+    job.run_available()
+    tables = [job.accepted_clicks, job.running_totals, job.heavy_users, job.totals_snapshots]
+    before = [canonical(table().collect()) for table in tables]
+
+    writer.write([writer.line(T0 + k * 100, 1, ad=k % 5) for k in range(90)])
+    write = job.changes.write
+
+    def write_half(rows, batch_id):
+        write(rows.where("kafka_offset % 2 = 0"), batch_id)
+        os.remove(os.path.join(job.changes.folder(batch_id, 1), "_SUCCESS"))
+        raise RuntimeError("stopped for the test")
+
+    job.changes.write = write_half
+    with pytest.raises(StreamingQueryException):
+        job.run_available()
+    assert [canonical(table().collect()) for table in tables] == before
+
+    job = ClickJob(spark, log_folder, ban_table, str(tmp_path / "work"), settings=settings)
+    job.run_available()
+    expected = _batch_expectations(spark, log_folder, stored)
+    assert canonical(job.accepted_clicks().collect()) == canonical(expected["accepted"].collect())
+    assert canonical(job.running_totals().collect()) == canonical(expected["totals"].collect())
+    assert canonical(job.heavy_users().collect()) == canonical(expected["heavy"].collect())

@@ -62,3 +62,22 @@ def test_the_stream_reads_a_folder_table_with_such_times(spark, logs):
     assert texts(totals) == texts(clicks.daily_city_ad_clicks(spark, logs[1]))
     assert totals.where(F.col("province") == "Odd").agg(F.sum("clicks")).first()[0] == 3
     assert stream.click_stream_source(spark, logs[1]).count() == 154
+
+
+def test_distant_times_share_no_window(spark, tmp_path):
+    """Made-up clicks an hour apart, written in nanoseconds, are neither a burst nor heavy use."""
+    start = START * 1_000_000
+    rows = [(0, n, None, None, f"{start + n * 3_600_000_000_000} Odd City 7 5") for n in range(101)]
+    # A real burst at such a time is one, and takes only the clicks after it.
+    rows += [(1, n, None, None, f"{start + n} Odd City 8 5") for n in range(101)]
+    rows += [(1, 101, None, None, f"{start - 10**9} Odd City 8 5"), (1, 102, None, None, f"{start + 10**9} Odd City 8 5")]
+    spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(str(tmp_path / "ad_log_lines.parquet"))
+    spark.createDataFrame([], BAN_TABLE_SCHEMA).write.parquet(str(tmp_path / "black_users.parquet"))
+    folder = str(tmp_path)
+    job = stream.click_job(spark, folder)
+    for banned in (clicks.detect_blacklist(spark, folder), job.current_bans(), job.bans(), stream.blacklist_sink(spark, folder)):
+        assert [row.user_id for row in banned.select("user_id").collect()] == [8]
+    for accepted in (clicks.blacklist_feedback(spark, folder), job.accepted_clicks()):
+        assert {row.user_id: row["count"] for row in accepted.groupBy("user_id").count().collect()} == {7: 101, 8: 102}
+    for heavy in (clicks.heavy_users_window(spark, folder), job.heavy_users()):
+        assert {row.user_id for row in heavy.select("user_id").collect()} == {8}

@@ -35,7 +35,7 @@ def test_sliding_counts_match_brute_force(spark, length_s, slide_s):
     rows = [(rng.choice([1, 2, 3, None]), base + rng.randrange(-5_000, 900_000)) for _ in range(400)]
     rows += [(7, -1_000), (7, 0), (7, 59_999)]  # around the epoch, including a negative time
     df = spark.createDataFrame(rows, "user_id bigint, ts_ms bigint")
-    got = sliding_counts(df, ["user_id"], F.timestamp_millis("ts_ms"), length_s, slide_s)
+    got = sliding_counts(df, ["user_id"], F.col("ts_ms"), length_s, slide_s)
     result = {
         (r.user_id, r.start_us): r.clicks
         for r in got.select("user_id", F.unix_micros("window_start").alias("start_us"), "clicks").collect()
