@@ -274,3 +274,50 @@ FROM allowed a JOIN bans b USING (user_id)
 GROUP BY a.user_id, b.banned_ms, b.clicks
 """
 )
+
+# Every order beside every earlier click of its buyer, of which the latest counts.
+AD_ORDER_ATTRIBUTION_SQL = (
+    _CLICK_STEPS
+    + """,
+orders AS (
+  SELECT order_id, member_id, amount, epoch_ms(TRY_CAST(order_time AS TIMESTAMP)) AS order_ms
+  FROM (SELECT DISTINCT order_id, member_id, order_time, amount FROM member_orders)
+  WHERE member_id IS NOT NULL
+    AND regexp_full_match(order_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND TRY_CAST(order_time AS TIMESTAMP) IS NOT NULL
+),
+credited AS (
+  SELECT order_id, member_id, amount, ad_id FROM (
+    SELECT o.*, a.ad_id, row_number() OVER (PARTITION BY order_id ORDER BY ts_ms DESC, ad_id) AS place
+    FROM orders o JOIN accepted a ON a.user_id = o.member_id AND a.ts_ms <= o.order_ms
+  ) WHERE place = 1
+),
+sales AS (
+  SELECT ad_id, count(*) AS orders, count(DISTINCT member_id) AS buyers, sum(coalesce(amount, 0)) AS amount
+  FROM credited GROUP BY ad_id
+),
+ads AS (SELECT ad_id, count(*) AS clicks, count(DISTINCT user_id) AS users FROM accepted GROUP BY ad_id)
+SELECT ad_id, clicks, users, coalesce(orders, 0) AS orders, coalesce(buyers, 0) AS buyers,
+       coalesce(amount, 0) AS amount
+FROM ads LEFT JOIN sales USING (ad_id)
+"""
+)
+
+SIMILAR_ADS_SQL = (
+    _CLICK_STEPS
+    + """,
+clicked AS (SELECT DISTINCT ad_id, user_id FROM accepted),
+users AS (SELECT ad_id, count(*) AS n FROM clicked GROUP BY ad_id),
+shared AS (
+  SELECT a.ad_id, b.ad_id AS similar_ad_id, count(*) AS shared_users
+  FROM clicked a JOIN clicked b ON a.user_id = b.user_id AND a.ad_id <> b.ad_id GROUP BY ALL
+),
+compared AS (
+  SELECT s.*, shared_users / (u.n + v.n - shared_users) AS similarity
+  FROM shared s JOIN users u ON u.ad_id = s.ad_id JOIN users v ON v.ad_id = similar_ad_id
+)
+SELECT ad_id, rank::INT AS rank, similar_ad_id, shared_users, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY ad_id ORDER BY similarity DESC, similar_ad_id) AS rank FROM compared
+) WHERE rank <= 10
+"""
+)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import matrix as mx
 from tessera.operators import stats
+from tessera.operators.species import predicted_species
 from tessera.session import checkpoint_root, new_work_path
 from tessera.sources import text
 from tessera.sources.tables import read_table
@@ -108,7 +109,14 @@ def csv_feature_scan(spark: SparkSession, data_dir: str, rejects_path: str | Non
     """Four-value feature vectors from the measurement lines; bad lines written aside."""
     features, rejected = text.split_measure_lines(read_table(spark, data_dir, "measure_lines", "line"))
     rejected.write.mode("overwrite").parquet(rejects_path or new_work_path(spark, "measure_rejects"))
-    return features
+    return features.select("features")
+
+
+def species_prediction(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """The species of every measurement as learnt from the others; bad lines written aside."""
+    measures, rejected = text.split_measure_lines(read_table(spark, data_dir, "measure_lines", "line"))
+    rejected.write.mode("overwrite").parquet(rejects_path or new_work_path(spark, "measure_rejects"))
+    return predicted_species(measures.withColumnRenamed("label", "species"))
 
 
 def csv_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:

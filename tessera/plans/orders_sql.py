@@ -196,3 +196,66 @@ SELECT member_id, mobile_valid, login_3m, order_12m, '2024-03-31' AS dt FROM mem
 
 # One stored day of the tag table.
 TAG_DAY_SQL = "SELECT member_id, mobile_valid, login_3m, order_12m, dt FROM member_tags WHERE dt = '2024-03-30'"
+
+# Each buyer compared with every other one.
+MEMBER_RFM_SCORES_SQL = r"""
+WITH parts AS (
+  SELECT DISTINCT order_id, member_id, amount,
+    regexp_extract(order_date, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$',
+                   ['y', 'm', 'd']) AS p
+  FROM member_orders WHERE member_id IS NOT NULL
+),
+dated AS (
+  SELECT *, TRY_CAST(p.y || '-' || lpad(p.m, 2, '0') || '-' || lpad(p.d, 2, '0') AS DATE) AS day FROM parts
+),
+members AS (
+  SELECT member_id, (DATE '2024-03-31' - max(day))::INT AS recency_days, count(*) AS orders,
+         round(coalesce(sum(amount), 0), 2) AS amount
+  FROM dated WHERE day <= DATE '2024-03-31' GROUP BY member_id
+)
+SELECT member_id, recency_days, orders, amount,
+  (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS r_score,
+  (1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER ())::INT AS f_score,
+  (1 + 5 * (rank() OVER (ORDER BY amount) - 1) // count(*) OVER ())::INT AS m_score
+FROM members
+"""
+
+ORDER_COHORT_RETENTION_SQL = (
+    _ORDERS
+    + """,
+first AS (
+  SELECT member_id, date_trunc('month', min(day)) AS month FROM dated
+  WHERE day IS NOT NULL AND member_id IS NOT NULL GROUP BY member_id
+),
+size AS (SELECT month, count(*) AS members FROM first GROUP BY month)
+SELECT strftime(f.month, '%Y-%m') AS cohort, date_diff('month', f.month, d.day)::INT AS months_later,
+       any_value(s.members) AS cohort_members, count(DISTINCT d.member_id) AS active_members,
+       count(*) AS orders, coalesce(sum(d.amount), 0) AS amount
+FROM dated d JOIN first f USING (member_id) JOIN size s ON s.month = f.month
+WHERE d.day IS NOT NULL GROUP BY 1, 2
+"""
+)
+
+TAG_CHANGE_REPORT_SQL = """
+WITH days AS (
+  SELECT dt, lag(dt) OVER (ORDER BY dt) AS prev_dt FROM (SELECT DISTINCT dt FROM member_tags)
+),
+members AS (SELECT DISTINCT member_id FROM member_tags),
+states AS (
+  SELECT DISTINCT member_id, dt, tag, coalesce(value::VARCHAR, 'null') AS state FROM (
+    SELECT member_id, dt, unnest([{'tag': 'mobile_valid', 'value': mobile_valid}, {'tag': 'login_3m', 'value': login_3m},
+                                  {'tag': 'order_12m', 'value': order_12m}], recursive := true)
+    FROM member_tags)
+),
+grid AS (
+  SELECT m.member_id, d.dt, d.prev_dt, t.tag FROM members m, days d, (SELECT DISTINCT tag FROM states) t
+  WHERE d.prev_dt IS NOT NULL
+)
+SELECT g.tag, g.dt, g.prev_dt, coalesce(a.state, 'absent') AS from_state, coalesce(b.state, 'absent') AS to_state,
+       count(DISTINCT g.member_id) AS members
+FROM grid g
+LEFT JOIN states a ON a.member_id = g.member_id AND a.tag = g.tag AND a.dt = g.prev_dt
+LEFT JOIN states b ON b.member_id = g.member_id AND b.tag = g.tag AND b.dt = g.dt
+WHERE a.state IS NOT NULL OR b.state IS NOT NULL
+GROUP BY ALL
+"""

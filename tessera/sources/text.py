@@ -15,12 +15,13 @@ SURROUNDING_SPACE = r"^\s+|\s+\z"
 
 
 def split_measure_lines(lines: DataFrame, n_features: int = 4) -> tuple[DataFrame, DataFrame]:
-    """Split raw CSV lines into (features, rejected lines).
+    """Split raw CSV lines into (features and label, rejected lines).
 
     A line is accepted when its first ``n_features`` comma-separated fields,
-    trimmed, are all decimal numbers; later fields are ignored.
+    trimmed, are all decimal numbers. The next field, trimmed, is its ``label``,
+    null when missing or empty; later fields are ignored.
     """
-    fields = F.split(F.col("line"), ",", n_features + 1)
+    fields = F.split(F.col("line"), ",", n_features + 2)
     values = [F.regexp_replace(F.get(fields, k), SURROUNDING_SPACE, "") for k in range(n_features)]
     valid = F.size(fields) >= n_features
     for v in values:
@@ -29,8 +30,9 @@ def split_measure_lines(lines: DataFrame, n_features: int = 4) -> tuple[DataFram
         "line",
         F.coalesce(valid, F.lit(False)).alias("_ok"),
         F.array(*[v.cast("double") for v in values]).alias("features"),
+        F.nullif(F.regexp_replace(F.get(fields, n_features), SURROUNDING_SPACE, ""), F.lit("")).alias("label"),
     )
-    accepted = marked.where("_ok").select("features")
+    accepted = marked.where("_ok").select("features", "label")
     rejected = marked.where(~F.col("_ok")).select("line")
     return accepted, rejected
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import clicks, clicks_sql, numeric, numeric_sql, orders_sql, periods, stream, tags, timeline
+from tessera.plans import clicks, clicks_sql, members, numeric, numeric_sql, orders_sql, periods, stream, tags, timeline
 
 from .helpers import assert_same_rows
 
@@ -43,6 +43,11 @@ CASES = [
     (timeline.normalize_event_times, orders_sql.VALID_ORDER_TIMES_SQL),
     (timeline.event_order_audit, orders_sql.PAYMENT_ORDER_AUDIT_SQL),
     (timeline.elapsed_time_stats, orders_sql.PAYMENT_DELAY_STATS_SQL),
+    (members.ad_order_attribution, clicks_sql.AD_ORDER_ATTRIBUTION_SQL),
+    (members.similar_ads, clicks_sql.SIMILAR_ADS_SQL),
+    (members.member_rfm_scores, orders_sql.MEMBER_RFM_SCORES_SQL),
+    (members.order_cohort_retention, orders_sql.ORDER_COHORT_RETENTION_SQL),
+    (members.tag_change_report, orders_sql.TAG_CHANGE_REPORT_SQL),
     (periods.same_day_prior_months, orders_sql.SAME_DAY_PRIOR_MONTHS_SQL),
     (periods.same_day_prior_quarters, orders_sql.SAME_DAY_PRIOR_QUARTERS_SQL),
     (periods.same_day_prior_years, orders_sql.SAME_DAY_PRIOR_YEARS_SQL),
