@@ -9,7 +9,6 @@ that thousands of text pieces are parsed side by side.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from functools import lru_cache
 
@@ -20,9 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 UNKNOWN = "und"
-# Characters told apart; everything else, white space and signs included, is one more.
-LETTERS = 62
-OTHER, PADDING = 0, 63
+# The automata read 64 symbols: one for all that is no letter, one for padding, one for each of
+# the most frequent letters, and 62 digits that spell the other letters, three for each. The
+# first digit is one of the symbols that no frequent letter has.
+OTHER, PADDING, SPELLED = 0, 63, 255
+DIGITS = 62
+LAST_CHAR = 0xFFFF
+FIRST_DIGITS = LAST_CHAR // DIGITS**2 + 1
+LETTERS = DIGITS - FIRST_DIGITS
 # Texts are parsed in pieces of this many characters; a cut costs at most one phrase.
 PIECE = 256
 CHARS_AT_ONCE = 1 << 21
@@ -58,21 +62,38 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return steps
 
 
+@lru_cache(maxsize=1)
+def spelled_letters() -> np.ndarray:
+    """Per character whether it is a letter, and so to be spelled unless it is a frequent one."""
+    letters = [chr(point).isalpha() for point in range(LAST_CHAR + 1)]
+    return np.where(letters, SPELLED, OTHER).astype("uint8")
+
+
 class PhraseCounter:
     """Counts, per language, the phrases that a text needs."""
 
     def __init__(self, samples: tuple[tuple[str, str], ...]) -> None:
         letters = Counter(char for _, sample in samples for char in sample.lower() if char.isalpha())
-        self.codes = np.zeros(0x10000, dtype="uint8")
+        self.codes = spelled_letters().copy()
         for code, (letter, _) in enumerate(letters.most_common(LETTERS), start=1):
-            self.codes[min(ord(letter), 0xFFFF)] = code
-        self.codes[0xFFFF] = OTHER
+            self.codes[min(ord(letter), LAST_CHAR)] = code
         self.languages = [language for language, _ in samples]
         self.tables = [self._table(self.encode(sample).tolist()) for _, sample in samples]
 
     def encode(self, text: str) -> np.ndarray:
         points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")
-        return self.codes[np.minimum(points, 0xFFFF)]
+        points = np.minimum(points, LAST_CHAR)
+        codes = self.codes[points]
+        spelled = codes == SPELLED
+        if not spelled.any():
+            return codes
+        lengths = np.where(spelled, 3, 1)
+        first = (np.cumsum(lengths) - lengths)[spelled]
+        codes, letters = np.repeat(codes, lengths), points[spelled]
+        codes[first] = 1 + LETTERS + letters // DIGITS**2
+        codes[first + 1] = 1 + letters // DIGITS % DIGITS
+        codes[first + 2] = 1 + letters % DIGITS
+        return codes
 
     @staticmethod
     def _table(codes: list[int]) -> np.ndarray:
@@ -121,7 +142,8 @@ def _counter(samples: tuple[tuple[str, str], ...]) -> PhraseCounter:
     return PhraseCounter(samples)
 
 
-_LETTER = re.compile(r"[^\W\d_]")
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
 
 
 def joined_samples(openings: list[tuple[str, str]]) -> tuple[tuple[str, str], ...]:
@@ -166,7 +188,7 @@ def training_samples(labelled: DataFrame, docs_each: int = 80, chars_each: int =
     openings = labelled.where(F.col("doc_id").isin(chosen) & F.col("lang").isNotNull()).select(
         "lang", F.substring("text", 1, chars_each).alias("opening")
     )
-    texts = {(row.lang, row.opening) for row in openings.collect() if _LETTER.search(row.opening or "")}
+    texts = {(row.lang, row.opening) for row in openings.collect() if has_letter(row.opening)}
     return joined_samples(without_mislabelled(sorted(texts, key=lambda pair: pair[::-1])))
 
 
@@ -196,7 +218,7 @@ def identify(text: str | Column, samples: tuple[tuple[str, str], ...]) -> Column
         places, group, held = [], [], 0
         for place, text in enumerate(texts):
             text = text.as_py()
-            if samples and text and _LETTER.search(text):
+            if samples and has_letter(text):
                 places.append(place)
                 group.append(text)
                 held += len(text)

@@ -22,6 +22,7 @@ from tessera.llm.vectors import block_rows, bounded_sample, field, matrix, usabl
 
 CELL_ROWS = 2048  # larger cells are compared in blocks of about this many vectors
 QUERY_ROWS = 1024
+LEAST_SEEN = 200  # different vectors that a query looks at, whatever share of a small table they are
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -113,7 +114,8 @@ def nearest_vectors(
     ``embeddings`` (vec_id, embedding); all rows are candidates. The codebooks
     are fitted on ``sampled`` vectors at most. A query looks at the cells that
     hold the nearest ``share`` of all vectors: with vectors that fill their
-    space evenly, as the hardest case, 0.6 finds about 95% of the neighbours.
+    space evenly, as the hardest case, 0.6 finds about 95% of the neighbours. It
+    looks at ``LEAST_SEEN`` vectors at least, so a small table is searched whole.
     Ties go to the smaller vec_id. Vectors that ``usable_vectors`` leaves out
     neither ask nor answer.
 
@@ -135,7 +137,7 @@ def nearest_vectors(
     groups = smallest.groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
     distinct = settled(groups.select(F.col("ids")[0].alias("vec_id"), "ids", "vector", cell_of("vector").alias("cell")))
     sizes = {row.cell: row["count"] for row in distinct.groupBy("cell").count().collect()}
-    wanted = share * sum(sizes.values())
+    wanted = max(share * sum(sizes.values()), LEAST_SEEN, nearest + 1)
 
     @F.arrow_udf("array<int>")
     def cells_to_visit(column: pa.Array) -> pa.Array:

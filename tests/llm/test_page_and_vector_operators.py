@@ -140,3 +140,15 @@ def test_components_of_chains_and_stars(spark):
     links = [(n, n + 1) for n in range(100, 160)] + [(7, n) for n in range(8, 40)] + [(3, 3), (None, 4)]
     rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {row.node: row.component for row in rows} == {n: 100 for n in range(100, 161)} | {n: 7 for n in range(7, 40)}
+
+
+@pytest.mark.parametrize("size", [2, 3, 12, 15, 20])
+def test_small_tables_give_every_neighbour_due(spark, size):
+    points = np.random.default_rng(size).normal(size=(size, 8)).astype("float32").astype("float64")
+    rows = [(at, point.tolist()) for at, point in enumerate(points)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = {(row.query_id, row.rank): row.vec_id for row in nearest_vectors(frame, F.lit(True)).collect()}
+    distances = np.sqrt(((points[:, None] - points) ** 2).sum(2))
+    np.fill_diagonal(distances, np.inf)
+    order = distances.argsort(axis=1)[:, : min(10, size - 1)]
+    assert found == {(query, rank): near for query, row in enumerate(order.tolist()) for rank, near in enumerate(row, 1)}
