@@ -14,11 +14,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tessera.llm.words import SPLIT_PATTERN, WordIds, id_lists
+from tessera.llm.words import WordIds, id_lists, pieces_of
 
 NONE = -1
 
@@ -183,11 +182,11 @@ def read_ranks(ranks_file: str) -> dict[bytes, int]:
 
 @lru_cache(maxsize=2)
 def _encoder(ranks_file: str) -> WordIds:
-    ranks, split = read_ranks(ranks_file), regex.compile(SPLIT_PATTERN).findall
+    ranks = read_ranks(ranks_file)
     queue = RankQueue(ranks)
 
     def encode(texts: list[str]) -> list[bytes]:
-        cut = [split(text) for text in texts]
+        cut = [pieces_of(text) for text in texts]
         ids = {piece: b"" for pieces in cut for piece in pieces}
         unranked = []
         for piece in ids:
@@ -225,17 +224,37 @@ def encode(text: str | Column, ranks_file: str) -> Column:
     return token_ids.asNondeterministic()(text)
 
 
+def bytes_of(lists: pa.ListArray, ranks_file: str) -> pa.Array:
+    """The bytes that each list of token ids stands for; null stays null."""
+    token = _token_bytes(ranks_file).__getitem__
+    ids, starts = lists.values.to_numpy(), lists.offsets.to_pylist()
+    rows = zip(starts, starts[1:], lists.is_valid().to_pylist(), strict=False)
+    return pa.array(
+        [b"".join(map(token, ids[start:end].tolist())) if valid else None for start, end, valid in rows],
+        type=pa.binary(),
+    )
+
+
 def decode(ids: str | Column, ranks_file: str) -> Column:
     """The bytes (binary) that an array of token ids stands for; null gives null."""
 
     @F.arrow_udf("binary")
     def text_bytes(lists: pa.Array) -> pa.Array:
-        token = _token_bytes(ranks_file).__getitem__
-        ids, starts = lists.values.to_numpy(), lists.offsets.to_pylist()
-        rows = zip(starts, starts[1:], lists.is_valid().to_pylist(), strict=False)
-        return pa.array(
-            [b"".join(map(token, ids[start:end].tolist())) if valid else None for start, end, valid in rows],
-            type=pa.binary(),
-        )
+        return bytes_of(lists, ranks_file)
 
     return text_bytes(ids)
+
+
+def encode_and_decode(text: str | Column, ranks_file: str) -> Column:
+    """struct(ids, decoded): what ``encode`` gives, and what ``decode`` makes of that.
+
+    For checking a vocabulary on a corpus. Both happen in one Python worker, which
+    takes half the memory of two and sends the ids only once.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = id_lists(_encoder(ranks_file), texts)
+        return pa.StructArray.from_arrays([ids, bytes_of(ids, ranks_file)], ["ids", "decoded"])
+
+    return both.asNondeterministic()(text)

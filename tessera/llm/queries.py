@@ -96,12 +96,13 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode the ids again, and return hashes of both."""
     ranks_file = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = read(spark, data_dir, "documents").select("doc_id", byte_bpe.encode("text", ranks_file).alias("ids"))
-    return encoded.select(
+    docs = read(spark, data_dir, "documents")
+    coded = docs.select("doc_id", byte_bpe.encode_and_decode("text", ranks_file).alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", ranks_file), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

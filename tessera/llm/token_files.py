@@ -14,13 +14,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
-from tessera.llm.words import SPLIT_PATTERN, WordIds, id_lists
+from tessera.llm.words import WordByWord, id_lists, pieces_of
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -31,6 +30,7 @@ ORC_OPTIONS = {
 }
 # The library's model is called for words beyond these, which costs far more than their memory.
 WORDS_KEPT = 500_000
+PIECES_KEPT = 200_000
 # Written as they are by the byte-level alphabet; the other bytes follow from U+0100 on.
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -44,25 +44,19 @@ def byte_alphabet() -> dict[int, str]:
 
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer_file: str) -> WordIds:
+def _encoder(tokenizer_file: str) -> WordByWord:
     """Word ids by the tokenizer's own merges, without its costly bookkeeping of offsets."""
-    model = Tokenizer.from_file(tokenizer_file).model
-    split, alphabet = regex.compile(SPLIT_PATTERN).findall, byte_alphabet()
+    model, alphabet = Tokenizer.from_file(tokenizer_file).model, byte_alphabet()
 
-    def encode(texts: list[str]) -> list[bytes]:
-        return [
-            array(
-                "I",
-                [
-                    token.id
-                    for piece in split(text)
-                    for token in model.tokenize(piece.encode().decode("latin-1").translate(alphabet))
-                ],
-            ).tobytes()
-            for text in texts
-        ]
+    @lru_cache(maxsize=PIECES_KEPT)
+    def piece_ids(piece: str) -> bytes:
+        tokens = model.tokenize(piece.encode().decode("latin-1").translate(alphabet))
+        return array("I", [token.id for token in tokens]).tobytes()
 
-    return WordIds(encode, limit=WORDS_KEPT)
+    def encode(word: str) -> bytes:
+        return b"".join(map(piece_ids, pieces_of(word)))
+
+    return WordByWord(encode, limit=WORDS_KEPT)
 
 
 def encode(text: str | Column, tokenizer_file: str, end_id: int) -> Column:
@@ -117,8 +111,10 @@ def token_positions(spark: SparkSession, folder: str) -> DataFrame:
     is computed file by file.
     """
     file = F.col("_metadata.file_name")
-    totals = read_tokens(spark, folder).groupBy(file.alias("file")).agg(F.sum("n_tokens").alias("total"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    totals = read_tokens(spark, folder).groupBy(file.alias("file")).agg(
+        F.sum("n_tokens").alias("total"), F.min("doc_id").alias("first")
+    )
+    earlier = Window.orderBy("first", "file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
     before = (
         Window.partitionBy("file").orderBy("doc_id", "crc").rowsBetween(Window.unboundedPreceding, -1)

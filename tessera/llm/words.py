@@ -10,15 +10,18 @@ than a faster merge.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import regex
 
 # The published split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+SPLIT = regex.compile(SPLIT_PATTERN).findall
 # Python's \s holds every character that the split pattern treats as white
 # space, so each cut made here is also a boundary there.
 BEFORE_WORD = re.compile(r" (?=\S)")
@@ -38,6 +41,18 @@ def words_of(text: str) -> list[str]:
     return words
 
 
+def pieces_of(word: str) -> list[str]:
+    """A word cut by the split pattern.
+
+    Most words are letters with at most some signs after them, which is told
+    much faster than by the pattern.
+    """
+    letters = word.rstrip(string.punctuation)
+    if letters.removeprefix(" ").isalpha():
+        return [letters] if len(letters) == len(word) else [letters, word[len(letters) :]]
+    return SPLIT(word)
+
+
 class WordIds:
     """Encodes texts, keeping the ids of the words it has met.
 
@@ -80,7 +95,30 @@ class WordIds:
         return packed
 
 
-def id_lists(words: WordIds, texts: pa.Array, ending: bytes = b"") -> pa.ListArray:
+class WordByWord(dict[str, bytes]):
+    """As ``WordIds``, for an encoder that gains nothing from many words at once.
+
+    ``encode`` takes one word with the space before it. At most ``limit`` words
+    are kept.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], limit: int) -> None:
+        super().__init__()
+        self.encode = encode
+        self.limit = limit
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word[1:] if word[0] == " " else " " + word)
+        if len(self) < self.limit and len(word) <= LONGEST_KEPT:
+            self[word] = ids
+        return ids
+
+    def of_texts(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The ids of each text; null counts as empty."""
+        return [b"".join(map(self.__getitem__, words_of(text or ""))) for text in texts]
+
+
+def id_lists(words: WordIds | WordByWord, texts: pa.Array, ending: bytes = b"") -> pa.ListArray:
     """The id list of each text, null counting as empty, each followed by ``ending``."""
     packed = [ids + ending for ids in words.of_texts(text.as_py() for text in texts)]
     starts = np.zeros(len(packed) + 1, dtype="int32")
