@@ -249,6 +249,19 @@ def test_languages_are_told_apart_on_documents_never_learnt_from(spark):
     assert sum(row.lang == row.found for row in rows) >= 0.95 * len(rows)
 
 
+def test_languages_with_thousands_of_letters_are_told_apart(spark):
+    """Everyday sentences; each text shares no whole sentence with the sample of its language."""
+    samples = (
+        ("ja", "今日は天気がとてもいいですね。私は毎朝コーヒーを飲みます。駅まで歩いて十分かかります。これはとても面白い本です。"),
+        ("ko", "오늘은 날씨가 아주 좋습니다. 저는 매일 아침 커피를 마십니다. 역까지 걸어서 십 분 걸립니다. 이 책은 아주 재미있습니다."),
+        ("zh", "今天天气非常好。我每天早上喝咖啡。走路到车站需要十分钟。这本书很有意思。我们明天一起去学校学习中文。"),
+    )
+    texts = {"ja": "私は毎日この本を飲みます。とてもいい駅ですね。", "ko": "저는 오늘 책을 아주 좋습니다.", "zh": "我今天去车站喝咖啡，这本书非常好。"}
+    texts |= {"und": "² ½ ① 12"}
+    found = spark.createDataFrame(list(texts.items()), "lang string, text string").select("lang", identify("text", samples)["lang"])
+    assert all(wanted == lang for wanted, lang in found.collect())
+
+
 def test_texts_without_letters_have_no_language(spark, odd_docs):
     samples = (("en", "the quick brown fox"), ("de", "der schnelle braune fuchs"))
     found = {row.text: row.found for row in odd_docs.select("text", identify("text", samples).alias("found")).collect()}
