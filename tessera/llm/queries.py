@@ -15,7 +15,7 @@ from tessera.llm.multi_index import nearest_vectors
 from tessera.llm.order_minhash import near_duplicates
 from tessera.llm.secret_ledger import ACCESS_KEY, ASSIGNED, LONG_HEX, secrets_found
 from tessera.llm.source_mix import mix, word_count
-from tessera.llm.url_rules import ALLOW, BLOCK, COMMON_PATTERNS, SiteRule, judge_urls
+from tessera.llm.url_rules import ALLOW, BLOCK, SiteRule, common_rules, judge_urls
 from tessera.llm.warc import archived_pages
 from tessera.session import new_work_path
 
@@ -109,7 +109,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be read, and the site rule that says so."""
     pages = read(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, SITE_RULES + COMMON_PATTERNS).select("page_id", "host", "path", "rule", "verdict")
+    return judge_urls(pages, SITE_RULES + common_rules()).select("page_id", "host", "path", "rule", "verdict")
 
 
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 from collections import defaultdict
+from random import Random
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from tessera.llm.components import connected_components
 from tessera.llm.grid_join import near_duplicate_vectors
 from tessera.llm.multi_index import nearest_vectors
 from tessera.llm.queries import SITE_RULES
-from tessera.llm.url_rules import ALLOW, BLOCK, COMMON_PATTERNS, PatternRule, judge_urls
+from tessera.llm.url_rules import ALLOW, BLOCK, PatternRule, RuleIndex, common_rules, judge_urls, parse_rules
 from tessera.session import new_work_path
 
 
@@ -67,7 +68,7 @@ URLS = {
 
 def test_the_longest_site_rule_decides_and_patterns_judge_the_rest(spark):
     pages = spark.createDataFrame([(url, "mine") for url in URLS], "url string, verdict string")
-    rows = judge_urls(pages, SITE_RULES + COMMON_PATTERNS).collect()
+    rows = judge_urls(pages, SITE_RULES + common_rules()).collect()
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows} == URLS
 
 
@@ -77,6 +78,46 @@ def test_rules_without_a_whole_token_still_apply(spark):
     assert {row.url: row.verdict for row in rows} == {"http://a/secrets": BLOCK, "http://a/b": ALLOW}
 
 
+def test_rule_lists_know_anchors_separators_and_exceptions():
+    lines = ["! ads", "[heading]", "", "||ad.net^", "|start.", "/end|", "/login^", "@@/login^help", "a.com##.box", "||b.com^$third-party", "||"]
+    rules = parse_rules([*lines, "/login^"])
+    assert [rule.pattern for rule in rules] == ["||ad.net^", "|start.", "/end|", "/login^", "/login^help"]
+    blocked = ["ad.net", "x.ad.net/", "AD.net:80/a", "start.org", "a/end", "a/login", "a/LOGIN?x", "a/login/é"]
+    allowed = ["bad.net", "ad.net.org/", "a/ad.net", "a.start.org", "a/end/", "a/login-x", "a/login_x", "a/login?help", ""]
+    index = RuleIndex(rules, {})
+    assert {address: index.judge(address) for address in blocked} == dict.fromkeys(blocked, (None, BLOCK))
+    assert {address: index.judge(address) for address in allowed} == dict.fromkeys(allowed, (None, ALLOW))
+
+
+def test_the_index_finds_what_running_every_rule_finds():
+    random = Random(4)
+    parts = ["ad", "Ads", "x1", "é", "\u212a", ".", "/", "-", "_", "?", "ad.net", "\n"]
+    signs = [*parts, "*", "^"]
+
+    def drawn(pool: list[str], most: int) -> str:
+        return "".join(random.choices(pool, k=random.randint(1, most)))
+
+    lines = [random.choice(["", "", "|", "||", "@@", "@@||"]) + drawn(signs, 4) + random.choice(["", "", "|"]) for _ in range(400)]
+    rules = parse_rules(lines)
+    verdicts = set()
+    for size in (10, 100, len(rules)):
+        chosen = tuple(random.sample(rules, size))
+        index = RuleIndex(chosen, {"ad": 9, "net": 2})
+        for _ in range(500):
+            address = drawn(parts, 7)
+            fitting = {rule.verdict for rule in chosen if rule.expression().match(address)}
+            assert index.judge(address) == (None, BLOCK if fitting == {BLOCK} else ALLOW), address
+            verdicts.add(fitting == {BLOCK})
+    assert verdicts == {True, False}
+
+
+def test_addresses_of_no_pages_keep_the_columns_of_the_caller(spark):
+    pages = spark.createDataFrame([], "url string, judged_0 int, Judged_1 int, host int")
+    judged = judge_urls(pages, common_rules())
+    assert judged.columns == ["url", "judged_0", "Judged_1", "host", "path", "rule", "verdict"]
+    assert judged.count() == 0
+
+
 def embedding_rows(count: int, seed: int) -> list[tuple[int, list | None]]:
     rng = np.random.default_rng(seed)
     points = rng.normal(size=(count, 16))
