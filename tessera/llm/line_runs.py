@@ -1,15 +1,19 @@
 """Removal of lines that many documents share, by levelled sorted runs of line hashes.
 
-Each batch of documents leaves a run: one row per line key with the number of
-documents that hold it and the largest of their ids, sorted by key. When a
-level has gathered ``fanout`` runs they are merged into one run of the next
-level, so a key is rewritten only as often as there are levels, and a new batch
-never touches the texts of earlier ones.
+A batch of documents comes down to one row per line key, with the number of
+documents that hold it and the largest of their ids. An anti-join with the runs
+of earlier batches leaves the keys not seen before, which become a sorted run of
+their own; so each key has its place in a single run. The few keys seen before
+are written beside them as recounts, and only these can have become common.
+When a level has gathered ``fanout`` runs, they are merged into one of the next
+level before another batch comes. A key is thus rewritten only as often as there
+are levels, and a new batch never touches the texts of earlier ones.
 """
 
 from __future__ import annotations
 
 import string
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,34 +73,59 @@ class LineRuns:
         )
 
     def add(self, docs: DataFrame) -> None:
-        """Count a batch of documents whose ids no earlier batch held."""
+        """Add a batch of documents whose ids no earlier batch held."""
+        self._merge_full_levels()
         keys = self.keyed_lines(docs).groupBy("high", "low")
-        self._write(keys.agg(F.count_distinct("doc_id").alias("docs"), F.max("doc_id").alias("last_doc")), 0)
+        counted = keys.agg(F.count_distinct("doc_id").alias("docs"), F.max("doc_id").alias("last_doc"))
+        if self.written:
+            # What this join leaves unmatched is the anti-join; the rest are recounts.
+            seen = self._rows().where("not seen").select("high", "low", F.lit(True).alias("seen"))
+            counted = counted.join(seen.hint("merge"), ["high", "low"], "left")
+            self._write(counted.withColumn("seen", F.col("seen").isNotNull()), 0)
+        else:
+            self._write(counted.withColumn("seen", F.lit(False)), 0)
 
     def _write(self, run: DataFrame, level: int) -> None:
         path = f"{self.folder}/level={level}/run={self.written}"
         self.written += 1
-        run.sortWithinPartitions("high", "low").write.parquet(path)
+        run.sortWithinPartitions("seen", "high", "low").write.partitionBy("seen").parquet(path)
         if level == len(self.levels):
             self.levels.append([])
         self.levels[level].append(path)
-        if len(self.levels[level]) == self.fanout:
-            merged = self._merged(self.levels[level])
-            self.levels[level] = []
-            self._write(merged, level + 1)
 
-    def _merged(self, paths: list[str]) -> DataFrame:
-        runs = self.spark.read.schema("high long, low long, docs long, last_doc long").parquet(*paths)
-        return runs.groupBy("high", "low").agg(F.sum("docs").alias("docs"), F.max("last_doc").alias("last_doc"))
+    def _merge_full_levels(self) -> None:
+        level = 0
+        while level < len(self.levels):
+            if len(self.levels[level]) >= self.fanout:
+                rows = self._rows(self.levels[level]).groupBy("high", "low")
+                # A recount stays one unless the key's own place is among the merged runs.
+                merged = rows.agg(F.sum("docs").alias("docs"), F.max("last_doc").alias("last_doc"), F.bool_and("seen").alias("seen"))
+                self._write(merged, level + 1)
+                self.levels[level] = []
+            level += 1
+
+    def _rows(self, paths: list[str] | None = None) -> DataFrame:
+        """Rows of the given runs, or of all: keys in their place, and recounts (``seen``)."""
+        paths = paths or [path for level in self.levels for path in level]
+        rows = self.spark.read.schema("high long, low long, docs long, last_doc long, seen boolean")
+        return rows.option("basePath", self.folder).parquet(*paths).drop("level", "run")
 
     def common(self) -> DataFrame:
-        """Keys found in at least ``min_docs`` documents, with the largest id that holds them."""
-        return self._merged([path for level in self.levels for path in level]).where(
-            F.col("docs") >= self.min_docs
-        )
+        """Keys found in at least ``min_docs`` documents, with the largest id that holds them.
+
+        They are written as a table, so that Spark knows their size when it joins them.
+        """
+        rows = self._rows()
+        again = rows.where("seen").groupBy("high", "low").agg(F.sum("docs").alias("more"), F.max("last_doc").alias("later"))
+        held = rows.where("not seen").join(again, ["high", "low"], "left")
+        docs = F.col("docs") + F.coalesce("more", F.lit(0))
+        path = f"{self.folder}/common={self.written}-{uuid.uuid4().hex[:8]}"
+        found = held.where(docs >= self.min_docs).select("high", "low", F.greatest("last_doc", "later").alias("last_doc"))
+        found.write.parquet(path)
+        return self.spark.read.schema(found.schema).parquet(path)
 
     def clean(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with a text that keeps the lines an anti-join with the runs leaves.
+        """``docs`` without the lines that the runs show to be common.
 
         A common line goes from every document but the one with the largest id
         that holds it. Adds ``n_lines`` (before) and ``n_dropped``, replacing

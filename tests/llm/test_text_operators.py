@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tessera.llm import byte_bpe, token_files
 from tessera.llm.language import UNKNOWN, identify, training_samples
-from tessera.llm.line_runs import drop_common_lines
+from tessera.llm.line_runs import LineRuns, drop_common_lines
 from tessera.llm.order_minhash import near_duplicates
 from tessera.llm.queries import tokenizer_file
 from tessera.llm.source_mix import mix, word_count
@@ -118,19 +118,30 @@ def cleaned_by_rule(docs: list[tuple], min_chars: int, min_docs: int) -> dict:
     return result
 
 
-@pytest.mark.parametrize("batches", [1, 4])
+@pytest.mark.parametrize("batches", [1, 4, 8])
 def test_common_lines_go_from_all_but_the_last_document(spark, batches):
     rng = random.Random(batches)
     pool = [f"{'É' if n % 3 else 'e'}xample Line {n}" for n in range(12)] + ["", "short", "\t", "ÀB" * 9]
     docs = [(n, "\n".join(rng.choice([str.upper, str, " {}\r".format])(rng.choice(pool)) for _ in range(rng.randint(1, 9)))) for n in range(60)]
     docs += [(60, None), (61, ""), (62, "\n\n"), (63, "\n".join([pool[0]] * 400))]
     frame = with_clashing_columns(spark.createDataFrame(docs, "doc_id long, text string"))
-    rows = drop_common_lines(frame, new_work_path(spark, "test-lines"), batches, min_chars=10, min_docs=5)
+    rows = drop_common_lines(frame, new_work_path(spark, "test-lines"), batches, min_chars=10, min_docs=5, fanout=2)
     found = {row.doc_id: (row.n_lines, row.n_dropped, row.text or "") for row in rows.collect()}
     assert found == cleaned_by_rule(docs, 10, 5)
     assert rows.where("line = 'mine'").count() == len(docs)
 
 
+def test_batches_in_any_order_give_each_line_one_place_in_the_runs(spark):
+    runs = LineRuns(spark, new_work_path(spark, "test-lines"), min_chars=1, min_docs=3, fanout=2)
+    batches = [[(9, "a\nb\nb"), (8, "c")], [(5, "a\nd"), (6, "d\nd")], [(1, "a\nb")], [], [(20, "b\ne"), (21, None)], [(3, "e"), (4, "d")]]
+    for batch in batches:
+        runs.add(spark.createDataFrame(batch, "doc_id long, text string"))
+        places = runs._rows().where("not seen")
+        assert places.count() == places.select("high", "low").distinct().count()
+    assert places.count() == 5
+    assert sorted(row.last_doc for row in runs.common().collect()) == [6, 9, 20]
+
+
 def test_near_copies_share_a_class_and_others_stay_alone(spark):
     base = [letters(seed, 300) for seed in range(4)]
 
