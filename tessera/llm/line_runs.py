@@ -27,8 +27,13 @@ def lines_of(text: Column) -> Column:
 
 
 def line_key(line: Column) -> Column:
-    """The line without white space at its ends and with A-Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(SPACE)), string.ascii_uppercase, string.ascii_lowercase)
+    """The line without white space at its ends and with A-Z in lower case.
+
+    Lines of ASCII alone, most of all lines, take the much faster ``lower``.
+    """
+    bare = F.btrim(line, F.lit(SPACE))
+    folded = F.translate(bare, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(bare) == F.char_length(bare), F.lower(bare)).otherwise(folded)
 
 
 class LineRuns:
@@ -56,13 +61,13 @@ class LineRuns:
 
         ``high`` and ``low`` are two independent 64-bit hashes of the line key.
         """
-        key = line_key(F.col("line"))
+        long_enough = F.char_length(F.btrim("line", F.lit(SPACE))) >= self.min_chars
         return (
             docs.select(
                 "doc_id", F.xxhash64("text").alias("copy"), F.posexplode(lines_of(F.col("text"))).alias("place", "line")
             )
-            .select("doc_id", "copy", "place", key.alias("key"))
-            .where(F.char_length("key") >= self.min_chars)
+            .where(long_enough)
+            .select("doc_id", "copy", "place", line_key(F.col("line")).alias("key"))
             .select(
                 "doc_id",
                 "copy",
