@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import attribution, members
+from tessera.operators import attribution, members, people
 from tessera.operators.timeline import distinct_orders, normalize_event_times
 from tessera.plans.clicks import blacklist_feedback
 from tessera.session import use_utc
@@ -49,3 +49,8 @@ def order_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members who kept, changed, gained or lost each tag value from one published day to the next."""
     return members.tag_change_report(read_table(spark, data_dir, "member_tags", "member_id", "dt", *TAGS), TAGS)
+
+
+def linked_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members whose accounts belong to one person, as far as shared mobiles and emails tell."""
+    return people.linked_members(read_table(spark, data_dir, "member_profile", "member_id", "mobile", "email"))
