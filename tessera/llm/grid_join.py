@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components, settled
 from tessera.llm.vectors import block_rows, bounded_sample, field, matrix, unit_rows, usable_vectors
+from tessera.operators.components import connected_components, settled
 
 AXES = 6
 BLOCK = 1024  # vectors per block

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.components import settled
 from tessera.llm.vectors import block_rows, bounded_sample, field, matrix, usable_vectors
+from tessera.operators.components import settled
 
 CELL_ROWS = 2048  # larger cells are compared in blocks of about this many vectors
 QUERY_ROWS = 1024

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from tessera.llm.components import connected_components, settled
+from tessera.operators.components import connected_components, settled
 from tessera.session import new_work_path
 
 WORD = re.compile(r"\w+")

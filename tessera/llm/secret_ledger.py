@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.components import settled
+from tessera.operators.components import settled
 
 LEDGER = "blob string, rules array<string>, findings array<struct<rule: string, start: bigint, end: bigint>>"
 FINDING = pa.struct([("rule", pa.string()), ("start", pa.int64()), ("end", pa.int64())])

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.components import settled
+from tessera.operators.components import settled
 
 # Documents of one source are ranked in strata of about this many, so that a
 # source of any size is spread over tasks.

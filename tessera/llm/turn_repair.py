@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.components import settled
+from tessera.operators.components import settled
 
 BLANK, DUPLICATE, TRUNCATED = "blank", "duplicate", "truncated"
 KEEP, REROLE, DELETE, INSERT = "KRDI"

@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.components import settled
+from tessera.operators.components import settled
 
 DICTIONARY_FRAME = 0x184D2A5D
 ENTRY_COLUMNS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
