@@ -3,26 +3,27 @@
 Two unit vectors with a cosine of at least c are at most epsilon = sqrt(2 - 2c)
 apart. The vectors are sorted by the cells of a grid of that width over their
 leading principal axes. The sorted sequence is joined with itself by intervals:
-starting from the whole, each pair of intervals is split into smaller ones, and
-pairs whose boxes are further apart than epsilon are dropped with everything in
-them. Blocks that remain are compared by matrix products.
+each task takes a pair of long intervals and splits them into blocks, and pairs
+of blocks whose boxes are further apart than epsilon are dropped with everything
+in them. Blocks that remain are compared by matrix products.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
-from tessera.llm.vectors import block_rows, bounded_sample, field, matrix, unit_rows, usable_vectors
+from tessera.llm.vectors import bounded_sample, matrix, unit_rows, usable_vectors
 from tessera.operators.components import connected_components, settled
 
 AXES = 6
-BLOCK = 1024  # vectors per block
-SPLIT_BITS = 3  # an interval splits into 8
+BLOCK = 1024  # vectors per block, at most
 
 
 def principal_axes(sample: np.ndarray, axes: int) -> np.ndarray:
@@ -35,8 +36,18 @@ def principal_axes(sample: np.ndarray, axes: int) -> np.ndarray:
     return np.pad(leading, ((0, 0), (0, axes - leading.shape[1])))
 
 
-def grid_sorted(vectors: DataFrame, epsilon: float, sampled: int) -> DataFrame:
-    """Add ``along`` (coordinates of the unit vector on the principal axes) and ``block``, numbered in grid order."""
+def stored_type(vectors: DataFrame) -> str:
+    """The NumPy type that holds the numbers of ``vector`` as exactly as the table does."""
+    return "float32" if isinstance(vectors.schema["vector"].dataType.elementType, FloatType) else "float64"
+
+
+def grid_blocks(vectors: DataFrame, epsilon: float, sampled: int) -> DataFrame:
+    """The distinct vectors in blocks of the grid order, with the box around each.
+
+    ``vectors`` has vec_id, copies and vector. Returns block, vec_ids, copies,
+    points (the vectors one after the other, as bytes), low and high (the
+    corners of the box around their unit vectors on the principal axes).
+    """
     sample = bounded_sample(vectors, sampled)
     axes = principal_axes(unit_rows(sample), AXES) if len(sample) else np.zeros((1, AXES))
 
@@ -45,57 +56,50 @@ def grid_sorted(vectors: DataFrame, epsilon: float, sampled: int) -> DataFrame:
         along = (unit_rows(matrix(column)) @ axes).ravel()
         return pa.ListArray.from_arrays(pa.array(np.arange(0, len(along) + 1, AXES, dtype="int32")), pa.array(along))
 
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK):
+                rows = batch.slice(at, BLOCK)
+                along = matrix(rows["along"])
+                points = matrix(rows["vector"]).astype(kept_as).tobytes()
+                values = [rows["vec_id"].to_pylist(), rows["copies"].to_pylist(), points, along.min(axis=0), along.max(axis=0)]
+                yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(values, kinds, strict=True)], names)
+
+    kept_as = stored_type(vectors)
+    names = ["vec_ids", "copies", "points", "low", "high"]
+    kinds = [pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.float64()), pa.list_(pa.float64())]
+    # Spark would compute the coordinates again for every cell they are used in.
+    along = coordinates.asNondeterministic()("vector")
     cells = [F.floor(F.col("along")[axis] / epsilon) for axis in range(AXES)]
-    ordered = settled(
-        vectors.withColumn("along", coordinates("vector"))
-        .repartitionByRange(*cells, "vec_id")
-        .sortWithinPartitions(*cells, "vec_id")
-        .withColumn("place", F.monotonically_increasing_id())
-    )
-    # The upper bits of a place are its partition, the lower ones count its rows.
-    partition = F.shiftright("place", 33)
-    sizes = ordered.groupBy(partition.alias("part")).count()
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("offset"))
-    rank = F.col("offset") + F.col("place").bitwiseAND((1 << 33) - 1)
-    joined = ordered.join(offsets, partition == F.col("part"))
-    return joined.withColumn("block", F.floor(rank / BLOCK)).drop("place", "part", "offset")
-
-
-def near_blocks(boxes: DataFrame, epsilon: float) -> DataFrame:
-    """Pairs (a, b), a <= b, of blocks whose boxes are within epsilon, from (block, low, high)."""
-    axes = range(AXES)
-    levels = [boxes]
-    blocks = boxes.count()
-    while blocks > 1:
-        blocks = -(-blocks >> SPLIT_BITS) if blocks > 1 << SPLIT_BITS else 1
-        lows = F.array(*(F.min(F.col("low")[axis]) for axis in axes)).alias("low")
-        highs = F.array(*(F.max(F.col("high")[axis]) for axis in axes)).alias("high")
-        levels.append(levels[-1].groupBy(F.shiftright("block", SPLIT_BITS).alias("block")).agg(lows, highs))
-    pairs = levels.pop().select(F.col("block").alias("a"), F.col("block").alias("b"))
-    for level in reversed(levels):
-        left = level.select(F.col("block").alias("left"), F.col("low").alias("low_a"), F.col("high").alias("high_a"))
-        right = level.select(F.col("block").alias("right"), F.col("low").alias("low_b"), F.col("high").alias("high_b"))
-        gaps = [
-            F.greatest(F.lit(0.0), F.col("low_a")[x] - F.col("high_b")[x], F.col("low_b")[x] - F.col("high_a")[x])
-            for x in axes
-        ]
-        # A little more than epsilon, so that rounding drops no pair.
-        near = sum((gap * gap for gap in gaps), F.lit(0.0)) <= epsilon * epsilon + 1e-9
-        pairs = (
-            pairs.join(left, F.shiftright("left", SPLIT_BITS) == F.col("a"))
-            .join(right, F.shiftright("right", SPLIT_BITS) == F.col("b"))
-            .where((F.col("left") <= F.col("right")) & near)
-            .select(F.col("left").alias("a"), F.col("right").alias("b"))
-        )
-    return pairs
+    ordered = vectors.withColumn("along", along).repartitionByRange(*cells, "vec_id").sortWithinPartitions(*cells, "vec_id")
+    schema = "vec_ids array<long>, copies array<long>, points binary, low array<double>, high array<double>"
+    return settled(ordered.mapInArrow(packed, schema).withColumn("block", F.monotonically_increasing_id()))
+
 
+def near_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:
+    """Every pair of blocks whose boxes are within epsilon, once, as columns ending in _a and _b.
 
-def link_blocks(left: pa.Scalar, right: pa.Scalar, same: bool, least: float) -> tuple[np.ndarray, ...]:
-    """Per vector with a link between two blocks: vec_id, links, and the least vec_id it reaches here."""
-    ids = [field(rows, "vec_id") for rows in (left, right)]
-    copies = [field(rows, "copies") for rows in (left, right)]
-    cosine = unit_rows(field(left, "vector")) @ unit_rows(field(right, "vector")).T
+    Each task joins two stretches of the grid order, which it reads from where
+    ``blocks`` is stored. So no block is copied for its pairs, of which there
+    may be as many as the square of the blocks.
+    """
+    stretches = blocks.coalesce(math.isqrt(blocks.count()) + 1)
+    left, right = (stretches.select(*(F.col(name).alias(name + side) for name in blocks.columns)) for side in ("_a", "_b"))
+    gaps = [
+        F.greatest(F.lit(0.0), F.col("low_a")[x] - F.col("high_b")[x], F.col("low_b")[x] - F.col("high_a")[x])
+        for x in range(AXES)
+    ]
+    # A little more than epsilon, so that rounding drops no pair.
+    near = sum((gap * gap for gap in gaps), F.lit(0.0)) <= epsilon * epsilon + 1e-9
+    return left.hint("shuffle_replicate_nl").join(right, (F.col("block_a") <= F.col("block_b")) & near)
+
+
+def link_blocks(ids: list, copies: list, points: list, same: bool, least: float) -> tuple[np.ndarray, ...]:
+    """Per vector with a link between two blocks: vec_id, links, and the least vec_id it reaches here.
+
+    ``ids``, ``copies`` and ``points`` hold one array for each of the two blocks.
+    """
+    cosine = unit_rows(points[0]) @ unit_rows(points[1]).T
     if same:
         np.fill_diagonal(cosine, -1)
     at = np.nonzero(cosine >= least)
@@ -126,30 +130,20 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9, sampled: i
     epsilon = float(np.sqrt(2 - 2 * least))
     usable = usable_vectors(embeddings)
     distinct = settled(usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
-    blocks = settled(
-        grid_sorted(distinct.select("vec_id", "copies", "vector"), epsilon, sampled)
-        .groupBy("block")
-        .agg(
-            block_rows("vec_id", "copies", "vector").alias("rows"),
-            F.array(*(F.min(F.col("along")[axis]) for axis in range(AXES))).alias("low"),
-            F.array(*(F.max(F.col("along")[axis]) for axis in range(AXES))).alias("high"),
-        )
-    )
+    blocks = grid_blocks(distinct.select("vec_id", "copies", "vector"), epsilon, sampled)
+    kept_as = stored_type(distinct)
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch.column(name) for name in ("a", "b", "left", "right")]
-            for a, b, left, right in zip(*columns, strict=True):
-                found = link_blocks(left, right, a == b, least)
+            for pair in range(batch.num_rows):
+                a, b = ({name: batch[name + side][pair] for name in ("block", "vec_ids", "copies", "points")} for side in ("_a", "_b"))
+                ids, copies = ([side[name].values.to_numpy() for side in (a, b)] for name in ("vec_ids", "copies"))
+                points = [np.frombuffer(side["points"].as_buffer(), kept_as).astype("float64") for side in (a, b)]
+                points = [numbers.reshape(len(held), -1) for numbers, held in zip(points, ids, strict=True)]
+                found = link_blocks(ids, copies, points, a["block"] == b["block"], least)
                 yield pa.RecordBatch.from_arrays([pa.array(values) for values in found], ["vec_id", "links", "reached"])
 
-    pairs = near_blocks(blocks.select("block", "low", "high"), epsilon)
-    left = blocks.select(F.col("block").alias("a"), F.col("rows").alias("left"))
-    right = blocks.select(F.col("block").alias("b"), F.col("rows").alias("right"))
-    spread = pairs.repartition("a", "b")
-    links = settled(
-        spread.join(left, "a").join(right, "b").mapInArrow(linked, "vec_id long, links long, reached long")
-    )
+    links = settled(near_blocks(blocks, epsilon).mapInArrow(linked, "vec_id long, links long, reached long"))
     components = connected_components(links.select(F.col("vec_id").alias("a"), F.col("reached").alias("b")))
     counts = links.groupBy("vec_id").agg(F.sum("links").alias("links"))
     named = (

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import warc
-from tessera.llm.grid_join import near_duplicate_vectors
+from tessera.llm.grid_join import grid_blocks, near_blocks, near_duplicate_vectors
 from tessera.llm.multi_index import nearest_vectors
 from tessera.llm.queries import SITE_RULES
 from tessera.llm.url_rules import ALLOW, BLOCK, PatternRule, RuleIndex, common_rules, judge_urls, parse_rules
@@ -151,6 +151,17 @@ def test_links_and_components_equal_brute_force(vectors):
     assert all((rows[n].n_links, rows[n].component_id, rows[n].kept) == (0, n, True) for n in range(1500, 1507))
 
 
+def test_blocks_are_paired_without_copying_them(spark):
+    rng = np.random.default_rng(3)
+    rows = [(n, 1, vector.tolist()) for n, vector in enumerate(rng.normal(size=(5000, 8)))]
+    vectors = spark.createDataFrame(rows, "vec_id long, copies long, vector array<double>")
+    blocks = grid_blocks(vectors, epsilon=2.0, sampled=100)
+    pairs = near_blocks(blocks, epsilon=2.0)
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+    count = blocks.count()
+    assert count >= 5 and pairs.select("block_a", "block_b").distinct().count() == pairs.count() == count * (count + 1) // 2
+
+
 def test_nearest_neighbours_reach_the_promised_recall(vectors):
     frame, points = vectors
     rows = nearest_vectors(frame, F.col("vec_id") % 10 == 0).collect()
