@@ -15,6 +15,7 @@ occur among the rarest of the other.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -37,10 +38,10 @@ SIMILARITY = 0.8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.random.default_rng(5).integers(1, 2**63, SKETCHES, dtype="uint64") * np.uint64(2) + np.uint64(1)
 HASHES_AT_ONCE = 1 << 20
-# Shingles are ranked by how often one text in COUNTED holds them. Any ranking finds the same
-# pairs; a good one keeps widely shared passages out of the comparison.
-COUNTED = 16
-RANKED = 1 << 18
+# Shingles are ranked by how many of all texts hold one of the same slot. Any ranking finds the
+# same pairs; a good one keeps widely shared passages out of the comparison.
+SLOT_BITS = 20
+SLOTS_AT_ONCE = 1 << 12
 # Keeps rounding from dropping a pair that lies exactly at the threshold.
 ROUNDING = 1e-6
 
@@ -91,18 +92,19 @@ def order_sketches(hashes: np.ndarray) -> np.ndarray:
     return sketch.view("int64")
 
 
-def rarest(hashes: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def slots(hashes: np.ndarray) -> np.ndarray:
+    """The slots in which labelled shingles are counted."""
+    return (hashes >> np.uint64(64 - SLOT_BITS)).astype("int64")
+
+
+def rarest(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The labelled shingles, rarest first, of which a similar text of any length has at least one.
 
-    ``frequent`` are shingles known to be shared, sorted, with their ``counts``.
+    ``counts`` has the number of shingles in every slot, as from ``shingle_counts``.
     """
     if not len(hashes):
         return hashes.view("int64")
-    often = np.zeros(len(hashes), dtype="int64")
-    if len(frequent):
-        places = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-        often = np.where(frequent[places] == hashes, counts[places], 0)
-    order = np.lexsort((hashes, often))
+    order = np.lexsort((hashes, counts[slots(hashes)]))
     return hashes[order[: int(len(hashes) * (1 - SIMILARITY) + ROUNDING) + 1]].view("int64")
 
 
@@ -141,22 +143,42 @@ def aligned_similarity(left: np.ndarray, right: np.ndarray, least: float = SIMIL
     return common / (both - common)
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def _labelled(texts: pa.Array) -> pa.Array:
-    return pa.array([labelled(shingles(text)).view("int64") for text in texts.to_pylist()], type=pa.list_(pa.int64()))
-
-
-def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Labelled shingles that several texts share, sorted, and their counts in a part of the texts."""
-    part = texts.where(F.pmod(F.xxhash64("text"), F.lit(COUNTED)) == 0)
-    counted = part.select(F.explode(_labelled("text")).alias("shingle")).groupBy("shingle").agg(F.count("*").alias("texts"))
-    found = counted.where("texts > 2").orderBy(F.desc("texts"), "shingle").limit(RANKED).toArrow()
-    shared = found["shingle"].to_numpy().view("uint64")
-    order = np.argsort(shared)
-    return shared[order], found["texts"].to_numpy()[order]
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many labelled shingles of all texts fall into each slot.
 
+    A text holds a labelled shingle once, so no shingle is in more texts than its slot says.
+    """
 
-def _sketched(text: str, frequent: np.ndarray, counts: np.ndarray) -> Column:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << SLOT_BITS, dtype="int64")
+        waiting, held = [], 0
+        for batch in batches:
+            for text in batch["text"]:
+                waiting.append(slots(labelled(shingles(text.as_py()))))
+                held += len(waiting[-1])
+                if held >= HASHES_AT_ONCE:
+                    counts += np.bincount(np.concatenate(waiting), minlength=len(counts))
+                    waiting, held = [], 0
+        if waiting:
+            counts += np.bincount(np.concatenate(waiting), minlength=len(counts))
+        for first in range(0, len(counts), SLOTS_AT_ONCE):
+            part = counts[first : first + SLOTS_AT_ONCE]
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([part], pa.list_(pa.int64()))], ["first", "counts"])
+
+    def summed(parts: pa.Table) -> pa.Table:
+        counts = parts["counts"].combine_chunks().flatten().to_numpy().reshape(-1, SLOTS_AT_ONCE).sum(axis=0)
+        return pa.table({"first": parts["first"][:1], "counts": pa.array([counts], pa.list_(pa.int64()))})
+
+    schema = "first long, counts array<long>"
+    found = texts.select("text").mapInArrow(counted, schema).groupBy("first").applyInArrow(summed, schema).toArrow()
+    counts = np.zeros(1 << SLOT_BITS, dtype="int64")
+    for first, part in zip(found["first"].to_pylist(), found["counts"], strict=True):
+        counts[first : first + SLOTS_AT_ONCE] = part.values.to_numpy()
+    return counts
+
+
+def _sketched(text: str, counts: np.ndarray) -> Column:
     """struct(sketches, rarest, size) of a text column; ``size`` is its number of shingles."""
     hashes = pa.list_(pa.int64())
     kind = StructType(
@@ -169,7 +191,7 @@ def _sketched(text: str, frequent: np.ndarray, counts: np.ndarray) -> Column:
         for text in texts:
             runs = labelled(shingles(text.as_py()))
             sketches.append(order_sketches(runs))
-            rare.append(rarest(runs, frequent, counts))
+            rare.append(rarest(runs, counts))
             sizes.append(len(runs))
         columns = [pa.array(sketches, hashes), pa.array(rare, hashes), pa.array(sizes, pa.int64())]
         return pa.StructArray.from_arrays(columns, kind.names)
@@ -275,7 +297,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     compared wherever it can be similar at all, so no link is missed.
     """
     texts = docs.select("doc_id", "text")
-    found = texts.select("doc_id", F.md5("text").alias("print"), _sketched("text", *frequent_shingles(texts)).alias("found"))
+    found = texts.select("doc_id", F.md5("text").alias("print"), _sketched("text", shingle_counts(texts)).alias("found"))
     sketched = settled(found.select("doc_id", "print", "found.*"))
     worded = sketched.where("size > 0")
     nameless = F.col("doc_id").isNull().alias("nameless")

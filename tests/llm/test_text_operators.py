@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from tessera.llm import byte_bpe, token_files
 from tessera.llm.language import UNKNOWN, identify, training_samples
 from tessera.llm.line_runs import LineRuns, drop_common_lines
-from tessera.llm.order_minhash import near_duplicates
+from tessera.llm.order_minhash import near_duplicates, shingle_counts, shingles
 from tessera.llm.queries import tokenizer_file
 from tessera.llm.source_mix import mix, word_count
 from tessera.llm.words import SPLIT_PATTERN
@@ -299,3 +299,10 @@ def test_hash_of_kept_lines_uses_the_whole_text(spark):
     frame = spark.createDataFrame([(1, text)], "doc_id long, text string")
     kept = drop_common_lines(frame, new_work_path(spark, "test-lines")).select(F.sha2("text", 256)).first()[0]
     assert kept == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_shingles_of_every_text_are_counted(spark):
+    texts = [f"one passage that all texts share and then word {n} of its own" for n in range(50)] + [None, ""]
+    counts = shingle_counts(spark.createDataFrame([(text,) for text in texts], "text string").repartition(3))
+    assert counts.sum() == sum(len(shingles(text)) for text in texts)
+    assert (counts >= 50).sum() == 5
