@@ -13,6 +13,8 @@ the joins to per-user lookups.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,11 +27,12 @@ from tessera.functions.clicklog import (
 )
 from tessera.operators.joins import attach_lookup, drop_listed
 from tessera.operators.windows import (
+    each_window,
     pane_counts,
     pane_number,
     pane_time,
     sliding_counts,
-    window_counts,
+    window_groups,
     window_stamp,
     windows_above,
 )
@@ -83,13 +86,15 @@ def parse_messages(log: DataFrame) -> DataFrame:
     )
 
 
-def parse_click_log(log: DataFrame, with_arrival: bool = False) -> DataFrame:
+def parse_click_log(log: DataFrame, with_arrival: bool = False, columns: Sequence[str] = CLICK_COLUMNS) -> DataFrame:
     """Typed clicks, one per message; unparseable messages are left out.
 
     The same rule as ``parse_messages``, in its cheapest form: one regular
     expression keeps the lines of click shape (fields 1, 4 and 5 ASCII
     integers), and a cast then leaves out numbers outside 64-bit range. With
-    ``with_arrival`` the message's ``arrival_ts`` is kept as well.
+    ``with_arrival`` the message's ``arrival_ts`` is kept as well. A report that
+    needs only some ``columns`` (the message key among them) spares the others
+    the way through the shuffle and the memory of its tasks.
     """
     extra = ["arrival_ts"] if with_arrival else []
     fields = line_fields(F.col("line"))
@@ -107,7 +112,7 @@ def parse_click_log(log: DataFrame, with_arrival: bool = False) -> DataFrame:
     # same predicate, whichever joins follow, so a report that reads the clicks
     # twice (ban detection and the report itself) shares one scan.
     valid = F.col("ts_ms").isNotNull() & F.col("user_id").isNotNull() & F.col("ad_id").isNotNull()
-    clicks = typed.where(valid).select(*CLICK_COLUMNS, *extra)
+    clicks = typed.where(valid).select(*columns, *extra)
     # Copies of a message are identical rows, so distinct rows are distinct
     # messages. The hash aggregate collapses copies inside each map task before
     # the shuffle, so even a message copied a great many times sends at most
@@ -290,13 +295,17 @@ def sliding_ad_clicks(
     """Clicks and distinct users per ad and sliding event-time window.
 
     Counting per (ad, user, window) first means the distinct-user count is a
-    plain count of pre-aggregated rows.
+    plain count of pre-aggregated rows. Windows get rows of their own only at
+    the end, when all clicks are counted.
     """
     length = slides_per_window(length_seconds, slide_seconds)
-    per_user = window_counts(accepted, ["ad_id", "user_id"], F.col("ts_ms"), length_seconds, slide_seconds)
-    per_ad = per_user.groupBy("ad_id", "window").agg(
-        F.sum("clicks").cast("bigint").alias("clicks"), F.count(F.lit(1)).alias("users")
-    )
+    panes = pane_counts(accepted, ["ad_id", "user_id"], F.col("ts_ms"), slide_seconds)
+    per_user, size = window_groups(panes, ["ad_id", "user_id"], length)
+    clicks = [F.sum(f"w{place}").alias(f"clicks{place}") for place in range(size)]
+    users = [F.count(f"w{place}").alias(f"users{place}") for place in range(size)]
+    groups = per_user.groupBy("ad_id", "group").agg(*clicks, *users)
+    counted = [F.struct(F.col(f"clicks{place}").alias("clicks"), F.col(f"users{place}").alias("users")) for place in range(size)]
+    per_ad = each_window(groups, ["ad_id"], counted)
     end = pane_time(F.col("window") + F.lit(length), slide_seconds)
     return per_ad.select("ad_id", window_stamp(end).alias("timestr"), "clicks", "users")
 

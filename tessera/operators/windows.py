@@ -3,7 +3,7 @@
 A window of ``length`` sliding every ``slide`` is a union of panes of
 ``gcd(length, slide)``. Counting per key and pane first collapses the input
 (map-side combine, so a hot key costs nothing extra), and only the much
-smaller pane counts are expanded to the ``length / pane`` windows they belong
+smaller pane counts are added up to the ``length / pane`` windows they belong
 to. The naive form copies every input row into every window it falls in.
 
 Windows are half-open ``[start, start + length)`` with starts at every
@@ -62,14 +62,43 @@ def expand_panes(panes: DataFrame, length: int, slide: int = 1) -> DataFrame:
     return spread.drop("pane")
 
 
+def window_groups(panes: DataFrame, keys: Sequence[str], length: int, slide: int = 1) -> tuple[DataFrame, int]:
+    """Clicks per key and group of neighbouring windows: ``keys..., group, w0, w1, ...``, and how many windows a group has.
+
+    A group has as many windows as overlap at any time, so a pane lies in two
+    groups at most. That takes far less memory than a row for each window.
+    Windows without clicks are null. ``length`` and ``slide`` are numbers of panes.
+    """
+    size = math.ceil(length / slide)
+    latest = F.call_function("div", F.col("pane") - F.pmod(F.col("pane"), F.lit(slide)), F.lit(slide)) if slide > 1 else F.col("pane")
+    number = latest - F.pmod(latest, F.lit(size))
+    earlier = F.pmod(latest, F.lit(size)) < F.lit(size - 1)
+    groups = F.when(earlier, F.array(number, number - F.lit(size))).otherwise(F.array(number))
+    spread = panes.withColumn("group", F.explode(groups))
+
+    def held(place: int) -> Column:
+        start = (F.col("group") + F.lit(place)) * F.lit(slide)
+        return (start <= F.col("pane")) & (start > F.col("pane") - F.lit(length))
+
+    sums = [F.sum(F.when(held(place), F.col("n"))).alias(f"w{place}") for place in range(size)]
+    return spread.groupBy(*keys, "group").agg(*sums), size
+
+
+def each_window(groups: DataFrame, keys: Sequence[str], windows: Sequence[Column], slide: int = 1) -> DataFrame:
+    """One row per window with clicks: ``keys..., window`` and the fields of its struct in ``windows``."""
+    one = groups.select(*keys, "group", F.posexplode(F.array(*windows)).alias("place", "counted"))
+    window = ((F.col("group") + F.col("place")) * F.lit(slide)).alias("window")
+    return one.where(F.col("counted.clicks") > 0).select(*keys, window, "counted.*")
+
+
 def window_counts(
     df: DataFrame, keys: Sequence[str], ms: Column, length_seconds: int, slide_seconds: int
 ) -> DataFrame:
     """Rows per key and window holding at least one: ``keys..., window, clicks``; windows in panes."""
     pane = math.gcd(length_seconds, slide_seconds)
-    panes = pane_counts(df, keys, ms, pane)
-    windows = expand_panes(panes, length_seconds // pane, slide_seconds // pane)
-    return windows.groupBy(*keys, "window").agg(F.sum("n").alias("clicks"))
+    slide = slide_seconds // pane
+    groups, size = window_groups(pane_counts(df, keys, ms, pane), keys, length_seconds // pane, slide)
+    return each_window(groups, keys, [F.struct(F.col(f"w{place}").alias("clicks")) for place in range(size)], slide)
 
 
 def sliding_counts(

@@ -9,6 +9,7 @@ same plan in every report, so Spark reuses its shuffles within a query.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,27 +17,38 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import as_date
 from tessera.operators import clicks as ops
 from tessera.session import new_work_path, use_utc
-from tessera.sources.clicklog import read_log
+from tessera.sources.clicklog import MESSAGE_KEY, read_log
 from tessera.sources.tables import read_table
 
 
-def _clicks(spark: SparkSession, data_dir: str, with_arrival: bool = False) -> DataFrame:
+# What reports on users, and on users and ads, need of a click.
+USER_CLICK = [*MESSAGE_KEY, "ts_ms", "user_id"]
+USER_AD_CLICK = [*USER_CLICK, "ad_id"]
+
+
+def _clicks(
+    spark: SparkSession, data_dir: str, with_arrival: bool = False, columns: Sequence[str] = ops.CLICK_COLUMNS
+) -> DataFrame:
     use_utc(spark)
     extra = ["arrival_ts"] if with_arrival else []
     log = read_log(spark, data_dir, "kafka_partition", "kafka_offset", *extra, "line")
-    return ops.parse_click_log(log, with_arrival=with_arrival)
+    return ops.parse_click_log(log, with_arrival, columns)
 
 
 def _stored_bans(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "black_users", "user_id")
 
 
-def _allowed(spark: SparkSession, data_dir: str, with_arrival: bool = False) -> DataFrame:
-    return ops.blacklist_filter(_clicks(spark, data_dir, with_arrival), _stored_bans(spark, data_dir))
+def _allowed(
+    spark: SparkSession, data_dir: str, with_arrival: bool = False, columns: Sequence[str] = ops.CLICK_COLUMNS
+) -> DataFrame:
+    return ops.blacklist_filter(_clicks(spark, data_dir, with_arrival, columns), _stored_bans(spark, data_dir))
 
 
-def _accepted(spark: SparkSession, data_dir: str, with_arrival: bool = False) -> DataFrame:
-    allowed = _allowed(spark, data_dir, with_arrival)
+def _accepted(
+    spark: SparkSession, data_dir: str, with_arrival: bool = False, columns: Sequence[str] = ops.CLICK_COLUMNS
+) -> DataFrame:
+    allowed = _allowed(spark, data_dir, with_arrival, columns)
     return ops.apply_bans(allowed, ops.ban_panes(allowed))
 
 
@@ -124,7 +136,7 @@ def latest_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks and distinct users per ad in 10-minute windows sliding by a minute."""
-    return ops.sliding_ad_clicks(_accepted(spark, data_dir))
+    return ops.sliding_ad_clicks(_accepted(spark, data_dir, columns=USER_AD_CLICK))
 
 
 def approx_daily_ad_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.windows import sliding_counts
+from tessera.operators.windows import sliding_counts, window_groups
 
 
 def brute_force(rows, length_s, slide_s):
@@ -43,3 +43,11 @@ def test_sliding_counts_match_brute_force(spark, length_s, slide_s):
     assert result == dict(brute_force(rows, length_s, slide_s))
     ends = got.select((F.unix_micros("window_end") - F.unix_micros("window_start")).alias("d")).distinct().collect()
     assert [r.d for r in ends] == [length_s * 1_000_000]
+
+
+def test_clicks_are_not_copied_into_each_window(spark):
+    panes = spark.createDataFrame([(user, 7 * user, 2) for user in range(50)], "user_id long, pane long, n long")
+    groups, size = window_groups(panes, ["user_id"], length=10)
+    rows = groups.collect()
+    assert size == 10 and len(rows) <= 2 * 50
+    assert sum(row[f"w{place}"] or 0 for row in rows for place in range(size)) == 10 * 2 * 50
