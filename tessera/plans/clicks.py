@@ -78,7 +78,7 @@ def blacklist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per user in 5-minute windows sliding by 30 seconds."""
-    return ops.user_window_counts(_allowed(spark, data_dir))
+    return ops.user_window_counts(_allowed(spark, data_dir, columns=USER_CLICK))
 
 
 def detect_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
