@@ -120,7 +120,7 @@ def top_ads_without_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_users_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users over 30 accepted clicks per 10-minute window sliding by a minute."""
-    return ops.heavy_users(_accepted(spark, data_dir))
+    return ops.heavy_users(_accepted(spark, data_dir, columns=USER_CLICK))
 
 
 def heavy_users_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
