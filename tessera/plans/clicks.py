@@ -141,7 +141,7 @@ def sliding_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_ad_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks and distinct users per date and ad (exact; a sketch is optional)."""
-    return ops.approx_daily_ad_reach(_accepted(spark, data_dir))
+    return ops.approx_daily_ad_reach(_accepted(spark, data_dir, columns=USER_AD_CLICK))
 
 
 def daily_province_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
