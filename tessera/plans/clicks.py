@@ -125,7 +125,7 @@ def heavy_users_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_users_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy users with accepted clicks timed by their message's arrival."""
-    accepted = _accepted(spark, data_dir, with_arrival=True)
+    accepted = _accepted(spark, data_dir, with_arrival=True, columns=USER_CLICK)
     return ops.heavy_users(accepted, F.unix_millis("arrival_ts"))
 
 

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from tessera.operators import clicks as ops
+from tessera.plans import clicks
 
 LIMIT = 2**63
 
@@ -74,3 +77,15 @@ def test_copies_of_a_message_count_once_and_distinct_messages_twice(spark):
     rows = [(0, 1, line), (0, 1, line), (0, 2, line), (1, 1, line)]
     log = spark.createDataFrame(rows, "kafka_partition int, kafka_offset bigint, line string")
     assert ops.parse_click_log(log).count() == 3
+
+
+@pytest.mark.parametrize(
+    "report", [clicks.heavy_users_window, clicks.heavy_users_by_arrival, clicks.sliding_click_counts, clicks.approx_daily_ad_reach]
+)
+def test_user_reports_shuffle_only_what_they_need_of_a_click(spark, tmp_path, report):
+    # A click made up for the test.
+    log = spark.sql("select 0 kafka_partition, 1L kafka_offset, timestamp_millis(5) arrival_ts, '5 Hubei Wuhan 7 9' line")
+    log.write.parquet(f"{tmp_path}/ad_log_lines.parquet")
+    spark.sql("select 1L user_id").write.parquet(f"{tmp_path}/black_users.parquet")
+    plan = report(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert "kafka_offset" in plan and "province" not in plan and "city" not in plan
