@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
-from tessera.llm.words import WordByWord, id_lists, pieces_of
+from tessera.llm.words import WordByWord, pieces_of
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -50,7 +50,11 @@ def _encoder(tokenizer_file: str) -> WordByWord:
 
     @lru_cache(maxsize=PIECES_KEPT)
     def piece_ids(piece: str) -> bytes:
-        tokens = model.tokenize(piece.encode().decode("latin-1").translate(alphabet))
+        if piece.isascii() and piece.isprintable():
+            spelled = piece.replace(" ", alphabet[0x20])
+        else:
+            spelled = piece.encode().decode("latin-1").translate(alphabet)
+        tokens = model.tokenize(spelled)
         return array("I", [token.id for token in tokens]).tobytes()
 
     def encode(word: str) -> bytes:
@@ -64,7 +68,7 @@ def encode(text: str | Column, tokenizer_file: str, end_id: int) -> Column:
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        return id_lists(_encoder(tokenizer_file), texts, np.uint32(end_id).tobytes())
+        return _encoder(tokenizer_file).id_lists(texts, np.uint32(end_id).tobytes())
 
     # Spark repeats deterministic functions wherever their result is used.
     return token_ids.asNondeterministic()(text)

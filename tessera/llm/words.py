@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 # The published split pattern of the byte-level vocabularies.
@@ -25,10 +26,14 @@ SPLIT = regex.compile(SPLIT_PATTERN).findall
 # Python's \s holds every character that the split pattern treats as white
 # space, so each cut made here is also a boundary there.
 BEFORE_WORD = re.compile(r" (?=\S)")
+# A space that begins no word, in Arrow's syntax, whose \s knows fewer characters.
+LOOSE_SPACE = r" (?:[\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}]|\z)"
 LONGEST_KEPT = 40
 # Texts are encoded together until they hold this many characters, or this many in new words.
 CHARS_AT_ONCE = 1 << 23
 NEW_CHARS_AT_ONCE = 1 << 20
+# Texts whose words are numbered together hold about this many bytes.
+BYTES_AT_ONCE = 1 << 24
 
 
 def words_of(text: str) -> list[str]:
@@ -113,15 +118,53 @@ class WordByWord(dict[str, bytes]):
             self[word] = ids
         return ids
 
-    def of_texts(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The ids of each text; null counts as empty."""
-        return [b"".join(map(self.__getitem__, words_of(text or ""))) for text in texts]
-
-
-def id_lists(words: WordIds | WordByWord, texts: pa.Array, ending: bytes = b"") -> pa.ListArray:
-    """The id list of each text, null counting as empty, each followed by ``ending``."""
-    packed = [ids + ending for ids in words.of_texts(text.as_py() for text in texts)]
+    def of_text(self, text: str) -> bytes:
+        """The ids of one text."""
+        return b"".join(map(self.__getitem__, words_of(text)))
+
+    def id_lists(self, texts: pa.Array, ending: bytes = b"") -> pa.ListArray:
+        """The id list of each text, null counting as empty, each followed by ``ending``."""
+        texts = texts.fill_null("")
+        group = np.cumsum(pc.binary_length(texts).to_numpy()) // BYTES_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+        return pa.concat_arrays([self._group(texts[start:end], ending) for start, end in zip(cuts, cuts[1:], strict=False)])
+
+    def _group(self, texts: pa.Array, ending: bytes) -> pa.ListArray:
+        """Look up each different word once, and put the ids together by its number.
+
+        The first word of a text has no space before it and so a number of its
+        own. A text with loose spaces is cut by ``words_of`` and then counts as
+        one word.
+        """
+        loose = pc.match_substring_regex(texts, LOOSE_SPACE)
+        words = pc.split_pattern(pc.if_else(loose, "", texts), " ")
+        starts = words.offsets.to_numpy()
+        later = np.ones(len(words.values), dtype=bool)
+        later[starts[:-1]] = False
+        opening = [self[" " + word] for word in words.values.filter(pa.array(~later)).to_pylist()]
+        for place in np.flatnonzero(loose.to_numpy(zero_copy_only=False)).tolist():
+            opening[place] = self.of_text(texts[place].as_py())
+        coded = words.values.filter(pa.array(later)).dictionary_encode()
+        # Far faster than to_pylist, which makes an Arrow scalar of every word.
+        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = [ending, *opening, *map(self.__getitem__, different)]
+        numbers = np.empty(len(later), dtype="int32")
+        numbers[~later] = np.arange(1, len(texts) + 1)
+        numbers[later] = coded.indices.to_numpy() + (len(texts) + 1)
+        numbers = np.insert(numbers, starts[1:], 0)
+        found = _lists(ids).take(pa.array(numbers))
+        ends = found.offsets.to_numpy()[starts + np.arange(len(starts))]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found.values)
+
+
+def _lists(packed: list[bytes]) -> pa.ListArray:
+    """Lists of ids from little-endian unsigned 32-bit integers."""
     starts = np.zeros(len(packed) + 1, dtype="int32")
     np.cumsum([len(ids) // 4 for ids in packed], out=starts[1:])
     values = np.frombuffer(b"".join(packed), dtype="<i4")
     return pa.ListArray.from_arrays(pa.array(starts), pa.array(values, type=pa.int32()))
+
+
+def id_lists(words: WordIds, texts: pa.Array) -> pa.ListArray:
+    """The id list of each text, null counting as empty."""
+    return _lists(words.of_texts(text.as_py() for text in texts))

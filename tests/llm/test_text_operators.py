@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tessera.llm.line_runs import LineRuns, drop_common_lines
 from tessera.llm.order_minhash import near_duplicates, shingle_counts, shingles
 from tessera.llm.queries import tokenizer_file
 from tessera.llm.source_mix import mix, word_count
-from tessera.llm.words import SPLIT_PATTERN
+from tessera.llm.words import SPLIT_PATTERN, WordByWord
 from tessera.session import new_work_path
 
 # Texts made up for these tests.
@@ -97,6 +98,15 @@ def test_token_files_hold_the_library_s_ids_in_order(spark, odd_docs):
     assert sorted(map(tuple, token_files.token_positions(spark, folder).collect())) == expected
 
 
+def test_a_word_is_encoded_once_for_many_texts():
+    encoded = []
+    words = WordByWord(lambda word: encoded.append(word) or word.encode("utf-32-le"), limit=0)
+    texts = ["one two two", None, "", "so  loose ", "two", " two\n", "a two"]
+    found = words.id_lists(pa.array(texts), ending=bytes(4))
+    assert found.to_pylist() == [[*map(ord, text or ""), 0] for text in texts]
+    assert encoded.count(" two") == 1
+
+
 def cleaned_by_rule(docs: list[tuple], min_chars: int, min_docs: int) -> dict:
     """Lines that stay, straight from the rule."""
     space = " \t\n\x0b\x0c\r"
